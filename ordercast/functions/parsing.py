@@ -23,6 +23,7 @@ LAST_DAY = date(2261, 12, 31)
 
 TIME_TYPES = (T.DateType, T.TimestampType, T.TimestampNTZType)
 
+_PLAIN_NUMBER = r"\A-?[0-9]{1,15}(?:\.[0-9]*+)?\z"
 _NUMBER = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
 _ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 _US_DATE = r"\A([0-9]{2})/([0-9]{2})/([0-9]{4})\z"
@@ -51,17 +52,24 @@ def non_negative(number: Column) -> Column:
 def number_from_text(text: Column) -> Column:
     """Read a plain decimal number. A bare cast would also accept ``1d``, ``NaN`` and ``inf``."""
     trimmed = trim(text)
-    return finite(F.when(trimmed.rlike(_NUMBER), trimmed.try_cast("double")))
+    # Nearly all cells are plain, and those need neither trimming nor a check for overflow.
+    plain = F.when(text.rlike(_PLAIN_NUMBER), text.try_cast("double"))
+    return plain.when(trimmed.rlike(_NUMBER), finite(trimmed.try_cast("double")))
 
 
 def time_from_text(text: Column) -> Column:
     """Read ``yyyy-MM-dd``, that with ``HH:mm:ss``, or ``MM/dd/yyyy``, as a timestamp without zone."""
+
+    def parsed(iso: Column) -> Column:
+        year = F.substring(iso, 1, 4)
+        return F.when(year.between(str(FIRST_DAY.year), str(LAST_DAY.year)), iso.try_cast("timestamp_ntz"))
+
     trimmed = trim(text)
-    iso = F.when(trimmed.rlike(_ISO_DATE), trimmed).when(
-        trimmed.rlike(_US_DATE), F.regexp_replace(trimmed, _US_DATE, "$3-$1-$2")
+    return (
+        F.when(text.rlike(_ISO_DATE), parsed(text))
+        .when(trimmed.rlike(_US_DATE), parsed(F.regexp_replace(trimmed, _US_DATE, "$3-$1-$2")))
+        .when(trimmed.rlike(_ISO_DATE), parsed(trimmed))
     )
-    time = iso.try_cast("timestamp_ntz")
-    return F.when(time.cast("date").between(FIRST_DAY, LAST_DAY), time)
 
 
 def date_from_serial(serial: Column) -> Column:

@@ -39,10 +39,10 @@ def fit_model(days: np.ndarray, target: np.ndarray, n_changepoints: int) -> byte
         weighted = design.T * (limit / np.maximum(miss, limit))
         robust = np.linalg.solve(weighted @ design + penalty, weighted @ y)
 
-    # Discounting spikes forecasts better, but is kept only while the curve still beats the straight line.
-    line = design[:, :2] @ np.linalg.lstsq(design[:, :2], y)[0]
-    beats_line = np.sum((y - design @ robust) ** 2) <= np.sum((y - line) ** 2)
-    weights = (robust if beats_line else plain) * scale
+    # Discounting spikes forecasts better, but goes only as far as the curve still beats the straight line.
+    line_error = np.sum((y - design[:, :2] @ np.linalg.lstsq(design[:, :2], y)[0]) ** 2)
+    candidates = (robust + share * (plain - robust) for share in np.arange(0, 1, 0.05))
+    weights = next((w for w in candidates if np.sum((y - design @ w) ** 2) <= line_error), plain) * scale
     weights[0] += level
     return np.concatenate([[origin, span, len(bends)], bends, weights]).astype("<f8").tobytes()
 

@@ -46,7 +46,7 @@ def add_features(
     history = {f"lag_{n}": F.lag(target, n).over(series.ordered) for n in range(1, settings.lags + 1)}
     history["rolling_mean"] = F.when(full, F.avg(target).over(frame))
     history["rolling_std"] = F.when(full, F.stddev_samp(target).over(frame))
-    rows = demand.withColumn(series.target, finite(target.cast("double")))
+    rows = by_series(demand, series).withColumn(series.target, finite(target.cast("double")))
     rows = rows.withColumns({name: F.coalesce(value, F.lit(0.0)) for name, value in history.items()})
     rows = add_calendar_features(rows, holidays, settings.country, series.time)
     return rows.select(feature_table_columns(settings, series))

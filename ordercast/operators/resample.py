@@ -43,7 +43,11 @@ def zero_fill(totals: DataFrame, period: str, series: Series = DEMAND, counters:
 
 
 def by_series(rows: DataFrame, series: Series = DEMAND) -> DataFrame:
-    """Partition by series over all cores, ahead of work that is far larger than its input."""
+    """Partition by series over all cores, ahead of work that is far larger than its input.
+
+    Spark skips this for rows that are already partitioned so. Apply it before the first window, or that
+    window's own shuffle takes its place and adaptive execution merges the small partitions again.
+    """
     return rows.repartition(task_count(rows.sparkSession), *series.keys)
 
 

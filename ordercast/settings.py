@@ -119,13 +119,16 @@ class WindowSettings:
 
 @dataclass(frozen=True)
 class NetworkSettings:
-    """The global model and its training. ``heads`` applies to the attention family only."""
+    """The global model and its training. ``heads`` applies to the attention family only.
+
+    The learning rate is high because an epoch averages many short runs instead of making one long one.
+    """
 
     family: str = "dense"
     hidden_size: int = 32
     heads: int = 4
     dropout: float = 0.1
-    learning_rate: float = 1e-3
+    learning_rate: float = 0.01
     gradient_clip: float = 0.1
     batch_size: int = 64
     max_epochs: int = 30

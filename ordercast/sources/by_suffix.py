@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ordercast.errors import SchemaError
 from ordercast.session import materialize
+from ordercast.sources.keyed_table import KeyedTable
 from ordercast.sources.sheets import NumberCell, workbook_rows
 from ordercast.sources.tables import load, read_csv, read_parquet
 
@@ -16,13 +17,13 @@ _SHEET_COLUMNS = 16_384
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read ``*.csv`` or ``*.xlsx``, in any case, and every other path as Parquet. A glob reads many files."""
+    """Read ``*.csv`` or ``*.xlsx`` in any case, a keyed table, or else Parquet. A glob reads many files."""
     name = path.rstrip("/").lower()
     if name.endswith(".csv"):
         return read_csv(spark, path)
     if name.endswith(".xlsx"):
         return read_workbooks(spark, path)
-    return read_parquet(spark, path)
+    return KeyedTable.open(spark, path).read() if KeyedTable.exists(spark, path) else read_parquet(spark, path)
 
 
 def read_workbooks(spark: SparkSession, path: str) -> DataFrame:

@@ -53,10 +53,15 @@ class KeyedTable:
     partition_by: list[str]
     insert_only: bool
 
+    @staticmethod
+    def exists(spark: SparkSession, path: str) -> bool:
+        """Whether ``path`` holds a keyed table."""
+        return not filesystem.is_file(spark, path) and filesystem.exists(spark, f"{path}/{_DEFINITION}")
+
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "KeyedTable":
         """The table at ``path``, which must exist."""
-        if not filesystem.exists(spark, f"{path}/{_DEFINITION}"):
+        if not cls.exists(spark, path):
             raise MissingInputError(f"no table at {path}")
         definition = json.loads(filesystem.read_text(spark, f"{path}/{_DEFINITION}"))
         return cls(spark, path, T.StructType.fromJson(definition.pop("schema")), **definition)

@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from ordercast.counters import counted
 from ordercast.functions.parsing import as_time, date_from_serial, number_from_text, time_from_text
 from ordercast.schema import ORDER_HEADERS, require_columns
+from ordercast.sources.keyed_table import KeyedTable
 from ordercast.sources.sheets import READ_ERRORS, NumberCell, csv_rows, workbook_rows
 from ordercast.sources.tables import load, parse_schema, read_parquet, save_parquet
 
@@ -32,12 +33,14 @@ _ROWS_PER_BATCH = 10_000
 
 
 def read_uploads(spark: SparkSession, source: str | DataFrame) -> DataFrame:
-    """One row per uploaded file, from a DataFrame, a Parquet table (``*.parquet``) or a folder of files.
+    """One row per uploaded file, from a DataFrame, a Parquet table (``*.parquet``), a raw area or a folder.
 
     In a folder, a file's id is a hash of its path and its upload time is its modification time.
     """
     if isinstance(source, str) and source.rstrip("/").lower().endswith(".parquet"):
         source = read_parquet(spark, source)
+    elif isinstance(source, str) and KeyedTable.exists(spark, source):
+        source = KeyedTable.open(spark, source).read()
     if isinstance(source, DataFrame):
         return require_columns(source, [*FILE_COLUMNS, "content"], "uploads").select(*FILE_COLUMNS, "content")
     files = load(spark.read.format("binaryFile").option("recursiveFileLookup", True), source)

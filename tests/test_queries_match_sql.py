@@ -24,7 +24,7 @@ from ordercast.queries import (
     streams,
     streams_sql,
 )
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_rows
 
 STATED_IN_SQL = {
     files.land_raw_files: files_sql.LANDED_FILES,
@@ -118,6 +118,22 @@ def test_query_matches_sql(spark, data, query):
     assert_matches_sql(query(spark, data), data, STATED_IN_SQL[query])
 
 
+@pytest.mark.parametrize("query", STATED_IN_SQL)
+def test_query_matches_sql_on_awkward_values(spark, awkward_data, query):
+    assert assert_matches_sql(query(spark, awkward_data), awkward_data, STATED_IN_SQL[query]) > 0
+
+
+@pytest.mark.parametrize("query", [query for query in STATED_IN_SQL if query is not records.daily_records])
+def test_query_matches_sql_on_empty_tables(spark, empty_data, query):
+    assert_matches_sql(query(spark, empty_data), empty_data, STATED_IN_SQL[query])
+
+
 @pytest.mark.parametrize("query", SPLITTING_HOT_GROUPS)
-def test_splitting_hot_groups_changes_no_result(spark, data, hot_groups, query):
-    assert_matches_sql(query(spark, data), data, STATED_IN_SQL[query])
+def test_splitting_hot_groups_changes_no_result(spark, awkward_data, hot_groups, query):
+    assert_matches_sql(query(spark, awkward_data), awkward_data, STATED_IN_SQL[query])
+
+
+@pytest.mark.parametrize("wrong", [[("a", 1.0)], [("a", 1.0), ("a", 1.001)], [("a", 1.0), ("a", None)], [("a", 1.0)] * 3])
+def test_comparison_notices_a_difference(spark, wrong):
+    with pytest.raises(AssertionError):
+        assert_rows(spark.sql("VALUES ('a', 1d), ('a', 1d)"), wrong)
