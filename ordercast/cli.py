@@ -67,7 +67,9 @@ def _audit(spark, options):
 
 def _features(spark, options):
     """Build the feature table of order lines."""
-    features.run_feature_job(spark, options.lines, options.holidays, options.output, _settings(FeatureSettings, options))
+    features.run_feature_job(
+        spark, options.lines, options.holidays, options.output, _settings(FeatureSettings, options)
+    )
 
 
 def _workbook_features(spark, options):
@@ -168,7 +170,9 @@ def _add_options(group, kind: type, skip: Sequence[str]) -> None:
             form = {"nargs": 2, "type": type(field.default[0]), "metavar": ("LOW", "HIGH")}
         else:
             form = {"type": str if field.default is None else type(field.default)}
-        group.add_argument(f"--{field.name.replace('_', '-')}", default=field.default, help="default: %(default)s", **form)
+        group.add_argument(
+            f"--{field.name.replace('_', '-')}", default=field.default, help="default: %(default)s", **form
+        )
 
 
 def _settings(kind: type, options: argparse.Namespace):

@@ -13,5 +13,9 @@ class EmptyInputError(OrdercastError, ValueError):
     """An input exists but holds nothing the job can use."""
 
 
+class UnsafeOutputError(OrdercastError, ValueError):
+    """Writing to an output path would destroy something other than the job's earlier output."""
+
+
 class SchemaError(OrdercastError, ValueError):
     """A table lacks required columns, or a column has an unusable type."""

@@ -15,7 +15,10 @@ TOLERANCE = 1e-9
 
 def error_measures(error: Column, prefix: str = "") -> list[Column]:
     """The aggregates ``mae`` and ``rmse`` of an error column."""
-    return [F.avg(F.abs(error)).alias(f"{prefix}mae"), F.sqrt(F.avg(error * error)).alias(f"{prefix}rmse")]
+    mae = F.avg(F.abs(error))
+    # Where all errors are equal, rounding alone could put the RMSE below the MAE.
+    rmse = F.greatest(F.sqrt(F.avg(error * error)), mae)
+    return [mae.alias(f"{prefix}mae"), rmse.alias(f"{prefix}rmse")]
 
 
 def pinball(error: Column, level: Column | float) -> Column:

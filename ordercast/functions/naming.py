@@ -1,4 +1,6 @@
-"""Names for stored models."""
+"""Names, ids and time stamps for stored models."""
+
+from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,3 +17,13 @@ def model_name(product: Column, model_type: Column, trained_at: Column) -> Colum
     # date_format would pass through the session's time zone and shift times that daylight saving skips.
     stamp = F.translate(F.substring_index(trained_at.cast("string"), ".", 1), " -:", "_")
     return F.concat_ws("_", safe_product, model_type, stamp)
+
+
+def model_id(*columns: str) -> Column:
+    """An id derived from the columns that identify a fit, so that a rerun gives the same model the same id."""
+    return F.sha2(F.to_json(F.struct(*columns)), 256)
+
+
+def utc_now() -> Column:
+    """The current time in UTC, as a constant that stays the same however often a plan is run."""
+    return F.lit(f"{datetime.now(UTC):%Y-%m-%d %H:%M:%S.%f}").cast("timestamp_ntz")

@@ -23,15 +23,21 @@ LAST_DAY = date(2261, 12, 31)
 
 TIME_TYPES = (T.DateType, T.TimestampType, T.TimestampNTZType)
 
+_PADDED = r"\A\p{IsWhite_Space}*+%s\p{IsWhite_Space}*+\z"
+_ISO = r"[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}:[0-9]{2})?"
+
 _PLAIN_NUMBER = r"\A-?[0-9]{1,15}(?:\.[0-9]*+)?\z"
-_NUMBER = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
-_ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
-_US_DATE = r"\A([0-9]{2})/([0-9]{2})/([0-9]{4})\z"
+_NUMBER = _PADDED % r"([+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+)"
+_PLAIN_DATE = rf"\A{_ISO}\z"
+_ISO_DATE = _PADDED % f"({_ISO})"
+_US_DATE = _PADDED % "([0-9]{2})/([0-9]{2})/([0-9]{4})"
 
 
 def trim(text: Column) -> Column:
     """Strip all Unicode white space from both ends; Spark's own default strips only blanks."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # Trimming a set of characters is slow, and most cells plainly begin and end with visible ASCII.
+    unpadded = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.when(unpadded, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def null_if_token(text: Column, tokens: tuple[str, ...] = NULL_TOKENS) -> Column:
@@ -51,10 +57,9 @@ def non_negative(number: Column) -> Column:
 
 def number_from_text(text: Column) -> Column:
     """Read a plain decimal number. A bare cast would also accept ``1d``, ``NaN`` and ``inf``."""
-    trimmed = trim(text)
     # Nearly all cells are plain, and those need neither trimming nor a check for overflow.
     plain = F.when(text.rlike(_PLAIN_NUMBER), text.try_cast("double"))
-    return plain.when(trimmed.rlike(_NUMBER), finite(trimmed.try_cast("double")))
+    return plain.when(text.rlike(_NUMBER), finite(F.regexp_extract(text, _NUMBER, 1).try_cast("double")))
 
 
 def time_from_text(text: Column) -> Column:
@@ -64,11 +69,10 @@ def time_from_text(text: Column) -> Column:
         year = F.substring(iso, 1, 4)
         return F.when(year.between(str(FIRST_DAY.year), str(LAST_DAY.year)), iso.try_cast("timestamp_ntz"))
 
-    trimmed = trim(text)
     return (
-        F.when(text.rlike(_ISO_DATE), parsed(text))
-        .when(trimmed.rlike(_US_DATE), parsed(F.regexp_replace(trimmed, _US_DATE, "$3-$1-$2")))
-        .when(trimmed.rlike(_ISO_DATE), parsed(trimmed))
+        F.when(text.rlike(_PLAIN_DATE), parsed(text))
+        .when(text.rlike(_US_DATE), parsed(F.regexp_replace(text, _US_DATE, "$3-$1-$2")))
+        .when(text.rlike(_ISO_DATE), parsed(F.regexp_extract(text, _ISO_DATE, 1)))
     )
 
 

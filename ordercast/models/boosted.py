@@ -17,6 +17,7 @@ from ordercast.models.arrays import lengths, to_arrays, to_lists, to_matrix
 from ordercast.models.packing import inputs_of, split_folds, unpack
 from ordercast.operators.changes import latest_per_key
 from ordercast.operators.evaluation import backtest_errors
+from ordercast.operators.resample import by_series
 from ordercast.schema import DEMAND, Series
 from ordercast.settings import FeatureSettings, FoldSettings, SearchSettings, TreeSettings
 
@@ -109,7 +110,9 @@ def tune(
     """One row per series and trial: its ``params``, its backtest ``mae`` and ``rmse``, and ``is_best``."""
     trials = F.posexplode(F.array(*map(params, trial_settings(search)))).alias("trial_no", "params")
     keys = [*series.keys, "trial_no", "params"]
-    errors = backtest_errors(backtest(packed.select(*series.keys, "rows", trials), keys, folds), keys)
+    # A fit costs far more than moving its rows, so trials are dealt out singly to keep the tasks even.
+    work = by_series(packed.select(*series.keys, "rows", trials), series.within("trial_no"))
+    errors = backtest_errors(backtest(work, keys, folds), keys)
     place = F.row_number().over(series.whole.orderBy(F.asc_nulls_last("mae"), "trial_no"))
     return errors.withColumn("is_best", place == 1).drop("n_folds")
 

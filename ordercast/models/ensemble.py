@@ -34,7 +34,9 @@ def model_rows(fitted: DataFrame, keep: Sequence[str] = DEMAND.keys) -> DataFram
 
 def with_models(packed: DataFrame, models: DataFrame, series: Series = DEMAND) -> DataFrame:
     """Give packed series their stored models. A model that ``models`` lacks is null."""
-    columns = [F.max(F.when(F.col("model_type") == kind, F.col("payload"))).alias(f"{kind}_model") for kind in MODEL_TYPES]
+    columns = [
+        F.max(F.when(F.col("model_type") == kind, F.col("payload"))).alias(f"{kind}_model") for kind in MODEL_TYPES
+    ]
     paired = by_series(models, series).groupBy(*series.keys).agg(*columns)
     # Models are large and grow with the number of series, so they are joined in place and never broadcast.
     return packed.join(paired.hint("merge"), list(series.keys), "left")
@@ -50,7 +52,10 @@ def score(fitted: DataFrame, weights: BlendWeights = BlendWeights(), series: Ser
 
 
 def backtest(
-    packed: DataFrame, weights: BlendWeights = EQUAL_WEIGHTS, folds: FoldSettings = FoldSettings(), series: Series = DEMAND
+    packed: DataFrame,
+    weights: BlendWeights = EQUAL_WEIGHTS,
+    folds: FoldSettings = FoldSettings(),
+    series: Series = DEMAND,
 ) -> DataFrame:
     """Every tested row with the blend of two models that saw only the rows before its ``fold``."""
     predictions = {
@@ -77,7 +82,9 @@ def forecast(
         raise ValueError("horizon must be at least 1")
     newest_first = F.sort_array(F.collect_list(F.struct(series.time, series.target)), asc=False)
     recent = F.reverse(F.slice(newest_first, 1, max(features.lags, features.window)))[series.target]
-    ends = by_series(history, series).groupBy(*series.keys).agg(F.max(series.time).alias("last"), recent.alias("recent"))
+    ends = (
+        by_series(history, series).groupBy(*series.keys).agg(F.max(series.time).alias("last"), recent.alias("recent"))
+    )
     future = ends.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
     future = future.withColumn("ds", end_of_period(F.col("last"), features.period, ahead=F.col("step")))
     entry = F.struct("step", "ds", F.array(*CALENDAR_FEATURES).cast("array<double>").alias("inputs"))

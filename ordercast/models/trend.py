@@ -44,7 +44,10 @@ def _known(history: DataFrame, series: Series) -> DataFrame:
 def _with_line(rows: DataFrame, fitted_on: Column, group: WindowSpec, series: Series) -> DataFrame:
     """Add the line through the non-null values of ``fitted_on`` in each group, and every row's ``error``."""
     day = F.col("day")
-    line = {"intercept": F.regr_intercept(fitted_on, day).over(group), "slope": F.regr_slope(fitted_on, day).over(group)}
+    line = {
+        "intercept": F.regr_intercept(fitted_on, day).over(group),
+        "slope": F.regr_slope(fitted_on, day).over(group),
+    }
     return (
         rows.withColumn("day", F.datediff(series.time, F.min(series.time).over(group)))
         .withColumns(line)

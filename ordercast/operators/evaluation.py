@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordercast.functions.metrics import TOLERANCE, blend, error_measures
+from ordercast.functions.metrics import TOLERANCE, blend, error_measures, repeatable_mean
 from ordercast.functions.parsing import finite
 from ordercast.operators.grouping import Grouping
 from ordercast.schema import DEMAND
@@ -63,7 +63,8 @@ def fold_errors(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def backtest_errors(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``n_folds`` and the unweighted means of the folds' own ``mae`` and ``rmse``, per ``keys``."""
-    means = [F.avg(name).alias(name) for name in ("mae", "rmse")]
+    # Trials often tie exactly, and which of them wins must not depend on the order in which folds arrive.
+    means = [repeatable_mean(F.col(name)).alias(name) for name in ("mae", "rmse")]
     return fold_errors(scored, keys).groupBy(*keys).agg(F.count("*").alias("n_folds"), *means)
 
 
@@ -129,7 +130,10 @@ def search_blend_weight(log: DataFrame, history: DataFrame, default: BlendWeight
         .agg(F.sum("n_pairs").alias("n_pairs"), *(F.avg(name).alias(name) for name in errors))
     )
     options = F.array(
-        *(F.struct(F.lit(w.boosted).alias("boosted_weight"), F.col(name).alias("best_mae")) for name, w in tried.items())
+        *(
+            F.struct(F.lit(w.boosted).alias("boosted_weight"), F.col(name).alias("best_mae"))
+            for name, w in tried.items()
+        )
     )
     best = F.get(F.filter(options, lambda option: option["best_mae"] - F.least(*tried) <= TOLERANCE), 0)
     return losses.withColumn("best", best).select(*SERIES_KEY, "n_pairs", "best.*", "default_mae")
@@ -143,7 +147,9 @@ def best_trials(trials: DataFrame) -> DataFrame:
     errors = F.filter("fold_maes", lambda error: finite(error).isNotNull())
     loss = F.try_divide(F.aggregate(errors, F.lit(0.0), lambda total, error: total + error), F.array_size(errors))
     searches = Grouping.measure(trials, ["run_id", *SERIES_KEY])
-    scored = searches.attach(trials.select(*searches.keys, "trial_id", "params", loss.alias("loss")), lowest=F.min("loss"))
+    scored = searches.attach(
+        trials.select(*searches.keys, "trial_id", "params", loss.alias("loss")), lowest=F.min("loss")
+    )
     tied = F.col("loss") - F.col("lowest") <= TOLERANCE
     return (
         scored.groupBy(*searches.keys)

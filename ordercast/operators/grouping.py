@@ -39,6 +39,10 @@ class Grouping:
         largest = sizes.orderBy(F.desc("count"), "group").limit(_SALTED_GROUPS).collect()
         return cls(tuple(keys), tuple(row["group"] for row in largest))
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """If no group is hot, partition by group, so that all further work on the groups shares one shuffle."""
+        return rows if self.hot else rows.repartition(task_count(rows.sparkSession), *self.keys)
+
     def positions(self, rows: DataFrame, order: Sequence[str], weight: str | None = None) -> DataFrame:
         """Place each row in its group. ``order`` must be unique there; a row stands for ``weight`` rows.
 

@@ -61,7 +61,7 @@ def choose_checkpoint(scored: DataFrame, settings: NetworkSettings = NetworkSett
     epochs = materialize(rows.groupBy("epoch_no").agg(val_loss.alias("val_loss")))
     # Training never gets past max_epochs, so these few rows decide for all.
     first = epochs.orderBy("epoch_no").limit(settings.max_epochs).collect()
-    reached = first[: epochs_run([row["val_loss"] for row in first], settings)]
-    best = [reached[best_epoch([row["val_loss"] for row in reached])]] if reached else []
-    flags = {"reached": reached, "is_best": best}
-    return epochs.withColumns({name: F.col("epoch_no").isin([row["epoch_no"] for row in rows]) for name, rows in flags.items()})
+    numbers, curve = [row["epoch_no"] for row in first], [row["val_loss"] for row in first]
+    run = epochs_run(curve, settings)
+    best = numbers[best_epoch(curve[:run])] if run else None
+    return epochs.withColumns({"reached": F.col("epoch_no").isin(numbers[:run]), "is_best": F.col("epoch_no") == best})

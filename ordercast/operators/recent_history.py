@@ -1,6 +1,6 @@
 """A fixed-size summary of each product's latest days, into which further records can be merged."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordercast.functions.parsing import non_negative
@@ -15,8 +15,7 @@ def summarize(records: DataFrame, window: WindowSettings = WindowSettings()) ->
     """
     day, origin = F.col("order_date"), F.col("origin_date")
     days = (
-        records.repartition("product_id")
-        .groupBy("product_id", day)
+        records.groupBy("product_id", day)
         .agg(F.max(non_negative(F.col("quantity"))).alias("quantity"), F.max("supplier").alias("supplier"))
         .withColumn("age", F.datediff(F.max(day).over(DEMAND.whole), day))
     )
@@ -37,16 +36,18 @@ def summarize(records: DataFrame, window: WindowSettings = WindowSettings()) ->
 def as_records(summaries: DataFrame) -> DataFrame:
     """The few records that :func:`summarize` turns back into the same summaries."""
 
-    def record(day, quantity, supplier=F.lit(None).cast("string")):
+    def record(day: Column, quantity: Column, supplier: Column) -> Column:
         return F.struct(day.alias("order_date"), supplier.alias("supplier"), quantity.alias("quantity"))
 
+    nothing, nobody = F.lit(0.0), F.lit(None).cast("string")
     start = F.date_sub("origin_date", F.size("history") - 1)
-    recent = F.transform("history", lambda quantity, place: record(F.date_add(start, place), quantity))
-    marks = F.array(record(F.col("first_date"), F.lit(0.0)), record(F.col("supplier_date"), F.lit(0.0), F.col("supplier")))
+    recent = F.transform("history", lambda quantity, place: record(F.date_add(start, place), quantity, nobody))
+    first_day = record(F.col("first_date"), nothing, nobody)
+    marks = F.array(first_day, record(F.col("supplier_date"), nothing, F.col("supplier")))
     return summaries.select("product_id", F.inline(F.concat(recent, marks))).dropna(subset=["order_date"])
 
 
 def model_inputs(summaries: DataFrame, window: WindowSettings = WindowSettings()) -> DataFrame:
     """The summaries of the products that have enough history for the global model."""
-    inputs = summaries.select("product_id", "origin_date", "supplier", "history", F.size("history").alias("history_length"))
-    return inputs.where(F.col("history_length") >= window.min_history)
+    inputs = summaries.select("product_id", "origin_date", "supplier", "history")
+    return inputs.withColumn("history_length", F.size("history")).where(F.size("history") >= window.min_history)

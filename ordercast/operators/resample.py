@@ -57,10 +57,14 @@ def resample(lines: DataFrame, period: str, series: Series = DEMAND) -> DataFram
 
 
 def resample_grains(lines: DataFrame, periods: Sequence[str], series: Series = DEMAND) -> DataFrame:
-    """:func:`resample` for several periods, named in ``grain``. All share one shuffle of daily totals."""
-    days = by_series(period_totals(lines, "day", series=series), series)
+    """:func:`resample` for several periods, named in ``grain``.
+
+    All share one shuffle of subtotals, each over a run of days that none of the periods divides.
+    """
+    run_end = F.array_min(F.array(*(end_of_period(F.col(series.time), period) for period in periods)))
+    runs = by_series(period_totals(lines.withColumn(series.time, run_end), "day", series=series), series)
     grains = (
-        zero_fill(period_totals(days, period, series=series), period, series).select(F.lit(period).alias("grain"), "*")
+        zero_fill(period_totals(runs, period, series=series), period, series).select(F.lit(period).alias("grain"), "*")
         for period in periods
     )
     return reduce(DataFrame.unionByName, grains)

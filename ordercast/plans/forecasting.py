@@ -17,6 +17,8 @@ from ordercast.schema import DEMAND
 from ordercast.settings import BlendWeights, FeatureSettings
 from ordercast.sources import filesystem
 from ordercast.sources.by_suffix import read_table
+from ordercast.sources.keyed_table import KeyedTable
+from ordercast.sources.model_store import ModelStore
 from ordercast.sources.tables import read_parquet, save_once, save_parquet
 
 log = logging.getLogger(__name__)
@@ -65,7 +67,9 @@ def forecast_history(
     models = save_parquet(fit_models(features, past_only), f"{folder}/models")
     modelled, keys = models.select(*DEMAND.keys), list(DEMAND.keys)
     _report(history.select(*keys).distinct().join(modelled, keys, "left_anti"), f"{folder}/without_model")
-    forecasts = ensemble.forecast(features.join(modelled, keys, "left_semi"), models, holidays, past_only, horizon, weights)
+    forecasts = ensemble.forecast(
+        features.join(modelled, keys, "left_semi"), models, holidays, past_only, horizon, weights
+    )
     return save_parquet(forecasts, f"{folder}/forecasts")
 
 
@@ -74,11 +78,21 @@ def fit_models(features: DataFrame, settings: FeatureSettings = FeatureSettings(
     return ensemble.model_rows(ensemble.fit(training_series(features, settings.columns)))
 
 
+def read_models(spark: SparkSession, path: str, subset: str = CLEANED) -> DataFrame:
+    """The model table at ``path``. From the training job's store, these are the latest models of ``subset``."""
+    if KeyedTable.exists(spark, path):
+        return ModelStore(spark, path).latest().where(F.col("subset") == subset)
+    return read_parquet(spark, path)
+
+
 def score_features(
-    features: DataFrame, models: str, weights: BlendWeights = BlendWeights(), settings: FeatureSettings = FeatureSettings()
+    features: DataFrame,
+    models: str,
+    weights: BlendWeights = BlendWeights(),
+    settings: FeatureSettings = FeatureSettings(),
 ) -> DataFrame:
-    """Predict the feature rows of every product that has a model in the table at ``models``. Nothing is fitted."""
-    fitted = ensemble.with_models(pack(features, settings.columns), read_parquet(features.sparkSession, models))
+    """Predict the feature rows of every product that has a model stored at ``models``. Nothing is fitted."""
+    fitted = ensemble.with_models(pack(features, settings.columns), read_models(features.sparkSession, models))
     return ensemble.score(fitted.dropna(how="all", subset=["seasonal_model", "boosted_model"]), weights)
 
 
@@ -102,7 +116,9 @@ def save_backtest(predictions: DataFrame, folder: str) -> DataFrame:
     return stored
 
 
-def blend_logged_forecasts(forecast_log: DataFrame, unforecast: str, weights: BlendWeights = BlendWeights()) -> DataFrame:
+def blend_logged_forecasts(
+    forecast_log: DataFrame, unforecast: str, weights: BlendWeights = BlendWeights()
+) -> DataFrame:
     """Blend the future rows of a forecast log. Series that neither model forecasts are listed at ``unforecast``."""
     _report(series_without_forecast(forecast_log), unforecast)
     return blend_future(forecast_log, weights)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordercast.functions.periods import end_of_period
-from ordercast.operators.cleaning import clean_order_lines
+from ordercast.operators.cleaning import is_complete, typed_order_lines
 from ordercast.operators.features import feature_table, with_span
 from ordercast.operators.resample import period_totals
 from ordercast.session import materialize
@@ -40,22 +40,23 @@ class IncrementalFeatures:
         spark = holidays.sparkSession
         totals = KeyedTable.open_or_create(spark, f"{folder}/totals", parse_schema(_TOTALS), _KEY)
         schema = feature_table(with_span(totals.read(), settings.period), holidays, settings).schema
-        return cls(folder, holidays, settings, totals, KeyedTable.open_or_create(spark, f"{folder}/features", schema, _KEY))
+        features = KeyedTable.open_or_create(spark, f"{folder}/features", schema, _KEY)
+        return cls(folder, holidays, settings, totals, features)
 
     def merge_lines(self, raw_lines: DataFrame) -> DataFrame:
         """Take in new, late and repeated order lines. Returns the products whose features were rebuilt."""
-        period, day = self.settings.period, F.col("order_date")
-        batch = materialize(clean_order_lines(raw_lines))
+        typed, period = typed_order_lines(raw_lines), self.settings.period
+        batch = typed.where(is_complete(typed))
+        touched = materialize(period_totals(batch, period).select(*_KEY))
+        # Stored lines are sorted by day, so that this bound skips the history that the batch cannot touch.
+        untouched_until = touched.agg(end_of_period(F.min("order_date"), period, ahead=-1)).first()[0]
+        reachable = F.col("order_date") > F.lit(untouched_until).cast("date")
+
         lines = KeyedTable.open_or_create(
             batch.sparkSession, f"{self.folder}/lines", batch.schema, batch.columns, insert_only=True
         )
-        # Stored lines are sorted by day, so that this bound skips the history that the batch cannot touch.
-        untouched_until = batch.agg(end_of_period(F.min(day), period, ahead=-1)).first()[0]
-        reachable = day > F.lit(untouched_until).cast("date")
-        lines.insert(batch, among=reachable, sort_by=["order_date"])
-
-        periods = batch.select("product_id", end_of_period(day, period).alias("order_date")).distinct()
-        return self.merge_totals(period_totals(lines.read().where(reachable), period).join(periods, _KEY, "left_semi"))
+        lines.insert(batch.distinct(), among=reachable, sort_by=["order_date"])
+        return self.merge_totals(period_totals(lines.read().where(reachable), period).join(touched, _KEY))
 
     def merge_totals(self, changed: DataFrame) -> DataFrame:
         """Take in the new values of some period totals. Returns the products whose features were rebuilt."""

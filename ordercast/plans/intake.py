@@ -23,7 +23,9 @@ def run_landing_job(spark: SparkSession, source: str | DataFrame, raw_area: str)
     uploads = read_uploads(spark, source)
     area = KeyedTable.open_or_create(spark, raw_area, uploads.schema, ["file_name"], insert_only=True)
     # Winners are chosen on the small columns, so file contents are not aggregated.
-    earliest = uploads.groupBy("file_name").agg(F.min_by("file_id", F.struct("uploaded_at", "file_id")).alias("file_id"))
+    earliest = uploads.groupBy("file_name").agg(
+        F.min_by("file_id", F.struct("uploaded_at", "file_id")).alias("file_id")
+    )
     area.insert(uploads.join(earliest.select("file_id"), "file_id", "left_semi"))
 
     landed = area.read()

@@ -1,10 +1,9 @@
 """Retraining only the products whose history has changed since their latest registered model."""
 
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordercast.functions.naming import model_id, utc_now
 from ordercast.functions.periods import end_of_period
 from ordercast.models import seasonal
 from ordercast.models.packing import training_series
@@ -36,11 +35,11 @@ def next_month_forecasts(registry: ModelRegistry) -> DataFrame:
 
 def _models(packed: DataFrame, run_no: int) -> DataFrame:
     return packed.withColumn("run_no", F.lit(run_no)).select(
-        F.sha2(F.to_json(F.struct("product_id", "run_no", "fingerprint")), 256).alias("model_id"),
+        model_id("product_id", "run_no", "fingerprint").alias("model_id"),
         F.lit("all").alias("subset"),
         "product_id",
         F.lit("seasonal").alias("model_type"),
-        F.lit(f"{datetime.now(UTC):%Y-%m-%d %H:%M:%S}").cast("timestamp_ntz").alias("trained_at"),
+        utc_now().alias("trained_at"),
         "run_no",
         "fingerprint",
         F.size("rows").cast("long").alias("n_rows"),

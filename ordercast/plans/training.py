@@ -1,13 +1,14 @@
 """The training job: impute, split off outliers, then tune, backtest, fit and store two models per series."""
 
 import logging
-from datetime import UTC, datetime
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordercast.counters import counted
 from ordercast.functions.metrics import error_measures
+from ordercast.functions.naming import model_id, utc_now
 from ordercast.functions.parsing import finite
 from ordercast.models import boosted, ensemble, seasonal
 from ordercast.models.packing import training_series
@@ -47,7 +48,7 @@ def run_training_job(
     ``status`` is ``trained``, ``failed`` or the reason for skipping the series. ``output`` receives
     ``subsets`` and ``results``, which are replaced, and ``models`` and ``metrics``, which keep all runs.
     """
-    started = datetime.now(UTC)
+    run_id = time.time_ns() // 1_000_000 if run_id is None else run_id
     rows = save_subsets(read_features(spark, features, feature_settings), f"{output}/subsets")
     packed = training_series(rows, feature_settings.columns, folds, SUBSET_SERIES)
     fitted = materialize(_tune_and_fit(packed, folds, search))
@@ -56,12 +57,8 @@ def run_training_job(
     errors = fitted.join(blend_errors, _KEYS).select(*_KEYS, *(finite(F.col(name)).alias(name) for name in _ERRORS))
     results = _save_results(trainable_series(rows, folds, SUBSET_SERIES), errors.dropna(), f"{output}/results")
 
-    run = {
-        "run_id": F.lit(int(started.timestamp() * 1000) if run_id is None else run_id).cast("long"),
-        "trained_at": F.lit(f"{started:%Y-%m-%d %H:%M:%S}").cast("timestamp_ntz"),
-    }
-    model_id = F.sha2(F.to_json(F.struct("run_id", *MODEL_KEY)), 256)
-    measured = _metrics_by_model(results).withColumns(run).withColumn("model_id", model_id)
+    run = {"run_id": F.lit(run_id).cast("long"), "trained_at": utc_now()}
+    measured = _metrics_by_model(results).withColumns(run).withColumn("model_id", model_id("run_id", *MODEL_KEY))
     ModelStore(spark, f"{output}/models").save(ensemble.model_rows(fitted, _KEYS).join(measured, list(MODEL_KEY)))
     log_metrics(measured, f"{output}/metrics")
     return results
@@ -98,7 +95,9 @@ def _save_results(series: DataFrame, errors: DataFrame, path: str) -> DataFrame:
     stored = save_parquet(results, path)
     skipped = counts["rows"] - counts["trained"] - counts["failed"]
     level = logging.WARNING if counts["failed"] else logging.INFO
-    log.log(level, "%d series trained, %d skipped, %d failed; see %s", counts["trained"], skipped, counts["failed"], path)
+    log.log(
+        level, "%d series trained, %d skipped, %d failed; see %s", counts["trained"], skipped, counts["failed"], path
+    )
     return stored
 
 

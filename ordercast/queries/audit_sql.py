@@ -53,7 +53,8 @@ lengths AS (
 )
 """
 
-_FEED = f"WITH observations AS ({_observations('demand_feed', 'sku', 'event_time', 'units_sold')}), {_SERIES_STATISTICS}"
+_READINGS = _observations("demand_feed", "sku", "event_time", "units_sold")
+_FEED = f"WITH observations AS ({_READINGS}), {_SERIES_STATISTICS}"
 
 SERIES_LENGTHS = f"{_FEED} SELECT * FROM lengths"
 SERIES_REGULARITY = f"{_FEED} SELECT item AS sku, * EXCLUDE (item) FROM cadence"

@@ -47,7 +47,9 @@ def seasonal_backtest(spark: SparkSession, data: str) -> DataFrame:
 def boosted_fit(spark: SparkSession, data: str) -> DataFrame:
     """Fit and store boosted trees per product, and show their in-sample predictions."""
     rows = F.col("rows")
-    fitted = _store_models(_featured_series(spark, data).withColumn("boosted_model", boosted.fit(rows, boosted.params())))
+    fitted = _store_models(
+        _featured_series(spark, data).withColumn("boosted_model", boosted.fit(rows, boosted.params()))
+    )
     predictions = unpack(fitted, DEMAND.keys, "rows", yhat=boosted.predict(F.col("boosted_model"), rows))
     return predictions.withColumnsRenamed(_HISTORY_NAMES)
 

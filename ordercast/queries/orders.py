@@ -24,7 +24,9 @@ def cleaning_losses(spark: SparkSession, data: str) -> DataFrame:
 
 def union_order_sources(spark: SparkSession, data: str) -> DataFrame:
     """Order lines, the text export and the stored records as one table."""
-    return cleaning.union_sources({name: table(spark, data, name) for name in ("po_lines", "po_export", "demand_records")})
+    return cleaning.union_sources(
+        {name: table(spark, data, name) for name in ("po_lines", "po_export", "demand_records")}
+    )
 
 
 def daily_demand(spark: SparkSession, data: str) -> DataFrame:

@@ -69,7 +69,8 @@ def resampled(lines: str, period: str) -> str:
 
 
 DEMAND_AT_ALL_GRAINS = f"WITH lines AS ({CLEAN_LINES})\n" + "UNION ALL\n".join(
-    f"SELECT '{grain}' AS grain, product_id, order_date AS period_end, quantity FROM ({resampled('FROM lines', grain)})\n"
+    f"SELECT '{grain}' AS grain, product_id, order_date AS period_end, quantity "
+    f"FROM ({resampled('FROM lines', grain)})\n"
     for grain in ("week", "month", "quarter", "year")
 )
 

@@ -35,7 +35,8 @@ def number(text: str) -> str:
 def text_time(text: str) -> str:
     """The time that ``text`` spells."""
     time = f"try_strptime({trimmed(text)}, {_DATE_FORMATS})"
-    return f"CASE WHEN regexp_full_match({trimmed(text)}, '{_DATE}') AND year({time}) BETWEEN 1678 AND 2261 THEN {time} END"
+    well_formed = f"regexp_full_match({trimmed(text)}, '{_DATE}')"
+    return f"CASE WHEN {well_formed} AND year({time}) BETWEEN 1678 AND 2261 THEN {time} END"
 
 
 def serial_day(serial: str) -> str:

@@ -25,12 +25,12 @@ def is_finished(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/_SUCCESS")
 
 
-def subfolders(spark: SparkSession, path: str) -> list[str]:
-    """The names of the folders in ``path``, sorted; none if ``path`` is absent."""
+def entries(spark: SparkSession, path: str) -> list[str]:
+    """The names of the files and folders in the folder ``path``; none if it is absent."""
     filesystem, location = _resolve(spark, path)
     if not filesystem.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in filesystem.listStatus(location) if entry.isDirectory())
+    return [entry.getPath().getName() for entry in filesystem.listStatus(location)]
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:

@@ -181,7 +181,7 @@ class KeyedTable:
         return live
 
     def _folders(self) -> list[_Folder]:
-        matches = map(_FOLDER.fullmatch, filesystem.subfolders(self.spark, self.path))
+        matches = map(_FOLDER.fullmatch, filesystem.entries(self.spark, self.path))
         return [_Folder(int(match[1]), int(match[2])) for match in matches if match]
 
     def _location(self, folder: _Folder) -> str:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordercast.functions.naming import model_name
+from ordercast.operators.changes import latest_per_key
 from ordercast.operators.grouping import Grouping
 from ordercast.schema import require_columns
 from ordercast.session import materialize
@@ -39,6 +40,12 @@ class ModelStore:
         # A partition folder cannot tell empty text from null, and a subset is never null.
         return KeyedTable.open(self.spark, self.path).read().fillna({"subset": ""})
 
+    def latest(self) -> DataFrame:
+        """The most recently trained model of each subset, product and type."""
+        models = self.read()
+        newest = latest_per_key(models.select("model_id", *MODEL_KEY, "trained_at"), MODEL_KEY, ["trained_at"])
+        return models.join(newest, "model_id", "left_semi")
+
     def inventory(self) -> DataFrame:
         """Per model: how many of its subset share its name, and the size and checksum of its payload."""
         models = self.read()
@@ -73,8 +80,8 @@ class ModelRegistry:
     def register(self, models: DataFrame) -> None:
         """Give each model the next version of its key, in order of ``trained_at`` and then ``model_id``."""
         # Versions are worked out on the small columns alone; payloads join in at the end.
-        registered = self.table.read()
-        fresh = materialize(models.select("model_id", *MODEL_KEY, "trained_at").join(registered, "model_id", "left_anti"))
+        registered, offered = self.table.read(), models.select("model_id", *MODEL_KEY, "trained_at")
+        fresh = materialize(offered.join(registered, "model_id", "left_anti"))
         by_model = Grouping.measure(fresh, MODEL_KEY)
         highest = registered.groupBy(*MODEL_KEY).agg(F.max("model_version").alias("highest"))
         queued = by_model.join(by_model.positions(fresh, ["trained_at", "model_id"]), highest, "left")

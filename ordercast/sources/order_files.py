@@ -30,6 +30,7 @@ _LINE = f"{_CELLS}, serial_date boolean, other_cells array<string>"
 _NO_LINE = (None,) * (len(ORDER_HEADERS) + 2)
 _HEADER_ROW = 1
 _ROWS_PER_BATCH = 10_000
+_BYTES_KEPT = 2**20
 
 
 def read_uploads(spark: SparkSession, source: str | DataFrame) -> DataFrame:
@@ -53,9 +54,8 @@ def read_uploads(spark: SparkSession, source: str | DataFrame) -> DataFrame:
 
 
 def file_format() -> Column:
-    """``xlsx`` or ``csv`` by the lower-cased suffix of ``file_name``; null for any other file."""
-    name = F.lower("file_name")
-    return F.coalesce(*(F.when(name.endswith(f".{suffix}"), suffix) for suffix in _READERS))
+    """``xlsx`` or ``csv`` by the suffix of ``file_name``, in any case; null for any other file."""
+    return F.coalesce(*(F.when(F.col("file_name").rlike(rf"(?i)\.{suffix}\z"), suffix) for suffix in _READERS))
 
 
 @dataclass(frozen=True)
@@ -140,28 +140,41 @@ def _across_all_cores(uploads: DataFrame) -> DataFrame:
 
 def _file_rows(kind: str | None, content: bytes | None, with_lines: bool) -> Iterator[tuple]:
     """The verdict on one file and then, if it is accepted, its lines."""
+    if not kind or not content:
+        yield _refusal("unreadable" if kind else "unsupported")
+        return
+
+    # The verdict needs the whole file. A small one is kept meanwhile, and a large one is read again.
+    header, n_rows, text_columns = {}, 0, set()
+    kept = [] if len(content) <= _BYTES_KEPT else None
     try:
-        rows = list(_READERS[kind](content)) if kind and content else None
+        for number, cells in _READERS[kind](content):
+            if number == _HEADER_ROW:
+                header = cells
+            elif cells:
+                n_rows += 1
+                text_columns.update(column for column, cell in cells.items() if not isinstance(cell, NumberCell))
+                if kept is not None:
+                    kept.append((number, cells))
     except READ_ERRORS:
-        rows = None
-    if rows is None:
-        yield ("unreadable" if kind else "unsupported", None, None, None, _HEADER_ROW, *_NO_LINE)
+        yield _refusal("unreadable")
         return
 
-    header = next((cells for number, cells in rows if number == _HEADER_ROW), {})
-    rows = [(number, cells) for number, cells in rows if number > _HEADER_ROW and cells]
     column_of = {text: column for column, text in sorted(header.items(), reverse=True)}
-    missing = [name for name in ORDER_HEADERS if name not in column_of]
-    if missing:
-        yield ("missing_columns", missing, len(rows), None, _HEADER_ROW, *_NO_LINE)
+    if missing := [name for name in ORDER_HEADERS if name not in column_of]:
+        yield _refusal("missing_columns", missing, n_rows)
         return
 
-    required = [column_of[name] for name in ORDER_HEADERS]
+    required, date_column = [column_of[name] for name in ORDER_HEADERS], column_of["OrderDate"]
     others = [column for column in header if column not in required]
-    dates = [cells.get(column_of["OrderDate"]) for _, cells in rows]
-    verdict = ("ok", [], len(rows), any(day and not isinstance(day, NumberCell) for day in dates))
+    verdict = ("ok", [], n_rows, date_column in text_columns)
     yield (*verdict, _HEADER_ROW, *_NO_LINE)
     if with_lines:
-        for (number, cells), day in zip(rows, dates):
-            extra = [cells.get(column) for column in others]
-            yield (*verdict, number, *map(cells.get, required), isinstance(day, NumberCell), extra)
+        for number, cells in _READERS[kind](content) if kept is None else kept:
+            if number != _HEADER_ROW and cells:
+                serial_date = isinstance(cells.get(date_column), NumberCell)
+                yield (*verdict, number, *map(cells.get, required), serial_date, [*map(cells.get, others)])
+
+
+def _refusal(status: str, missing: list[str] | None = None, n_rows: int | None = None) -> tuple:
+    return (status, missing, n_rows, None, _HEADER_ROW, *_NO_LINE)

@@ -1,14 +1,16 @@
 """Parquet, CSV and JSON tables."""
 
 import logging
+import re
 import uuid
 from collections.abc import Callable, Sequence
+from urllib.parse import unquote, urlparse
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import types as T
 
-from ordercast.errors import MissingInputError
+from ordercast.errors import MissingInputError, UnsafeOutputError
 from ordercast.sources import filesystem
 
 log = logging.getLogger(__name__)
@@ -24,6 +26,9 @@ _CSV = {
 # A CSV file with line breaks in its fields is read by one task, so files are kept moderately small.
 _CSV_ROWS_PER_FILE = 2_000_000
 
+# The names of what Spark puts into an output folder: data files, markers and partitions.
+_WRITTEN_BY_SPARK = re.compile(r"\.?(part-|_)|\w+=")
+
 _JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -51,8 +56,7 @@ def save_parquet(
     table: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite"
 ) -> DataFrame:
     """Write ``table``, by default replacing earlier output, and return it as stored."""
-    writer = table.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy(*partition_by)
-    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+    _writer(table, path).mode(mode).partitionBy(*partition_by).parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path).to(table.schema.toNullable())
 
 
@@ -94,11 +98,26 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
 
 def save_csv(table: DataFrame, path: str) -> DataFrame:
     """Write ``table`` with a header, replacing earlier output, and return it as stored."""
-    table.write.mode("overwrite").options(**_CSV, maxRecordsPerFile=_CSV_ROWS_PER_FILE).csv(path)
+    _writer(table, path).options(**_CSV, maxRecordsPerFile=_CSV_ROWS_PER_FILE).csv(path)
     return read_csv(table.sparkSession, path, table.schema)
 
 
 def save_json(report: DataFrame, path: str) -> DataFrame:
     """Write ``report`` as JSON lines, replacing earlier output, and return it as stored."""
-    report.write.mode("overwrite").options(**_JSON, ignoreNullFields=False).json(path)
+    _writer(report, path).options(**_JSON, ignoreNullFields=False).json(path)
     return report.sparkSession.read.options(**_JSON).schema(report.schema).json(path)
+
+
+def _writer(table: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces ``path``, provided that this holds an earlier output and not the job's input."""
+    spark = table.sparkSession
+    if filesystem.is_file(spark, path):
+        raise UnsafeOutputError(f"{path} is a file, not the folder of an earlier output")
+    if filesystem.exists(spark, path):
+        if not all(map(_WRITTEN_BY_SPARK.match, filesystem.entries(spark, path))):
+            raise UnsafeOutputError(f"{path} holds files that are not an earlier output")
+        inside = f"{filesystem.qualified(spark, path)}/"
+        if any(unquote(urlparse(file).path).startswith(inside) for file in table.inputFiles()):
+            raise UnsafeOutputError(f"{path} holds the input of the table that would replace it")
+    options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+    return table.write.mode("overwrite").options(**options)

@@ -49,7 +49,9 @@ def alert_on_outliers(updates: DataFrame, history: DataFrame, folder: str, inter
         f"{folder}/fences",
         lambda: group_fences(history, Grouping.measure(history, key), "quantity", MIN_ROWS_FOR_FENCES),
     )
-    alerts = KeyedTable.open_or_create(spark, f"{folder}/alerts", parse_schema(_ALERTS), ["update_id"], insert_only=True)
+    alerts = KeyedTable.open_or_create(
+        spark, f"{folder}/alerts", parse_schema(_ALERTS), ["update_id"], insert_only=True
+    )
 
     def check(batch: DataFrame, _: int) -> None:
         with cached(batch):

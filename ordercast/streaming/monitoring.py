@@ -46,7 +46,9 @@ def watch_feed_health(
     return StreamJob(query, table.read)
 
 
-def track_forecast_errors(forecasts: DataFrame, history: DataFrame, folder: str, interval: str | None = None) -> StreamJob:
+def track_forecast_errors(
+    forecasts: DataFrame, history: DataFrame, folder: str, interval: str | None = None
+) -> StreamJob:
     """Keep ``errors`` current per subset, model type and month, whether a prediction or its actual comes first.
 
     A join of two streams can only append, so each batch logs the error sums of the pairs it completes,

@@ -20,7 +20,9 @@ ORDER_LINE_SCHEMA = (
     "ponumber string, orderdate double, skuname string, suppliername string, noofpitems string, "
     "entered_on date, pack string"
 )
-EXPORT_SCHEMA = "ponumber string, orderdate string, skuname string, suppliername string, noofpitems string, remark string"
+EXPORT_SCHEMA = (
+    "ponumber string, orderdate string, skuname string, suppliername string, noofpitems string, remark string"
+)
 
 
 def ingest_order_files(uploads: DataFrame, folder: str, interval: str | None = None) -> StreamJob:
@@ -42,7 +44,9 @@ def ingest_order_files(uploads: DataFrame, folder: str, interval: str | None = N
             refused.append(files.refused, batch_id)
 
     def summary() -> DataFrame:
-        files = loaded.read().groupBy("file_name").agg(F.count("*").alias("n_versions"), F.sum("n_rows").alias("n_rows"))
+        files = (
+            loaded.read().groupBy("file_name").agg(F.count("*").alias("n_versions"), F.sum("n_rows").alias("n_rows"))
+        )
         totals = lines.read().groupBy("file_name").agg(F.sum("quantity").alias("quantity"))
         return files.join(totals, "file_name", "left").fillna({"quantity": 0.0})
 
@@ -67,7 +71,9 @@ def scrub_orders(export: DataFrame, folder: str, interval: str | None = None) ->
 def keep_daily_demand(lines: DataFrame, folder: str, interval: str | None = None) -> StreamJob:
     """Keep ``totals`` current: the quantity and the number of distinct clean lines per product and day."""
     totals = period_totals(_new_lines(lines), "day", F.count("*").alias("n_lines"))
-    table = KeyedTable.open_or_create(lines.sparkSession, f"{folder}/totals", totals.schema, ["product_id", "order_date"])
+    table = KeyedTable.open_or_create(
+        lines.sparkSession, f"{folder}/totals", totals.schema, ["product_id", "order_date"]
+    )
     query = start(totals, lambda changed, _: table.upsert(changed, unique=True), folder, interval, mode="update")
     return StreamJob(query, table.read)
 

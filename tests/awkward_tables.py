@@ -75,7 +75,9 @@ def _tables(dice: random.Random) -> dict[str, list]:
     ]
     lengths = zip(NAMES, [1, 2, 3, 4, 5, 6, 9, 10, 11, *[24] * 10])
     history = [(name, month_end(month), pick(NUMBERS)) for name, n in lengths for month in dice.sample(range(26), n)]
-    history += [(name, month_end(month), value) for name, value in (("blank", None), ("flat", 3.0)) for month in range(6)]
+    history += [
+        (name, month_end(month), value) for name, value in (("blank", None), ("flat", 3.0)) for month in range(6)
+    ]
     months = [month_end(month) for month in range(10, 28)]
     forecast_keys = product(NAMES, ["cleaned", ""], ["seasonal", "boosted", "other"], ["fit", "test", "future"], months)
     quantiles = [None, [], [1.0] * 6, [1.0] * 8, [*[1.0] * 6, None], [nan] * 7, [3.0, 2.0, 1.0, 0.0, -1.0, 2.0, 2.5]]
@@ -90,10 +92,15 @@ def _tables(dice: random.Random) -> dict[str, list]:
             ]
         ),
         "po_export": with_copies(
-            [(pick(labels), pick(DATE_TEXTS), pick(labels), pick(labels), pick(NUMBER_TEXTS), pick(labels)) for _ in range(400)]
+            [
+                (pick(labels), pick(DATE_TEXTS), pick(labels), pick(labels), pick(NUMBER_TEXTS), pick(labels))
+                for _ in range(400)
+            ]
             + [(None,) * 6, ("N/A",) * 6]
         ),
-        "po_files": [(number, pick([*NAMES, "../x.csv"]), tied_moment(), dice.randbytes(number % 3)) for number in range(60)],
+        "po_files": [
+            (number, pick([*NAMES, "../x.csv"]), tied_moment(), dice.randbytes(number % 3)) for number in range(60)
+        ],
         "public_holidays": with_copies([(pick(["PK", "pk"]), month_end(month), None) for month in range(60)]),
         "demand_records": [(*key, pick(labels), pick([*NAMES[:8], *[None] * 8]), pick(NUMBERS)) for key in record_keys],
         "demand_updates": with_copies(
@@ -104,10 +111,16 @@ def _tables(dice: random.Random) -> dict[str, list]:
             ]
         ),
         "demand_feed": with_copies(
-            [(pick(labels), moment(), pick([moment(), moment(), moment(), None]), pick([None, nan]), pick(NUMBERS)) for _ in range(600)]
+            [
+                (pick(labels), moment(), pick([moment(), moment(), moment(), None]), pick([None, nan]), pick(NUMBERS))
+                for _ in range(600)
+            ]
             + [("lone", moment(), datetime(1969, 12, 31, 23, 59, 59, 5), None, None)]
         ),
-        "events": [{"event_id": n, "ts": CLOCK_CHANGE, "user_id": pick([1, 2, None]), "value": pick(NUMBERS)} for n in range(40)],
+        "events": [
+            {"event_id": n, "ts": CLOCK_CHANGE, "user_id": pick([1, 2, None]), "value": pick(NUMBERS)}
+            for n in range(40)
+        ],
         "monthly_history": history,
         "model_forecasts": with_copies(
             [(*key, pick([0, 1, 2, None]), month, pick(NUMBERS)) for *key, month in some(forecast_keys, 0.6)]
@@ -129,12 +142,18 @@ def _tables(dice: random.Random) -> dict[str, list]:
         ],
         "lineitem": with_copies(
             [
-                {"l_orderkey": dice.randrange(32), "l_partkey": pick([0, 1, 2, 3, 9, None]), "l_suppkey": pick([0, 0, 1, 9])}
+                {
+                    "l_orderkey": dice.randrange(32),
+                    "l_partkey": pick([0, 1, 2, 3, 9, None]),
+                    "l_suppkey": pick([0, 0, 1, 9]),
+                }
                 | {"l_quantity": pick(NUMBERS)}
                 for _ in range(600)
             ]
         ),
-        "orders": [{"o_orderkey": n, "o_orderdate": CLOCK_CHANGE + timedelta(hours=250 * n) if n else None} for n in range(30)],
+        "orders": [
+            {"o_orderkey": n, "o_orderdate": CLOCK_CHANGE + timedelta(hours=250 * n) if n else None} for n in range(30)
+        ],
         "part": [{"p_partkey": number, "p_name": name} for number, name in enumerate(["a", "a", "a ", None])],
         "supplier": [{"s_suppkey": 0, "s_name": "s"}, {"s_suppkey": 1}],
     }

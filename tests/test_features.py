@@ -29,7 +29,12 @@ def lines_of(spark, *lines):
 def test_worked_example_with_its_log(spark, folder, caplog):
     a = [("A", 1, 5, 10), ("A", 1, 5, 10.0), ("A", 1, 20, 5), ("A", 3, 2, 30), ("A", 4, 30, 15), ("A", 5, 1, "many")]
     lines = lines_of(spark, *a, ("B", 1, 10, 4), ("B", 2, 10, 6), ("C", 1, 10, 3), ("C", 3, 10, 3))
-    days_off = [("PK", date(2024, 3, 31)), ("PK", date(2024, 3, 31)), ("PK", date(2024, 2, 5)), ("XA", date(2024, 1, 31))]
+    days_off = [
+        ("PK", date(2024, 3, 31)),
+        ("PK", date(2024, 3, 31)),
+        ("PK", date(2024, 2, 5)),
+        ("XA", date(2024, 1, 31)),
+    ]
     with caplog.at_level(logging.INFO, "ordercast"):
         features = build_features(lines, table_of(spark, days_off, HOLIDAYS), folder)
     assert_rows(
@@ -44,7 +49,8 @@ def test_worked_example_with_its_log(spark, folder, caplog):
             ("C", date(2024, 3, 31), 3.0, 1, 0.0, 3.0, 2.0, 3**0.5),
         ],
     )
-    assert "read 10 order lines, dropped 1 as unreadable or incomplete and 1 as repeated; skipped 1 short" in caplog.text
+    assert "read 10 order lines, dropped 1 as unreadable or incomplete and 1 as repeated" in caplog.text
+    assert "skipped 1 short" in caplog.text
 
 
 def test_output_is_replaced(spark, folder):
@@ -85,7 +91,9 @@ def test_extra_columns_may_have_any_name(spark):
 def test_past_only_features_do_not_see_their_own_row(spark):
     def features(last):
         history = monthly(spark, a=[1, 2, 6, last])
-        return rows_of(add_features(history, no_holidays(spark), FeatureSettings(include_current=False)).drop("quantity"))
+        return rows_of(
+            add_features(history, no_holidays(spark), FeatureSettings(include_current=False)).drop("quantity")
+        )
 
     assert features(5) == features(500)
     assert features(5)[-1][-4:] == pytest.approx((6, 2, 3, 7**0.5))
@@ -97,7 +105,11 @@ def test_a_window_of_one_has_no_spread(spark):
 
 
 def test_resampling_works_on_any_column_names(spark):
-    sales = table_of(spark, [(1, "x", date(2024, 2, 1), 2.0), (1, "x", date(2024, 9, 30), 3.0)], "shop int, item string, day date, sold double")
+    sales = table_of(
+        spark,
+        [(1, "x", date(2024, 2, 1), 2.0), (1, "x", date(2024, 9, 30), 3.0)],
+        "shop int, item string, day date, sold double",
+    )
     quarters = resample(sales, "quarter", Series(("shop", "item"), "day", "sold")).select("day", "sold")
     assert_rows(quarters, [(date(2024, 3, 31), 2.0), (date(2024, 6, 30), 0.0), (date(2024, 9, 30), 3.0)])
 

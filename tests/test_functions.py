@@ -50,12 +50,21 @@ def test_date_text(spark):
 
 
 def test_day_serials_are_cut_toward_zero(spark):
-    days = {45292.9: date(2024, 1, 1), -0.9: date(1899, 12, 30), -81081.9: date(1678, 1, 1), 132219.9: date(2261, 12, 31)}
+    days = {
+        45292.9: date(2024, 1, 1),
+        -0.9: date(1899, 12, 30),
+        -81081.9: date(1678, 1, 1),
+        132219.9: date(2261, 12, 31),
+    }
     check(spark, parsing.date_from_serial, "double", days | dict.fromkeys([-81082.0, 132220.0, nan, inf, 1e300]))
 
 
 def test_microseconds_ignore_the_session_time_zone(spark):
-    times = [datetime(2025, 3, 9, 2, 30, 0, 1), datetime(1969, 12, 31, 23, 59, 59, 5), datetime(9999, 12, 31, 1, 2, 3, 7)]
+    times = [
+        datetime(2025, 3, 9, 2, 30, 0, 1),
+        datetime(1969, 12, 31, 23, 59, 59, 5),
+        datetime(9999, 12, 31, 1, 2, 3, 7),
+    ]
     micros = [(time - datetime(1970, 1, 1)) // timedelta(microseconds=1) for time in times]
     assert evaluate(spark, parsing.micros_from_time, "timestamp_ntz", times) == micros
     assert evaluate(spark, parsing.time_from_micros, "bigint", micros) == times
@@ -102,6 +111,8 @@ def test_error_measures(spark):
 
 
 def test_repeatable_mean_ignores_order_and_survives_huge_values(spark):
-    forward, backward = (evaluate(spark, repeatable_mean, "double", values) for values in ([0.1, 0.2, 0.3], [0.3, 0.2, 0.1]))
+    forward, backward = (
+        evaluate(spark, repeatable_mean, "double", values) for values in ([0.1, 0.2, 0.3], [0.3, 0.2, 0.1])
+    )
     assert forward == backward
     assert evaluate(spark, repeatable_mean, "double", [1e30, 1.0]) == [5e29]

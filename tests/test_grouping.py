@@ -16,7 +16,9 @@ from tests.support import assert_rows, plan_of, table_of
 @pytest.fixture
 def skewed(spark):
     """900,000 rows, two thirds of them under key 0."""
-    return spark.range(0, 900_000, 1, 16).withColumn("key", F.when(F.col("id") % 3 == 0, F.col("id") % 5000 + 1).otherwise(0))
+    return spark.range(0, 900_000, 1, 16).withColumn(
+        "key", F.when(F.col("id") % 3 == 0, F.col("id") % 5000 + 1).otherwise(0)
+    )
 
 
 @pytest.fixture
@@ -57,12 +59,16 @@ def test_only_large_groups_are_hot(skewed):
 def test_a_hot_group_is_ranked_by_several_tasks(skewed, fixed_partitions):
     placed = Grouping.measure(skewed, ["key"]).positions(skewed, ["id"]).where("rows_before >= 0")
     assert largest_share(placed) < 0.45
-    assert placed.where("key = 0").agg(F.max("rows_before"), F.count_distinct("rows_before")).first() == (599_999, 600_000)
+    assert placed.where("key = 0").agg(
+        F.max("rows_before"), F.count_distinct("rows_before")
+    ).first() == (599_999, 600_000)
 
 
 def test_a_join_spreads_even_identical_rows(skewed, fixed_partitions):
     copies = skewed.select("key")
-    joined = Grouping.measure(copies, ["key"]).join(copies, copies.groupBy("key").agg(F.count("*").alias("n")).hint("merge"))
+    joined = Grouping.measure(copies, ["key"]).join(
+        copies, copies.groupBy("key").agg(F.count("*").alias("n")).hint("merge")
+    )
     assert joined.count() == 900_000
     assert largest_share(joined) < 0.45
 
@@ -70,7 +76,9 @@ def test_a_join_spreads_even_identical_rows(skewed, fixed_partitions):
 def test_a_long_range_is_expanded_by_several_tasks(spark):
     ranges = table_of(spark, [(5, 2_000_005), (3, 3), (None, 4)], "start bigint, stop bigint")
     numbers = count_through(ranges, F.col("start"), F.col("stop"), "n", spread=True)
-    assert numbers.agg(F.count("*"), F.min("n"), F.max("n"), F.avg("n")).first() == (2_000_000, 5, 2_000_004, 1_000_004.5)
+    assert numbers.agg(
+        F.count("*"), F.min("n"), F.max("n"), F.avg("n")
+    ).first() == (2_000_000, 5, 2_000_004, 1_000_004.5)
     assert largest_share(numbers) < 0.45
 
 

@@ -31,7 +31,9 @@ def slow_tree(x, residual, depth, min_leaf):
 @pytest.fixture(scope="module")
 def problems():
     random = np.random.default_rng(0)
-    inputs = [np.column_stack([random.integers(0, 4, n), random.normal(size=n), np.zeros(n)]) for n in (2, 5, 17, 30, 30)]
+    inputs = [
+        np.column_stack([random.integers(0, 4, n), random.normal(size=n), np.zeros(n)]) for n in (2, 5, 17, 30, 30)
+    ]
     targets = [10.0**power * (x[:, 0] + random.normal(size=len(x))) for power, x in enumerate(inputs)]
     return inputs, targets, np.array([[3, 0.5, 3, 1], [4, 0.3, 2, 3], [6, 0.1, 10, 1], [5, 0.3, 3, 4], [2, 1, 1, 1]])
 
@@ -52,7 +54,9 @@ def test_a_model_does_not_depend_on_the_series_fitted_with_it(problems):
 def test_constant_overflowing_and_misconfigured_series_share_a_task():
     x, sound = np.arange(4.0)[:, None], [10, 0.1, 3, 1]
     targets = [np.full(4, 0.1), np.array([1e308, -1e308, 1e308, 0]), np.arange(4.0), np.arange(4.0)]
-    constant, overflowing, unset, fine = trees.fit_models([x] * 4, targets, np.array([sound, sound, [np.nan] * 4, sound]))
+    constant, overflowing, unset, fine = trees.fit_models(
+        [x] * 4, targets, np.array([sound, sound, [np.nan] * 4, sound])
+    )
     assert trees.predict(constant, x).tolist() == [0.1] * 4
     assert overflowing is None and unset is None
     assert fine == trees.fit_models([x], targets[-1:], np.array([sound]))[0]
@@ -115,7 +119,11 @@ def test_trials_differ_and_cover_their_ranges():
 
 
 @pytest.mark.parametrize(
-    "losses, run, best", [([3, 2, 2, 2, 2, 2, 2, 1], 7, 1), ([3, 4, 4, 4, 4, 2], 6, 5), (list(range(40, 0, -1)), 30, 29)]
+    "losses, run, best", [
+        ([3, 2, 2, 2, 2, 2, 2, 1], 7, 1),
+        ([3, 4, 4, 4, 4, 2], 6, 5),
+        (list(range(40, 0, -1)), 30, 29),
+    ]
 )
 def test_early_stopping(losses, run, best):
     assert epochs_run(losses, NetworkSettings()) == run

@@ -51,7 +51,13 @@ def typed(line):
 
 def test_validation_matches_naive_reader(spark, data, opened):
     expected = [
-        (u["file_id"], u["kind"], u["status"], u["missing"], None if u["lines"] is None else len(u["lines"])) for u in opened
+        (
+            u["file_id"],
+            u["kind"],
+            u["status"],
+            u["missing"],
+            None if u["lines"] is None else len(u["lines"]),
+        ) for u in opened
     ]
     assert {row[2] for row in expected} == {"ok", "unsupported", "unreadable", "missing_columns"}
     assert_rows(files.validate_order_files(spark, data), expected)
@@ -84,10 +90,14 @@ def test_loaded_table_keeps_the_last_line_of_each_key(spark, data, opened):
 
 
 def test_workbook_features_use_complete_lines_of_serial_dated_files(spark, data, opened, folder):
-    usable = [u for u in accepted(opened, "xlsx") if not any(isinstance(line["OrderDate"], str) for _, line in u["lines"])]
+    usable = [
+        u for u in accepted(opened, "xlsx") if not any(isinstance(line["OrderDate"], str) for _, line in u["lines"])
+    ]
     blanks = {None, "N/A", "n/a", "null", "NULL"}
     lines = [typed(line) for u in usable for _, line in u["lines"] if not blanks & {*line.values()}]
-    raw = table_of(spark, lines, "ponumber string, orderdate date, skuname string, suppliername string, noofpitems double")
+    raw = table_of(
+        spark, lines, "ponumber string, orderdate date, skuname string, suppliername string, noofpitems double"
+    )
     expected = build_features(raw, table(spark, data, "public_holidays"), f"{folder}/features")
     assert_rows(files.workbook_monthly_features(spark, data), rows_of(expected))
 
@@ -143,11 +153,19 @@ def test_each_kind_of_bad_file_gets_its_status(spark):
     )
 
 
+def test_a_file_too_large_to_keep_in_memory_is_read_whole(spark):
+    content = CSV_HEADER + b"".join(b"\n%d,2024-01-01,a,s,%d\n" % (n, n) for n in range(60_000))
+    lines = OrderFiles.scan(uploads_of(spark, ("large.csv", content))).typed_lines
+    assert lines.selectExpr("count(*)", "sum(quantity)").first() == (60_000, sum(range(60_000)))
+
+
 def test_a_workbook_and_its_csv_twin_in_a_folder_give_the_same_lines(spark, tmp_path):
     (tmp_path / "nested").mkdir()
     (tmp_path / "nested" / "week 1.xlsx").write_bytes(workbook(HEADER[::-1], [2.5, None, " a,b ", 45292.9, "P1"]))
     (tmp_path / "week 1.csv").write_bytes(CSV_HEADER + b'\nP1,01/01/2024," a,b ",,2.5')
-    lines = OrderFiles.scan(read_uploads(spark, str(tmp_path))).typed_lines.drop("file_id", "uploaded_at", "other_cells")
+    lines = OrderFiles.scan(read_uploads(spark, str(tmp_path))).typed_lines.drop(
+        "file_id", "uploaded_at", "other_cells"
+    )
     line = (2, "P1", date(2024, 1, 1), " a,b ", None, 2.5)
     assert_rows(lines, [("week 1.csv", *line), ("week 1.xlsx", *line)])
 
@@ -165,7 +183,9 @@ def test_workbooks_with_text_dates_are_set_aside(spark, small_data, folder):
     holidays = table_path(small_data, "public_holidays")
     features = run_workbook_feature_job(spark, uploads, holidays, f"{folder}/out", f"{folder}/intake")
     assert_rows(features.select("month", "quantity"), [(1, 1.0), (2, 0.0), (3, 2.0)])
-    assert_rows(spark.read.parquet(f"{folder}/intake/refused").select("file_name", "status"), [("text.xlsx", "text_dates")])
+    assert_rows(
+        spark.read.parquet(f"{folder}/intake/refused").select("file_name", "status"), [("text.xlsx", "text_dates")]
+    )
 
 
 def test_a_landed_file_is_never_replaced(spark, folder):

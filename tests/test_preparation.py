@@ -23,7 +23,10 @@ def test_the_mean_is_taken_after_the_forward_fill(spark):
 
 def test_which_rows_are_outliers(spark):
     history = monthly(
-        spark, spike=[1, 2, 3, 4, 100], on_fence=[1, 2, 3, 4, 7], short=[5, 6], sparse=[0, 0, 0, 0, 9], flat=[None, *[0.1] * 6]
+        spark, spike=[1, 2, 3, 4, 100], on_fence=[1, 2, 3, 4, 7], short=[5, 6], sparse=[0, 0, 0, 0, 9], flat=[
+            None,
+            *[0.1] * 6,
+        ]
     )
     outliers = split_outliers(impute_target(history)).where("subset = 'outliers'").select("product_id", "quantity")
     assert_rows(outliers, [("spike", 100.0), ("short", 5.0), ("short", 6.0), ("sparse", 9.0)])
@@ -32,13 +35,18 @@ def test_which_rows_are_outliers(spark):
 def test_subsets_are_separate_outputs_that_a_rerun_replaces(spark, folder):
     save_subsets(monthly(spark, a=[1, 2, 3, 4, 100]), folder)
     assert [spark.read.parquet(f"{folder}/subset={name}").count() for name in ("cleaned", "outliers")] == [4, 1]
-    assert_rows(save_subsets(monthly(spark, b=[1, 2, 3]), folder).select("product_id", "subset"), [("b", "cleaned")] * 3)
+    assert_rows(
+        save_subsets(monthly(spark, b=[1, 2, 3]), folder).select("product_id", "subset"), [("b", "cleaned")] * 3
+    )
 
 
 def test_fold_sizes(spark):
     history = monthly(spark, ten=range(10), four=range(4), three=range(3), late=[None, None, 1, 2, 3])
     sizes = assign_folds(history).groupBy("product_id", "fold").pivot("fold_role", ["train", "test"]).count()
-    assert_rows(sizes, [("ten", 0, 4, 2), ("ten", 1, 6, 2), ("ten", 2, 8, 2), ("four", 1, 2, 1), ("four", 2, 3, 1), ("late", 2, 4, 1)])
+    assert_rows(
+        sizes,
+        [("ten", 0, 4, 2), ("ten", 1, 6, 2), ("ten", 2, 8, 2), ("four", 1, 2, 1), ("four", 2, 3, 1), ("late", 2, 4, 1)],
+    )
 
 
 def test_folds_that_leave_nothing_to_train_on_are_skipped(spark):
@@ -48,7 +56,14 @@ def test_folds_that_leave_nothing_to_train_on_are_skipped(spark):
 
 
 def test_a_panel_of_unkeyed_text_records(spark):
-    rows = [("01", None, "1"), ("02", "s2", "5"), ("02", "s1", "-2"), ("04", "s3", "-9"), ("05", None, "x"), ("??", "s", "1")]
+    rows = [
+        ("01", None, "1"),
+        ("02", "s2", "5"),
+        ("02", "s1", "-2"),
+        ("04", "s3", "-9"),
+        ("05", None, "x"),
+        ("??", "s", "1"),
+    ]
     records = table_of(spark, rows, "day string, supplier string, quantity string")
     records = records.withColumns({"order_date": F.concat(F.lit("2024-01-"), "day"), "product_id": F.lit("a")})
     panel = DailyPanel.of(records, attributes=("supplier", "colour"), keyed=False)

@@ -10,7 +10,7 @@ from ordercast.models.packing import training_series
 from ordercast.operators.features import add_features
 from ordercast.operators.folds import assign_folds
 from ordercast.plans import forecasting, retraining
-from ordercast.plans.training import SUBSET_SERIES, run_training_job
+from ordercast.plans.training import run_training_job
 from ordercast.queries import evaluation_sql, features, models
 from ordercast.queries.catalog import table, table_path
 from ordercast.schema import DEMAND
@@ -36,7 +36,9 @@ def known(spark, data):
 def baselines(known):
     """Every tested row, with the predictions of its fold's training ``mean`` and training ``line``."""
     tested = []
-    for _, fold in assign_folds(known).withColumn("day", F.unix_date("order_date")).toPandas().groupby(["product_id", "fold"]):
+    for _, fold in assign_folds(known).withColumn(
+        "day", F.unix_date("order_date")
+    ).toPandas().groupby(["product_id", "fold"]):
         train, test = fold[fold.fold_role == "train"], fold[fold.fold_role == "test"]
         line = np.polyval(np.polyfit(train.day, train.quantity, 1), test.day)
         tested.append(test.assign(mean=train.quantity.mean(), line=line))
@@ -45,7 +47,11 @@ def baselines(known):
 
 @pytest.mark.parametrize(
     "query, baseline, share",
-    [(models.seasonal_backtest, "line", 0.6), (models.boosted_backtest, "mean", 0.8), (models.ensemble_backtest, "mean", 0.6)],
+    [
+        (models.seasonal_backtest, "line", 0.6),
+        (models.boosted_backtest, "mean", 0.8),
+        (models.ensemble_backtest, "mean", 0.6),
+    ],
 )
 def test_backtests_beat_their_baseline(spark, data, baselines, query, baseline, share):
     predictions = query(spark, data).toPandas()
@@ -56,7 +62,11 @@ def test_backtests_beat_their_baseline(spark, data, baselines, query, baseline,
 
 @pytest.mark.parametrize("tables", ["data", "awkward_data"])
 def test_the_seasonal_fit_bends_little_and_never_loses_to_a_line(spark, request, tables):
-    fitted = models.seasonal_fit(spark, request.getfixturevalue(tables)).withColumn("day", F.unix_date("order_date")).toPandas()
+    fitted = (
+        models.seasonal_fit(spark, request.getfixturevalue(tables))
+        .withColumn("day", F.unix_date("order_date"))
+        .toPandas()
+    )
     assert np.allclose(fitted.yhat, fitted.trend + fitted.seasonal)
     for _, series in fitted.sort_values("day").groupby("product_id"):
         line = np.polyval(np.polyfit(series.day, series.quantity, 1), series.day)
@@ -97,7 +107,9 @@ def test_the_backtest_uses_the_latest_usable_search(spark, awkward_data):
 
 
 def test_each_product_can_have_its_own_tree_settings(spark):
-    packed = training_series(add_features(monthly(spark, weak=WAVE, strong=WAVE), no_holidays(spark)), PAST_ONLY.columns)
+    packed = training_series(
+        add_features(monthly(spark, weak=WAVE, strong=WAVE), no_holidays(spark)), PAST_ONLY.columns
+    )
     settings = boosted.params().withField("n_estimators", F.when(F.col("product_id") == "weak", 1).otherwise(100))
     errors = ensemble.score(ensemble.fit(packed, settings)).toPandas().set_index("product_id")
     assert miss(errors.loc["strong"], "boosted").mean() < 0.1 * miss(errors.loc["weak"], "boosted").mean()
@@ -105,7 +117,9 @@ def test_each_product_can_have_its_own_tree_settings(spark):
 
 def test_forecasts_beat_repeating_the_last_month(spark, data, known, folder):
     aged = known.withColumn("age", F.row_number().over(DEMAND.whole.orderBy(F.desc("order_date"))))
-    forecasts = forecasting.forecast_history(aged.where("age > 3"), table(spark, data, "public_holidays"), folder).toPandas()
+    forecasts = forecasting.forecast_history(
+        aged.where("age > 3"), table(spark, data, "public_holidays"), folder
+    ).toPandas()
     rows = aged.where("long").toPandas()
     held_out = forecasts.merge(rows.rename(columns={"order_date": "ds", "quantity": "actual"}))
     held_out["last"] = held_out.product_id.map(rows[rows.age == 4].set_index("product_id").quantity)
@@ -182,7 +196,9 @@ def test_training_covers_every_series(spark, data):
 
 
 def test_a_failing_series_does_not_stop_the_others(spark, folder):
-    history = monthly(spark, flat=[2] * 6, wave=WAVE, three=[1, 2, 3], one=[1], blank=[None] * 4, huge=[1e200, -1e200] * 3)
+    history = monthly(
+        spark, flat=[2] * 6, wave=WAVE, three=[1, 2, 3], one=[1], blank=[None] * 4, huge=[1e200, -1e200] * 3
+    )
     add_features(history, no_holidays(spark)).write.parquet(f"{folder}/features")
     results = run_training_job(spark, f"{folder}/features", folder, search=SearchSettings(n_trials=2), run_id=7)
     assert_rows(
@@ -198,14 +214,17 @@ def test_a_failing_series_does_not_stop_the_others(spark, folder):
     )
     assert spark.read.parquet(f"{folder}/metrics/run_id=7").count() == 2 * 6
 
-    packed = training_series(spark.read.parquet(f"{folder}/subsets"), PAST_ONLY.columns, series=SUBSET_SERIES)
-    reloaded = ensemble.with_models(packed, ModelStore(spark, f"{folder}/models").read(), SUBSET_SERIES)
-    wave = ensemble.score(reloaded, series=SUBSET_SERIES).where("product_id = 'wave'").toPandas()
+    results = run_training_job(spark, f"{folder}/features", folder, search=SearchSettings(1, n_estimators=(2, 2)))
+    assert ModelStore(spark, f"{folder}/models").read().count() == 2 * 2 * 2
+    scores = forecasting.run_scoring_job(spark, f"{folder}/features", f"{folder}/models", f"{folder}/scores")
+    wave = scores.where("product_id = 'wave'").toPandas()
     assert miss(wave).mean() == pytest.approx(results.where("product_id = 'wave'").first()["blend_mae"])
 
 
 def test_only_changed_products_are_retrained(spark, folder):
-    retraining.retrain_changed(monthly(spark, grown=WAVE[:-1], same=[4] * 5, fixed=[1, 2, 3, 4], young=[1, 2, 3]), f"{folder}/a", 1)
+    retraining.retrain_changed(
+        monthly(spark, grown=WAVE[:-1], same=[4] * 5, fixed=[1, 2, 3, 4], young=[1, 2, 3]), f"{folder}/a", 1
+    )
     history = monthly(spark, grown=WAVE, same=[4] * 5, fixed=[1, 9, 3, 4], young=[1, 2, 3, 4])
     for _ in range(2):
         registry = retraining.retrain_changed(history, f"{folder}/a", run_no=2)
@@ -213,7 +232,12 @@ def test_only_changed_products_are_retrained(spark, folder):
     latest = retraining.next_month_forecasts(registry)
     assert_rows(
         latest.select("product_id", "model_version", "run_no", "ds"),
-        [("grown", 2, 2, month_end(30)), ("same", 1, 1, month_end(5)), ("fixed", 2, 2, month_end(4)), ("young", 1, 2, month_end(4))],
+        [
+            ("grown", 2, 2, month_end(30)),
+            ("same", 1, 1, month_end(5)),
+            ("fixed", 2, 2, month_end(4)),
+            ("young", 1, 2, month_end(4)),
+        ],
     )
     fresh = retraining.next_month_forecasts(retraining.retrain_changed(history, f"{folder}/b", run_no=1))
     assert rows_of(latest.select("product_id", "yhat")) == rows_of(fresh.select("product_id", "yhat"))

@@ -133,7 +133,9 @@ def test_splitting_hot_groups_changes_no_result(spark, awkward_data, hot_groups,
     assert_matches_sql(query(spark, awkward_data), awkward_data, STATED_IN_SQL[query])
 
 
-@pytest.mark.parametrize("wrong", [[("a", 1.0)], [("a", 1.0), ("a", 1.001)], [("a", 1.0), ("a", None)], [("a", 1.0)] * 3])
+@pytest.mark.parametrize(
+    "wrong", [[("a", 1.0)], [("a", 1.0), ("a", 1.001)], [("a", 1.0), ("a", None)], [("a", 1.0)] * 3]
+)
 def test_comparison_notices_a_difference(spark, wrong):
     with pytest.raises(AssertionError):
         assert_rows(spark.sql("VALUES ('a', 1d), ('a', 1d)"), wrong)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from ordercast.errors import EmptyInputError, MissingInputError, SchemaError
+from ordercast.errors import EmptyInputError, MissingInputError, SchemaError, UnsafeOutputError
 from ordercast.plans import records
 from ordercast.plans.tracking import log_metrics
 from ordercast.queries import records_sql
@@ -17,7 +17,7 @@ from ordercast.sources import keyed_table
 from ordercast.sources.feature_store import FeatureTable
 from ordercast.sources.keyed_table import KeyedTable
 from ordercast.sources.model_store import ModelRegistry, ModelStore
-from ordercast.sources.tables import read_csv, save_csv
+from ordercast.sources.tables import read_csv, save_csv, save_parquet
 from tests.support import assert_matches_sql, assert_rows, plan_of, rows_of, table_of
 from tests.uploads import workbook
 
@@ -34,7 +34,9 @@ def keyed(spark, folder, *rows, **options):
 def models_of(spark, *rows):
     columns = "model_id bigint, run_id bigint, product_id string, trained_at timestamp_ntz, model_version int"
     constants = {"subset": F.lit("cleaned"), "model_type": F.lit("boosted"), "payload": F.lit(b"made up")}
-    return table_of(spark, rows, columns).withColumns(constants).withColumn("metrics", F.struct(F.lit(1.0).alias("mae")))
+    return (
+        table_of(spark, rows, columns).withColumns(constants).withColumn("metrics", F.struct(F.lit(1.0).alias("mae")))
+    )
 
 
 def test_a_later_write_wins_and_earlier_readers_are_undisturbed(spark, folder):
@@ -47,10 +49,14 @@ def test_a_later_write_wins_and_earlier_readers_are_undisturbed(spark, folder):
 
 def test_a_stopped_write_leaves_the_table_as_it_was(spark, folder):
     stored = keyed(spark, folder, ("a", 1))
-    failing = spark.range(0, 4, 1, 4).select(F.col("id").cast("string").alias("key"), (6 / F.col("id")).cast("int").alias("value"))
+    failing = spark.range(0, 4, 1, 4).select(
+        F.col("id").cast("string").alias("key"), (6 / F.col("id")).cast("int").alias("value")
+    )
     with pytest.raises(PySparkException):
         stored.upsert(failing, unique=True)
-    unmarked = table_of(spark, [("a", 2)], PAIRS).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    unmarked = table_of(spark, [("a", 2)], PAIRS).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"
+    )
     unmarked.parquet(f"{folder}/writes-000005-000005")
     assert_rows(stored.read(), [("a", 1)])
     stored.upsert(table_of(spark, [("b", 3)], PAIRS))
@@ -112,8 +118,33 @@ def test_loading_falls_back_to_a_file_with_a_warning(spark, tmp_path, caplog):
         records.load_demand(spark, absent, str(tmp_path / "other.csv"))
 
 
+def test_only_an_earlier_output_is_ever_replaced(spark, tmp_path):
+    earlier = save_parquet(spark.range(3), str(tmp_path / "an output"))
+    (tmp_path / "notes.txt").write_text("keep me")
+    for path in (tmp_path, tmp_path / "notes.txt", tmp_path / "an output"):
+        with pytest.raises(UnsafeOutputError):
+            save_parquet(earlier, str(path))
+    assert earlier.count() == 3 and (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_csv_keeps_every_text_as_it_is(spark, folder):
-    texts = [None, "", " a ", "a\r\nb", "a\rb", "a\nb", '"', '""', "\\", 'a\\"b', "#x", ",", "\\N", "null", "\U0001f600"]
+    texts = [
+        None,
+        "",
+        " a ",
+        "a\r\nb",
+        "a\rb",
+        "a\nb",
+        '"',
+        '""',
+        "\\",
+        'a\\"b',
+        "#x",
+        ",",
+        "\\N",
+        "null",
+        "\U0001f600",
+    ]
     rows = [(text, number, text) for number, text in enumerate(texts)]
     assert_rows(save_csv(table_of(spark, rows, "first string, number int, last string"), folder), rows)
 
@@ -125,7 +156,9 @@ def test_csv_with_windows_line_ends(spark, tmp_path):
 
 def test_daily_records_are_saved_newest_first(spark, small_data, tmp_path):
     records.run_daily_records_job(spark, table_path(small_data, "po_export"), str(tmp_path))
-    days = [row["order_date"] for file in sorted(tmp_path.glob("*.csv")) for row in read_csv(spark, str(file)).collect()]
+    days = [
+        row["order_date"] for file in sorted(tmp_path.glob("*.csv")) for row in read_csv(spark, str(file)).collect()
+    ]
     assert len(days) > 600 and days == sorted(days, reverse=True)
 
 

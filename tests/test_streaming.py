@@ -69,7 +69,9 @@ def test_scrubbed_orders(spark, replay):
     export = replay.stream("po_export", orders.EXPORT_SCHEMA)
     rows = replay.run(orders, lambda: orders.scrub_orders(export, replay.output))
     assert_matches_sql(rows, replay.data, streams_sql.TRIAGED_EXPORT)
-    assert_rows(spark.read.parquet(f"{replay.output}/quarantine").select("status").distinct(), [("no_date",), ("bad_date",)])
+    assert_rows(
+        spark.read.parquet(f"{replay.output}/quarantine").select("status").distinct(), [("no_date",), ("bad_date",)]
+    )
 
 
 def test_daily_demand(replay):

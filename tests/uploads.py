@@ -35,7 +35,9 @@ def raw_workbook(rows_xml, shared_xml=""):
     """A workbook with this XML in its first tab, which is stored after a second, empty tab."""
 
     def links(**targets):
-        items = (f'<Relationship Id="{key}" Type="{_LINKS}/{kind}" Target="{to}"/>' for key, (kind, to) in targets.items())
+        items = (
+            f'<Relationship Id="{key}" Type="{_LINKS}/{kind}" Target="{to}"/>' for key, (kind, to) in targets.items()
+        )
         return f'<Relationships xmlns="{_LINKS}">{"".join(items)}</Relationships>'
 
     tabs = '<sheet name="Orders" r:id="b"/><sheet name="Notes" r:id="a"/>'
