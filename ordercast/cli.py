@@ -23,6 +23,10 @@ from ordercast.settings import (
 )
 from ordercast.sources.by_suffix import read_table
 from ordercast.sources.feature_store import FeatureTable
+from ordercast.sources.keyed_table import KeyedTable
+from ordercast.sources.order_files import UPLOAD_SCHEMA
+from ordercast.streaming import demand, monitoring, orders
+from ordercast.streaming.runtime import read_stream
 
 log = logging.getLogger(__name__)
 
@@ -120,6 +124,63 @@ def _score_global(spark, options):
     global_forecast.run_global_scoring_job(spark, _demand(options), options.model, options.output)
 
 
+def _stream_files(spark, options):
+    """Load each distinct uploaded file once, as uploads arrive."""
+    uploads = read_stream(spark, options.inbox, UPLOAD_SCHEMA)
+    orders.ingest_order_files(uploads, options.folder, options.interval).finish()
+
+
+def _stream_export(spark, options):
+    """Scrub arriving export rows, and quarantine those without a usable date."""
+    export = read_stream(spark, options.inbox, orders.EXPORT_SCHEMA)
+    orders.scrub_orders(export, options.folder, options.interval).finish()
+
+
+def _stream_demand(spark, options):
+    """Keep daily demand current from arriving order lines."""
+    lines = read_stream(spark, options.inbox, orders.ORDER_LINE_SCHEMA)
+    orders.keep_daily_demand(lines, options.folder, options.interval).finish()
+
+
+def _stream_features(spark, options):
+    """Keep a feature table current from arriving order lines."""
+    lines = read_stream(spark, options.inbox, orders.ORDER_LINE_SCHEMA)
+    holidays, settings = read_table(spark, options.holidays), _settings(FeatureSettings, options)
+    orders.keep_features(lines, holidays, options.folder, settings, options.interval).finish()
+
+
+def _stream_updates(spark, options):
+    """Apply arriving corrections to a demand table."""
+    updates = read_stream(spark, options.inbox, demand.UPDATE_SCHEMA)
+    table = KeyedTable.open(spark, _table(options).path)
+    demand.upsert_records(updates, table, options.folder, options.interval).finish()
+
+
+def _stream_alerts(spark, options):
+    """Raise an alert for each arriving update outside its product's historical fences."""
+    updates = read_stream(spark, options.inbox, demand.UPDATE_SCHEMA)
+    demand.alert_on_outliers(updates, read_table(spark, options.history), options.folder, options.interval).finish()
+
+
+def _stream_history(spark, options):
+    """Keep each product's latest days ready for the global model."""
+    days = read_stream(spark, options.inbox, demand.RECORD_SCHEMA)
+    demand.keep_latest_history(days, options.folder, _settings(WindowSettings, options), options.interval).finish()
+
+
+def _stream_health(spark, options):
+    """Monitor an arriving feed per item and week."""
+    feed = read_stream(spark, options.inbox, monitoring.FEED_SCHEMA)
+    monitoring.watch_feed_health(feed, options.folder, interval=options.interval).finish()
+
+
+def _stream_errors(spark, options):
+    """Track forecast accuracy as predictions and actuals arrive."""
+    forecasts = read_stream(spark, options.inbox, monitoring.FORECAST_SCHEMA)
+    actuals = read_stream(spark, options.actuals, monitoring.HISTORY_SCHEMA)
+    monitoring.track_forecast_errors(forecasts, actuals, options.folder, options.interval).finish()
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ordercast", description="Demand analytics and forecasting on Spark.")
     parser.add_argument("--log-level", default="INFO", choices=["DEBUG", "INFO", "WARNING", "ERROR"])
@@ -157,6 +218,19 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--time", default=DEMAND.time)
         command.add_argument("--target", default=DEMAND.target)
         command.add_argument("--attributes", nargs="*", default=["supplier"])
+
+    for command in (
+        job("stream-files", _stream_files, "inbox folder"),
+        job("stream-export", _stream_export, "inbox folder"),
+        job("stream-demand", _stream_demand, "inbox folder"),
+        job("stream-features", _stream_features, "inbox holidays folder", FeatureSettings),
+        job("stream-updates", _stream_updates, "inbox root folder", FeatureTable),
+        job("stream-alerts", _stream_alerts, "inbox history folder"),
+        job("stream-history", _stream_history, "inbox folder", WindowSettings),
+        job("stream-health", _stream_health, "inbox folder"),
+        job("stream-errors", _stream_errors, "inbox actuals folder"),
+    ):
+        command.add_argument("--interval", help="keep running, e.g. '1 minute'; by default stop once caught up")
     return parser
 
 

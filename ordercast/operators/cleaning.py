@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordercast.errors import SchemaError
-from ordercast.functions.parsing import TIME_TYPES, as_date, as_number, null_if_token, trim
+from ordercast.functions.parsing import NULL_TOKENS, TIME_TYPES, WHITE_SPACE, as_date, as_number, null_if_token, trim
 from ordercast.schema import ORDER_HEADERS, PLACEHOLDERS, RECORD_COLUMNS, column_named
 
 # Workbook cell texts that the feature job reads as null.
@@ -103,6 +103,14 @@ def scrub_export(raw: DataFrame) -> DataFrame:
     return scrub_text(drop_empty_rows(standard_names(raw, "export")))
 
 
+def typed_export(raw: DataFrame) -> DataFrame:
+    """An export with a date, a number and scrubbed text.
+
+    Dates and numbers need no scrubbing first: their readers skip padding and find nothing in a token.
+    """
+    return scrub_text(standard_types(standard_names(raw, "export")))
+
+
 def fill_defaults(records: DataFrame) -> DataFrame:
     """Put placeholders in place of absent labels, and 0 in place of an absent quantity."""
     return records.fillna({**PLACEHOLDERS, "quantity": 0.0})
@@ -115,12 +123,12 @@ def triage_export(raw: DataFrame) -> DataFrame:
     """
     rows = drop_empty_rows(standard_names(raw, "export"))
     rows = rows.select(*RECORD_COLUMNS, F.col("order_date").cast("string").alias("raw_date"))
-    rows = scrub_text(rows, untouched=("raw_date",)).withColumn("_undated", F.isnull("order_date"))
-    dated = F.col("order_date").isNotNull()
-    return fill_defaults(standard_types(rows)).select(
+    dated, raw_date = F.col("order_date").isNotNull(), F.col("raw_date")
+    blank = F.coalesce(F.btrim(raw_date, F.lit(WHITE_SPACE)), F.lit("")).isin(*NULL_TOKENS)
+    return fill_defaults(scrub_text(standard_types(rows), untouched=("raw_date",))).select(
         *RECORD_COLUMNS,
-        F.when(dated, "accepted").when(F.col("_undated"), "no_date").otherwise("bad_date").alias("status"),
-        F.when(~dated, F.col("raw_date")).alias("raw_date"),
+        F.when(dated, "accepted").when(blank, "no_date").otherwise("bad_date").alias("status"),
+        F.when(~dated, raw_date).alias("raw_date"),
     )
 
 

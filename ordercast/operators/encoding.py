@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordercast.operators.grouping import Grouping
-from ordercast.session import materialize
 
 UNKNOWN_CODE = 0
 
@@ -14,8 +13,8 @@ def number_values(rows: DataFrame, column: str, *within: str) -> DataFrame:
 
     Numbering restarts ``within`` further columns. A long list is numbered in parallel, not by one task.
     """
-    values = materialize(rows.select(*within, column).dropna(subset=[column]).distinct())
-    placed = Grouping.measure(values, within).positions(values, [column])
+    values = rows.select(*within, column).dropna(subset=[column]).distinct()
+    placed = Grouping.measure(rows, within).positions(values, [column])
     return placed.select(*within, column, F.col("rows_before").cast("int").alias("position"))
 
 

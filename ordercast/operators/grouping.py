@@ -34,14 +34,21 @@ class Grouping:
 
         The outcome also holds for any table with no more rows per group, such as an aggregate of ``rows``.
         """
+        if not keys:
+            return cls((), ())
         limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, str(_DEFAULT_MAX_GROUP_ROWS)))
         sizes = rows.groupBy(_key_hash(keys).alias("group")).count().where(F.col("count") > limit)
         largest = sizes.orderBy(F.desc("count"), "group").limit(_SALTED_GROUPS).collect()
         return cls(tuple(keys), tuple(row["group"] for row in largest))
 
+    @property
+    def splits(self) -> bool:
+        """Whether some group needs several tasks. The one group of a grouping without keys always does."""
+        return bool(self.hot) or not self.keys
+
     def gather(self, rows: DataFrame) -> DataFrame:
         """If no group is hot, partition by group, so that all further work on the groups shares one shuffle."""
-        return rows if self.hot else rows.repartition(task_count(rows.sparkSession), *self.keys)
+        return rows if self.splits else rows.repartition(task_count(rows.sparkSession), *self.keys)
 
     def positions(self, rows: DataFrame, order: Sequence[str], weight: str | None = None) -> DataFrame:
         """Place each row in its group. ``order`` must be unique there; a row stands for ``weight`` rows.
@@ -49,7 +56,7 @@ class Grouping:
         Adds ``rows_before`` and ``group_rows``, and the ``previous`` and ``first`` value of ``order[0]``.
         """
         count = F.col(weight) if weight else F.lit(1)
-        if not self.hot:
+        if not self.splits:
             return rows.withColumns(_position_columns(self.keys, order, count))
 
         # Range partitioning cuts the sorted rows into blocks of even size, whatever their distribution.

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ordercast.operators.cleaning import complete_calendar, scrub_text
 from ordercast.schema import RECORD_COLUMNS
+from ordercast.session import materialize
 from ordercast.sources.feature_store import FeatureTable
 from ordercast.sources.keyed_table import KeyedTable
 from ordercast.sources.order_files import OrderFiles, read_uploads
@@ -41,6 +42,6 @@ def run_order_file_job(spark: SparkSession, source: str | DataFrame, address: Fe
     The refused files and the calendar-complete records are kept under ``intake``.
     """
     files = OrderFiles.scan(read_uploads(spark, source)).set_aside_refused(intake)
-    lines = scrub_text(files.typed_lines.select(*RECORD_COLUMNS, *_LINE_PRECEDENCE))
+    lines = materialize(scrub_text(files.typed_lines.select(*RECORD_COLUMNS, *_LINE_PRECEDENCE)))
     address.store(save_parquet(complete_calendar(lines), f"{intake}/records"), _LINE_PRECEDENCE)
     return address.read(spark)

@@ -16,13 +16,14 @@ from ordercast.operators.evaluation import MODEL_TYPES, backtest_errors
 from ordercast.operators.folds import TRAINABLE, trainable_series
 from ordercast.operators.imputation import impute_target
 from ordercast.operators.outliers import CLEANED, OUTLIERS, SUBSETS, split_outliers
+from ordercast.operators.resample import by_series
 from ordercast.plans.features import read_features
 from ordercast.plans.tracking import log_metrics
 from ordercast.schema import DEMAND
 from ordercast.session import materialize
 from ordercast.settings import BlendWeights, FeatureSettings, FoldSettings, SearchSettings
 from ordercast.sources.model_store import MODEL_KEY, ModelStore
-from ordercast.sources.tables import save_parquet
+from ordercast.sources.tables import replace_partitions, save_parquet
 
 log = logging.getLogger(__name__)
 
@@ -46,7 +47,7 @@ def run_training_job(
     """Train every product of the stored ``features`` in both subsets, and return one row per series.
 
     ``status`` is ``trained``, ``failed`` or the reason for skipping the series. ``output`` receives
-    ``subsets`` and ``results``, which are replaced, and ``models`` and ``metrics``, which keep all runs.
+    ``subsets`` and ``results``, which are replaced, and ``models``, ``metrics`` and ``runs``, which keep all runs.
     """
     run_id = time.time_ns() // 1_000_000 if run_id is None else run_id
     rows = save_subsets(read_features(spark, features, feature_settings), f"{output}/subsets")
@@ -61,6 +62,7 @@ def run_training_job(
     measured = _metrics_by_model(results).withColumns(run).withColumn("model_id", model_id("run_id", *MODEL_KEY))
     ModelStore(spark, f"{output}/models").save(ensemble.model_rows(fitted, _KEYS).join(measured, list(MODEL_KEY)))
     log_metrics(measured, f"{output}/metrics")
+    replace_partitions(_run_summary(results).withColumns(run), f"{output}/runs", "run_id")
     return results
 
 
@@ -78,7 +80,7 @@ def _tune_and_fit(packed: DataFrame, folds: FoldSettings, search: SearchSettings
 
     def errors_of(model: str, errors: DataFrame, *keep: str) -> DataFrame:
         named = (F.col(measure).alias(f"{model}_{measure}") for measure in ("mae", "rmse"))
-        return errors.select(*_KEYS, *keep, *named).hint("merge")
+        return by_series(errors.select(*_KEYS, *keep, *named), SUBSET_SERIES).hint("merge")
 
     # The winning trial's errors are the boosted model's backtest, so its folds need no second fit.
     winners = boosted.tune(packed, search, folds, SUBSET_SERIES).where("is_best")
@@ -101,6 +103,11 @@ def _save_results(series: DataFrame, errors: DataFrame, path: str) -> DataFrame:
     return stored
 
 
+def _run_summary(results: DataFrame) -> DataFrame:
+    """How many series and rows of each subset were trained, failed or were skipped for each reason."""
+    return results.groupBy("subset", "status").agg(F.count("*").alias("n_series"), F.sum("n_rows").alias("n_rows"))
+
+
 def _metrics_by_model(results: DataFrame) -> DataFrame:
     models = [
         F.struct(

@@ -1,5 +1,6 @@
 """Queries that judge whether data is fit for forecasting."""
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from ordercast.schema import PLACEHOLDERS
 from ordercast.session import scratch_path
 
 _FEED_ROLES = Roles(item="sku", time="event_time", target="units_sold")
+_EXPORT_ROLES = Roles(item="skuname", time="orderdate", target="noofpitems")
 _OVERRIDES = {"events": Roles(item="user_id")}
 _DAY_SECONDS = 86_400
 
@@ -35,6 +37,11 @@ def readiness_any_table(spark: SparkSession, data: str) -> DataFrame:
     return _for_each_table(spark, data, ["demand_feed", "events"], audit)
 
 
+def export_readiness(spark: SparkSession, data: str) -> DataFrame:
+    """The audit of the raw text export, to see what it is worth before anything is cleaned or stored."""
+    return readiness.readiness_report(table(spark, data, "po_export"), _EXPORT_ROLES)
+
+
 def readiness_by_supplier(spark: SparkSession, data: str) -> DataFrame:
     """A verdict for each supplier's products, to see where forecasting can start."""
     records = table(spark, data, "demand_records").fillna({"supplier": PLACEHOLDERS["supplier"]})
@@ -49,7 +56,7 @@ def infer_roles(spark: SparkSession, data: str) -> DataFrame:
 
 def target_profile(spark: SparkSession, data: str) -> DataFrame:
     """The usable times, distinct items and missing and negative quantities of the text export."""
-    return readiness.target_profile(table(spark, data, "po_export"), Roles("skuname", "orderdate", "noofpitems"))
+    return readiness.target_profile(table(spark, data, "po_export"), _EXPORT_ROLES)
 
 
 def series_lengths(spark: SparkSession, data: str) -> DataFrame:
@@ -110,7 +117,9 @@ def _in_feed_terms(result: DataFrame) -> DataFrame:
     return result.withColumnsRenamed(vars(_FEED_ROLES))
 
 
-def _for_each_table(spark: SparkSession, data: str, names: list[str], describe) -> DataFrame:
+def _for_each_table(
+    spark: SparkSession, data: str, names: list[str], describe: Callable[[DataFrame, Roles], DataFrame]
+) -> DataFrame:
     rows = (
         describe(table(spark, data, name), _OVERRIDES.get(name, Roles())).select(F.lit(name).alias("table_name"), "*")
         for name in names

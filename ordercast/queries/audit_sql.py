@@ -152,9 +152,9 @@ list_filter([
 """
 
 
-def _report(table: str) -> str:
+def _report(table: str, *roles: str) -> str:
     return f"""
-    WITH observations AS ({_observations(table, *_ROLES[table])}), {_SERIES_STATISTICS},
+    WITH observations AS ({_observations(table, *roles)}), {_SERIES_STATISTICS},
     figures AS (
         SELECT count(micros) AS n_rows, count(*) - count(micros) AS dropped_time,
                (SELECT n_items FROM lengths) AS n_items,
@@ -174,10 +174,11 @@ def _report(table: str) -> str:
     """
 
 
-READINESS_REPORT = _report("demand_records")
+READINESS_REPORT = _report("demand_records", *_ROLES["demand_records"])
+EXPORT_READINESS = _report("po_export", "skuname", f"({text_time('orderdate')})", number("noofpitems"))
 
 READINESS_OF_FEED_AND_EVENTS = "UNION ALL\n".join(
-    f"SELECT {_labels(table)}, * FROM ({_report(table)})\n" for table in ("demand_feed", "events")
+    f"SELECT {_labels(table)}, * FROM ({_report(table, *_ROLES[table])})\n" for table in ("demand_feed", "events")
 )
 
 _SUPPLIER_SERIES = "struct_pack(supplier := coalesce(supplier, 'No Supplier'), product_id := product_id)"

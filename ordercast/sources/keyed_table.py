@@ -25,6 +25,9 @@ from ordercast.sources.tables import empty_table, save_parquet
 # Readers join at most this many folders of changes; more are merged into one.
 MAX_CHANGE_FOLDERS = 8
 
+# Up to this size, changes are joined to the table. Beyond it, one shuffle of both is cheaper than the joins.
+SMALL_CHANGE_BYTES = 16 * 2**20
+
 _DEFINITION = "_table.json"
 _FOLDER = re.compile(r"writes-(\d+)-(\d+)")
 
@@ -148,6 +151,8 @@ class KeyedTable:
     def _overlay(self, folders: list[_Folder]) -> DataFrame:
         if self.insert_only or len(folders) < 2:
             return self._stack(folders).to(self.schema)
+        if self.precedence and sum(map(self._size, folders[1:])) > SMALL_CHANGE_BYTES:
+            return latest_per_key(self._stack(folders), self.keys, [*self.precedence, "_write"]).to(self.schema)
         base, changes = self._stack(folders[:1]), self._stack(folders[1:])
         changed_keys = changes.select(*self.keys)
         if self.precedence:

@@ -37,6 +37,7 @@ def read_uploads(spark: SparkSession, source: str | DataFrame) -> DataFrame:
     """One row per uploaded file, from a DataFrame, a Parquet table (``*.parquet``), a raw area or a folder.
 
     In a folder, a file's id is a hash of its path and its upload time is its modification time.
+    Spark passes over files there that are empty or whose names start with a dot or an underscore.
     """
     if isinstance(source, str) and source.rstrip("/").lower().endswith(".parquet"):
         source = read_parquet(spark, source)

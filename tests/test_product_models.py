@@ -213,6 +213,7 @@ def test_a_failing_series_does_not_stop_the_others(spark, folder):
         ],
     )
     assert spark.read.parquet(f"{folder}/metrics/run_id=7").count() == 2 * 6
+    assert ("cleaned", "trained", 2, 36) in rows_of(spark.read.parquet(f"{folder}/runs/run_id=7").drop("trained_at"))
 
     results = run_training_job(spark, f"{folder}/features", folder, search=SearchSettings(1, n_estimators=(2, 2)))
     assert ModelStore(spark, f"{folder}/models").read().count() == 2 * 2 * 2

@@ -1,5 +1,8 @@
 """Every query whose result SQL can state gives the same rows as that SQL in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+
 import pytest
 
 from ordercast.queries import (
@@ -48,6 +51,7 @@ STATED_IN_SQL = {
     records.load_with_fallback: records_sql.LOADED_DEMAND,
     audit.readiness_report: audit_sql.READINESS_REPORT,
     audit.readiness_any_table: audit_sql.READINESS_OF_FEED_AND_EVENTS,
+    audit.export_readiness: audit_sql.EXPORT_READINESS,
     audit.readiness_by_supplier: audit_sql.READINESS_BY_SUPPLIER,
     audit.infer_roles: audit_sql.INFERRED_ROLES,
     audit.target_profile: audit_sql.TARGET_PROFILE,
@@ -113,19 +117,38 @@ SPLITTING_HOT_GROUPS = [
 ]
 
 
+@pytest.fixture(scope="module")
+def compare(spark, request):
+    """Compares a query with its SQL on one folder of tables, and gives the number of rows compared.
+
+    A query this small leaves most cores idle, so all selected queries on a folder are run side by side.
+    """
+    selected = [item.callspec.params.get("query") for item in request.session.items if hasattr(item, "callspec")]
+
+    def check(query, tables):
+        return assert_matches_sql(query(spark, tables), tables, STATED_IN_SQL[query])
+
+    @cache
+    def outcomes(tables):
+        with ThreadPoolExecutor(4) as pool:
+            return {query: pool.submit(check, query, tables) for query in STATED_IN_SQL if query in selected}
+
+    return lambda query, tables: outcomes(tables)[query].result()
+
+
 @pytest.mark.parametrize("query", STATED_IN_SQL)
-def test_query_matches_sql(spark, data, query):
-    assert_matches_sql(query(spark, data), data, STATED_IN_SQL[query])
+def test_query_matches_sql(compare, data, query):
+    assert compare(query, data) > 0
 
 
 @pytest.mark.parametrize("query", STATED_IN_SQL)
-def test_query_matches_sql_on_awkward_values(spark, awkward_data, query):
-    assert assert_matches_sql(query(spark, awkward_data), awkward_data, STATED_IN_SQL[query]) > 0
+def test_query_matches_sql_on_awkward_values(compare, awkward_data, query):
+    assert compare(query, awkward_data) > 0
 
 
 @pytest.mark.parametrize("query", [query for query in STATED_IN_SQL if query is not records.daily_records])
-def test_query_matches_sql_on_empty_tables(spark, empty_data, query):
-    assert_matches_sql(query(spark, empty_data), empty_data, STATED_IN_SQL[query])
+def test_query_matches_sql_on_empty_tables(compare, empty_data, query):
+    compare(query, empty_data)
 
 
 @pytest.mark.parametrize("query", SPLITTING_HOT_GROUPS)

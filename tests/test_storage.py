@@ -92,7 +92,9 @@ def test_a_table_keeps_its_definition(spark, folder):
         stored.insert(stored.read().drop("value"))
 
 
-def test_deliveries_may_come_in_any_order_and_twice(spark, awkward_data, folder):
+@pytest.mark.parametrize("small_change", [0, keyed_table.SMALL_CHANGE_BYTES])
+def test_deliveries_may_come_in_any_order_and_twice(spark, awkward_data, folder, monkeypatch, small_change):
+    monkeypatch.setattr(keyed_table, "SMALL_CHANGE_BYTES", small_change)
     updates = table(spark, awkward_data, "demand_updates")
     for delivery in (2, 0, 1, 2):
         stored = records.create_demand_table(table(spark, awkward_data, "demand_records"), FeatureTable(folder))
