@@ -5,6 +5,7 @@ A series that cannot be fitted gets a null model, and null predictions.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, fields
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -133,18 +134,21 @@ def _matrices(inputs: pa.Array, n_rows: np.ndarray) -> list[np.ndarray]:
     return [values.reshape(count, -1) for values, count in zip(to_arrays(inputs), n_rows)]
 
 
-def _fitted(inputs: pa.Array, targets: pa.Array, settings: pa.Array) -> Iterator[bytes | None]:
+def _fitted_groups(inputs: pa.Array, targets: pa.Array, settings: pa.Array) -> Iterator[list[bytes | None]]:
     sizes = lengths(targets)
     x, y = _matrices(inputs, sizes), to_arrays(targets)
     table = np.column_stack([settings.field(name).to_numpy(zero_copy_only=False) for name in _SETTING_NAMES])
     for group in np.array_split(np.arange(len(y)), min(len(y), sizes.sum() // _ROWS_PER_GROUP + 1)):
         part = slice(group[0], group[-1] + 1)
-        yield from trees.fit_models(x[part], y[part], table[part])
+        yield trees.fit_models(x[part], y[part], table[part])
 
 
 @F.arrow_udf(T.BinaryType())
-def _fit(inputs: pa.Array, targets: pa.Array, settings: pa.Array) -> pa.Array:
-    return pa.array(_fitted(inputs, targets, settings), pa.binary())
+def _fit(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    # Models are far larger than their series, so each group is handed back before the next is fitted.
+    for batch in batches:
+        for models in _fitted_groups(*batch):
+            yield pa.array(models, pa.binary())
 
 
 @F.arrow_udf(_VALUES)
@@ -157,5 +161,6 @@ def _predict(models: pa.Array, inputs: pa.Array, n_rows: pa.Array) -> pa.Array:
 def _fit_and_predict(
     inputs: pa.Array, targets: pa.Array, settings: pa.Array, test_inputs: pa.Array, n_test: pa.Array
 ) -> pa.Array:
-    rows = zip(_fitted(inputs, targets, settings), _matrices(test_inputs, n_test.to_numpy()))
+    models = chain.from_iterable(_fitted_groups(inputs, targets, settings))
+    rows = zip(models, _matrices(test_inputs, n_test.to_numpy()))
     return to_lists([model and trees.predict(model, x) for model, x in rows])

@@ -7,12 +7,15 @@ on which other series shared the task.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 
-# A split node holds a threshold and a leaf holds its step. A model is a header node followed by the roots.
-_NODE = np.dtype([("feature", "<i2"), ("value", "<f8"), ("left", "<i4"), ("right", "<i4")])
+# A model is an array of nodes. The value of a split is its threshold, and that of a leaf is its output.
+_NODE = np.dtype([("root", "?"), ("feature", "<i2"), ("value", "<f8"), ("left", "<i4"), ("right", "<i4")])
 _LEAF = -1
+
+# A series' largest deviation from its mean is this many units.
 _UNITS = 2.0**30
 
 # Leaves are shrunk as if each held this many further rows without a residual.
@@ -24,134 +27,174 @@ def fit_models(inputs: Sequence[np.ndarray], targets: Sequence[np.ndarray], sett
 
     A series gets ``None`` if its settings are unusable or its values overflow.
     """
-    n_trees, rate, max_depth, min_leaf = settings.T
-    sizes = np.array([len(y) for y in targets])
-    owner = np.repeat(np.arange(len(sizes)), sizes)
-    x = np.ascontiguousarray(np.concatenate(inputs).T)
-    order = np.stack([np.lexsort((column, owner)) for column in x])
-
-    y, starts = np.concatenate(targets), np.cumsum(sizes) - sizes
-    with np.errstate(all="ignore"):
-        base = y[starts] + np.bincount(owner, y - y[starts][owner]) / sizes
-        unit = np.maximum.reduceat(np.abs(y - base[owner]), starts) / _UNITS
-        usable = np.isfinite(unit) & (settings > 0).all(axis=1) & (rate <= 1)
-        n_trees = np.where(usable & (unit > 0), n_trees, 0)
-        residual = np.where(n_trees[owner] > 0, np.rint((y - base[owner]) / unit[owner]), 0)
-
-    header = np.zeros(len(sizes), _NODE)
-    header["value"] = base
-    parts, total = [(header, np.arange(len(sizes)) * 3)], len(sizes)
-    for tree in range(int(n_trees.max())):
-        growing = tree < n_trees
-        nodes, series, leaf_of = _grow(x, order, residual, owner, sizes, growing, max_depth, min_leaf)
-        rows = np.flatnonzero(growing[owner])
-        leaves = leaf_of[rows]
-        sums, counts = np.bincount(leaves, residual[rows], len(nodes)), np.bincount(leaves, minlength=len(nodes))
-        step = np.trunc(rate[series] * sums / (counts + _SHRINKAGE_ROWS))
-        residual[rows] -= step[leaves]
-        nodes["value"] += step * unit[series]
-        nodes["left"] += total
-        nodes["right"] += total
-        parts.append((nodes, series * 3 + 1 + (np.arange(len(nodes)) >= growing.sum())))
-        total += len(nodes)
-    models = _separate(*map(np.concatenate, zip(*parts)), n_trees)
-    return [model if fitted else None for model, fitted in zip(models, usable)]
+    booster = _Booster(inputs, targets, settings)
+    for tree in range(int(booster.n_trees.max())):
+        booster.add_trees(growing=tree < booster.n_trees)
+    return [model if usable else None for model, usable in zip(booster.models(), booster.usable)]
 
 
 def predict(model: bytes, inputs: np.ndarray) -> np.ndarray:
-    """Walk all rows of ``inputs`` down all trees of one model at once."""
+    """Walk all rows of ``inputs`` down all trees of one model at once, and add up the leaves."""
     nodes = np.frombuffer(model, _NODE)
-    feature, value, left, right = (nodes[name] for name in _NODE.names)
-    n_trees = left[0]
-    at = np.tile(np.arange(1, n_trees + 1), len(inputs))
+    root, feature, value, left, right = (nodes[name] for name in _NODE.names)
+    roots = np.flatnonzero(root)
+    at = np.tile(roots, len(inputs))
     moving = np.flatnonzero(feature[at] != _LEAF)
     while len(moving):
-        here = at[moving]
-        here = np.where(inputs[moving // n_trees, feature[here]] <= value[here], left[here], right[here])
-        at[moving] = here
+        here, row = at[moving], moving // len(roots)
+        at[moving] = here = np.where(inputs[row, feature[here]] > value[here], right[here], left[here])
         moving = moving[feature[here] != _LEAF]
-    return value[0] + value[at].reshape(len(inputs), n_trees).sum(axis=1)
+    return value[at].reshape(len(inputs), len(roots)).sum(axis=1)
 
 
-def _grow(x, order, residual, owner, sizes, growing, max_depth, min_leaf):
-    """One tree for each growing series: its nodes, the series of each node and the leaf of each row.
+class _Level(NamedTuple):
+    """The nodes of one depth that may still split.
 
-    ``order`` lists the rows of the open nodes once per feature: node after node, each sorted by that feature.
+    ``rows`` lists their rows once per feature: node after node, and within a node sorted by that feature.
     """
-    series = np.flatnonzero(growing)
-    ids, sizes = np.arange(len(series)), sizes[series]
-    leaf_of = (np.cumsum(growing) - 1)[owner]
-    all_series, splits, count = [series], [], len(series)
-    is_open = sizes >= 2 * min_leaf[series]
-    order = np.compress(growing[owner] & is_open[leaf_of], order, axis=1)
-    while is_open.any():
-        series, ids, sizes = series[is_open], ids[is_open], sizes[is_open]
-        node = np.repeat(np.arange(len(sizes)), sizes)
-        split, feature, threshold, n_left = _best_splits(x, order, residual, node, sizes, min_leaf[series])
-
-        # Children are numbered with all left ones first, which is also how the rows are regrouped below.
-        rows, n_split = order[0], int(split.sum())
-        goes_right = x[feature[node], rows] > threshold[node]
-        left_id = count + np.cumsum(split) - 1
-        leaf_of[rows] = np.where(split[node], left_id[node] + goes_right * n_split, ids[node])
-        splits.append((ids[split], feature[split], threshold[split], left_id[split], left_id[split] + n_split))
-
-        series, sizes = np.tile(series[split], 2), np.concatenate([n_left[split], (sizes - n_left)[split]])
-        ids = count + np.arange(len(series))
-        is_open = (sizes >= 2 * min_leaf[series]) & (len(splits) < max_depth[series])
-        side = np.zeros(len(owner), np.int8)
-        side[rows] = np.concatenate([np.zeros(count, bool), is_open])[leaf_of[rows]] * (1 + goes_right)
-        sides = side.take(order).ravel()
-        order = np.hstack([np.compress(sides == code, order).reshape(len(x), -1) for code in (1, 2)])
-        all_series.append(series)
-        count += len(series)
 
+    ids: np.ndarray
+    series: np.ndarray
+    sizes: np.ndarray
+    rows: np.ndarray
+
+
+class _Cuts(NamedTuple):
+    """The best cut of each node of a level, and whether it lowers the error."""
+
+    helps: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    n_left: np.ndarray
+
+
+class _Booster:
+    """The rows of all series laid end to end, with the trees so far and the residuals that they leave."""
+
+    def __init__(self, inputs: Sequence[np.ndarray], targets: Sequence[np.ndarray], settings: np.ndarray) -> None:
+        n_trees, self.rate, self.max_depth, self.min_leaf = settings.T
+        self.sizes = np.array([len(target) for target in targets])
+        self.owner = np.repeat(np.arange(len(targets)), self.sizes)
+        self.x = np.ascontiguousarray(np.concatenate(inputs).T)
+        self.sorted_rows = np.stack([np.lexsort((column, self.owner)) for column in self.x])
+
+        y, starts = np.concatenate(targets), _starts(self.sizes)
+        with np.errstate(all="ignore"):
+            # Averaging the differences from the first value gives a constant series its exact mean.
+            mean = y[starts] + np.bincount(self.owner, y - y[starts][self.owner]) / self.sizes
+            deviation = y - mean[self.owner]
+            self.unit = np.maximum.reduceat(np.abs(deviation), starts) / _UNITS
+            self.usable = np.isfinite(self.unit) & (settings > 0).all(axis=1) & (self.rate <= 1)
+            self.n_trees = np.where(self.usable & (self.unit > 0), n_trees, 0)
+            self.residual = np.rint(deviation / self.unit[self.owner])
+
+        # The first tree of every model is a single leaf that holds the mean.
+        first = _leaves(len(targets), n_roots=len(targets))
+        first["value"] = mean
+        self.nodes, self.node_series = [first], [np.arange(len(targets))]
+
+    def add_trees(self, growing: np.ndarray) -> None:
+        """Fit one more tree to the residuals of each series that is still ``growing``."""
+        nodes, series, leaf_of = self._grow(growing)
+        rows = np.flatnonzero(growing[self.owner])
+        leaves = leaf_of[rows]
+        sums = np.bincount(leaves, self.residual[rows], len(nodes))
+        counts = np.bincount(leaves, minlength=len(nodes))
+        step = np.trunc(self.rate[series] * sums / (counts + _SHRINKAGE_ROWS))
+        self.residual[rows] -= step[leaves]
+        nodes["value"] += step * self.unit[series]
+        for link in ("left", "right"):
+            nodes[link] += sum(map(len, self.nodes))
+        self.nodes.append(nodes)
+        self.node_series.append(series)
+
+    def models(self) -> list[bytes]:
+        """Each series' own nodes, with their links renumbered."""
+        nodes, series = np.concatenate(self.nodes), np.concatenate(self.node_series)
+        by_series, counts = np.argsort(series, kind="stable"), np.bincount(series)
+        place = np.empty(len(nodes), np.int32)
+        place[by_series] = np.arange(len(nodes)) - np.repeat(_starts(counts), counts)
+        for link in ("left", "right"):
+            nodes[link] = np.where(nodes["feature"] == _LEAF, 0, place[nodes[link]])
+        return [part.tobytes() for part in np.split(nodes.take(by_series), _starts(counts)[1:])]
+
+    def _grow(self, growing: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The nodes of the new trees, the series of each node, and the leaf that each row ends in."""
+        series = np.flatnonzero(growing)
+        node_of = (np.cumsum(growing) - 1)[self.owner]
+        can_split = growing & (self.sizes >= 2 * self.min_leaf)
+        rows = np.compress(can_split[self.owner], self.sorted_rows, axis=1)
+        level = _Level(np.flatnonzero(can_split[series]), np.flatnonzero(can_split), self.sizes[can_split], rows)
+        n_roots, splits = len(series), []
+
+        while len(level.ids):
+            place = np.repeat(np.arange(len(level.ids)), level.sizes)
+            helps, feature, threshold, n_left = self._best_cuts(level, place)
+
+            # Children are numbered with all left ones first, which is also how their rows are regrouped.
+            n_splits, rows = helps.sum(), level.rows[0]
+            left = len(series) + np.cumsum(helps) - 1
+            goes_right = self.x[feature[place], rows] > threshold[place]
+            node_of[rows] = np.where(helps[place], left[place] + goes_right * n_splits, level.ids[place])
+            splits.append((level.ids[helps], feature[helps], threshold[helps], left[helps], left[helps] + n_splits))
+
+            children = np.tile(level.series[helps], 2)
+            sizes = np.concatenate([n_left[helps], (level.sizes - n_left)[helps]])
+            can_split = (sizes >= 2 * self.min_leaf[children]) & (len(splits) < self.max_depth[children])
+            goes_on = np.concatenate([np.zeros(len(series), bool), can_split])[node_of[rows]]
+            regrouped = self._regroup(level.rows, goes_on * (1 + goes_right))
+            level = _Level(len(series) + np.flatnonzero(can_split), children[can_split], sizes[can_split], regrouped)
+            series = np.concatenate([series, children])
+
+        nodes = _leaves(len(series), n_roots)
+        for parents, *fields in splits:
+            for name, values in zip(("feature", "value", "left", "right"), fields):
+                nodes[name][parents] = values
+        return nodes, series, node_of
+
+    def _best_cuts(self, level: _Level, place: np.ndarray) -> _Cuts:
+        """Try every cut of every feature at once. ``place`` gives the node of each column of ``level.rows``."""
+        columns, starts = np.arange(len(place)), _starts(level.sizes)
+        running = np.cumsum(self.residual.take(level.rows), axis=1)
+        through = running[0, starts + level.sizes - 1]
+        before = np.concatenate([[0], through[:-1]])
+        total = through - before
+
+        # The gain of a cut grows with how far its left sum is from the left side's fair share of the total.
+        n_left = columns + 1 - starts[place]
+        n_right = level.sizes[place] - n_left
+        left, right = n_left + _SHRINKAGE_ROWS, n_right + _SHRINKAGE_ROWS
+        running -= before[place] + np.rint(total[place] * left / (left + right))
+        distance = np.abs(running, out=running)
+        values = self.x.take(level.rows + np.arange(len(self.x))[:, None] * self.x.shape[1])
+        distance[:, :-1] *= values[:, :-1] < values[:, 1:]
+        large_enough = np.minimum(n_left, n_right) >= self.min_leaf[level.series][place]
+        gain = distance.max(axis=0) ** 2 * (1 / left + 1 / right) * large_enough
+
+        best = np.maximum.reduceat(gain, starts)
+        cut = np.minimum.reduceat(np.where(gain == best[place], columns, len(columns)), starts)
+        feature = distance[:, cut].argmax(axis=0)
+        below, above = values[feature, cut], values[feature, cut + 1]
+        middle = below / 2 + above / 2
+        threshold = np.where((below <= middle) & (middle < above), middle, below)
+        # Two leaves are shrunk more than one, and a cut has to gain more than that costs.
+        cost = total**2 * (1 / (level.sizes + _SHRINKAGE_ROWS) - 1 / (level.sizes + 2 * _SHRINKAGE_ROWS))
+        return _Cuts(best > cost, feature, threshold, n_left[cut])
+
+    def _regroup(self, rows: np.ndarray, sides: np.ndarray) -> np.ndarray:
+        """The rows of side 1 and then those of side 2, still sorted. ``sides`` follows the order of ``rows[0]``."""
+        side_of = np.zeros(len(self.owner), np.int8)
+        side_of[rows[0]] = sides
+        sides = side_of.take(rows).ravel()
+        return np.hstack([np.compress(sides == side, rows).reshape(len(rows), -1) for side in (1, 2)])
+
+
+def _leaves(count: int, n_roots: int) -> np.ndarray:
     nodes = np.zeros(count, _NODE)
     nodes["feature"] = _LEAF
-    for parents, *fields in splits:
-        for name, values in zip(_NODE.names, fields):
-            nodes[name][parents] = values
-    return nodes, np.concatenate(all_series), leaf_of
-
-
-def _best_splits(x, order, residual, node, sizes, min_leaf):
-    """For each open node: whether a split lowers the error, and its feature, threshold and left size."""
-    width = order.shape[1]
-    starts = np.cumsum(sizes) - sizes
-    sums = np.cumsum(residual.take(order), axis=1)
-    through = sums[0, starts + sizes - 1]
-    total = np.diff(through, prepend=0)
-
-    # The gain of a cut grows with how far its left sum is from the left side's fair share of the total.
-    n_left = np.arange(1, width + 1) - starts[node]
-    n_right = sizes[node] - n_left
-    left, right = n_left + _SHRINKAGE_ROWS, n_right + _SHRINKAGE_ROWS
-    sums -= (through - total)[node] + np.rint(total[node] * left / (left + right))
-    distance = np.abs(sums, out=sums)
-    values = x.take(order + np.arange(len(x))[:, None] * x.shape[1])
-    distance[:, :-1] *= values[:, :-1] < values[:, 1:]
-    gain = distance.max(axis=0) ** 2 * (1 / left + 1 / right) * (np.minimum(n_left, n_right) >= min_leaf[node])
-
-    best = np.maximum.reduceat(gain, starts)
-    cut = np.minimum.reduceat(np.where(gain == best[node], np.arange(width), width), starts)
-    feature = distance[:, cut].argmax(axis=0)
-    below, above = values[feature, cut], values[feature, cut + 1]
-    middle = below / 2 + above / 2
-    price = total**2 * (1 / (sizes + _SHRINKAGE_ROWS) - 1 / (sizes + 2 * _SHRINKAGE_ROWS))
-    return best > price, feature, np.where((below <= middle) & (middle < above), middle, below), n_left[cut]
-
-
-def _separate(nodes: np.ndarray, sort_key: np.ndarray, n_trees: np.ndarray) -> list[bytes]:
-    """Gather each series' nodes, header first and roots next, and renumber their links."""
-    order = np.argsort(sort_key.astype(np.min_scalar_type(sort_key.max())), kind="stable")
-    counts = np.bincount(sort_key // 3)
-    starts = np.cumsum(counts) - counts
-    place = np.empty(len(nodes), np.int32)
-    place[order] = np.arange(len(nodes)) - np.repeat(starts, counts)
-    nodes = nodes.take(order)
-    nodes["left"], nodes["right"] = place[nodes["left"]], place[nodes["right"]]
-    nodes["left"][starts] = n_trees
-    nodes["right"][starts] = 0
-    for link in ("left", "right"):
-        nodes[link][nodes["feature"] == _LEAF] = 0
-    return [part.tobytes() for part in np.split(nodes, starts[1:])]
+    nodes["root"][:n_roots] = True
+    return nodes
+
+
+def _starts(sizes: np.ndarray) -> np.ndarray:
+    return np.cumsum(sizes) - sizes

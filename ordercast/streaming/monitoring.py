@@ -14,15 +14,17 @@ from ordercast.operators.evaluation import logged_predictions, with_actuals
 from ordercast.schema import PLACEHOLDERS
 from ordercast.sources.keyed_table import KeyedTable
 from ordercast.sources.tables import parse_schema
-from ordercast.streaming.runtime import BatchLog, StreamJob, drop_repeats, start
+from ordercast.streaming.runtime import StreamJob, drop_repeats, start
 
 FEED_SCHEMA = "sku string, received_at timestamp_ntz, event_time timestamp_ntz, volume double, units_sold double"
 HISTORY_SCHEMA = "product_id string, order_date date, quantity double"
 FORECAST_SCHEMA = "product_id string, subset string, model_type string, phase string, fold int, ds date, yhat double"
 
 _ERROR_KEY = ["subset", "model_type", "ds"]
-_ERROR_SUMS = "subset string, model_type string, ds date, n_rows bigint, absolute double, squared double"
-_ERRORS = "subset string, model_type string, ds date, n_rows bigint, mae double, rmse double"
+_ERRORS = (
+    "subset string, model_type string, ds date, n_rows bigint, mae double, rmse double, "
+    "absolute_sum double, squared_sum double, batch_id bigint"
+)
 
 
 def watch_feed_health(
@@ -51,30 +53,26 @@ def track_forecast_errors(
 ) -> StreamJob:
     """Keep ``errors`` current per subset, model type and month, whether a prediction or its actual comes first.
 
-    A join of two streams can only append, so each batch logs the error sums of the pairs it completes,
-    and the months it touched are then totalled from that small log.
+    A join of two streams can only append, so each batch adds the pairs it completes to stored sums. Each
+    sum records the last batch that it includes, which keeps a replayed batch from counting twice.
     """
-    spark, error = forecasts.sparkSession, F.col("actual") - F.col("yhat")
-    sums = BatchLog(spark, f"{folder}/error_sums", parse_schema(_ERROR_SUMS))
-    table = KeyedTable.open_or_create(spark, f"{folder}/errors", parse_schema(_ERRORS), _ERROR_KEY)
+    table = KeyedTable.open_or_create(forecasts.sparkSession, f"{folder}/errors", parse_schema(_ERRORS), _ERROR_KEY)
+    error, n_rows = F.col("actual") - F.col("yhat"), F.col("n_rows")
+    sums = {"n_rows": F.count("*"), "absolute_sum": F.sum(F.abs(error)), "squared_sum": F.sum(error * error)}
+    measures = {"mae": F.col("absolute_sum") / n_rows, "rmse": F.sqrt(F.col("squared_sum") / n_rows)}
 
-    def score(pairs: DataFrame, batch_id: int) -> None:
-        added = pairs.groupBy(*_ERROR_KEY).agg(
-            F.count("*").alias("n_rows"), F.sum(F.abs(error)).alias("absolute"), F.sum(error * error).alias("squared")
-        )
-        touched = sums.append(added, batch_id)
-        n_rows = F.sum("n_rows")
+    def add(pairs: DataFrame, batch_id: int) -> None:
+        stored = table.read().select(*_ERROR_KEY, F.struct(*sums, "batch_id").alias("stored"))
         errors = (
-            sums.read()
-            .join(touched, _ERROR_KEY, "left_semi")
-            .groupBy(*_ERROR_KEY)
-            .agg(
-                n_rows.alias("n_rows"),
-                (F.sum("absolute") / n_rows).alias("mae"),
-                F.sqrt(F.sum("squared") / n_rows).alias("rmse"),
-            )
+            pairs.groupBy(*_ERROR_KEY)
+            .agg(*(value.alias(name) for name, value in sums.items()))
+            .join(stored, _ERROR_KEY, "left")
+            .where(F.isnull("stored") | (F.col("stored.batch_id") < batch_id))
+            .withColumns({name: F.col(name) + F.coalesce(f"stored.{name}", F.lit(0)) for name in sums})
+            .withColumns({**measures, "batch_id": F.lit(batch_id)})
         )
         table.upsert(errors, unique=True)
 
     predictions = drop_repeats(logged_predictions(forecasts, "test", "future"), [*_ERROR_KEY, "product_id", "phase"])
-    return StreamJob(start(with_actuals(predictions, history), score, folder, interval), table.read)
+    query = start(with_actuals(predictions, history), add, folder, interval)
+    return StreamJob(query, lambda: table.read().select(*_ERROR_KEY, "n_rows", *measures))
