@@ -54,7 +54,9 @@ def workbook_rows(content: bytes) -> Iterator[Row]:
         number = 0
         for _, element in ElementTree.iterparse(archive.open(sheet)):
             if element.tag.endswith("}row"):
-                number = int(element.get("r", number + 1))
+                previous, number = number, int(element.get("r", number + 1))
+                if not previous < number < 2**31:
+                    raise ValueError(f"row {number} cannot follow row {previous}")
                 yield number, _cells(element, shared)
                 element.clear()
 

@@ -51,6 +51,16 @@ def test_positions_count_weights_and_reach_across_blocks(spark, either_plan):
     assert_rows(placed, [(key, n, 2, 2 * n, 60, n - 1 if n else None, 0) for key in "ab" for n in range(30)])
 
 
+def test_split_plans_give_the_same_rows_after_shuffle_output_is_lost(spark, hot_groups):
+    rows = spark.range(0, 3000, 1, 5).withColumn("key", F.col("id") % 3)
+    grouping = Grouping.measure(rows, ["key"])
+    result = grouping.attach(grouping.positions(rows, ["id"]), last=F.max("id")).select("id", "rows_before", "last")
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    for _ in range(2):
+        assert_rows(result, [(n, n // 3, 2997 + n % 3) for n in range(3000)])
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+
 def test_only_large_groups_are_hot(skewed):
     assert len(Grouping.measure(skewed, ["key"]).hot) == 1
     assert Grouping.measure(skewed.where("key > 0"), ["key"]).hot == ()

@@ -140,6 +140,7 @@ def test_each_kind_of_bad_file_gets_its_status(spark):
         ("shouting.CSV", CSV_HEADER.replace(b"SkuName", b"SKUNAME") + b"\n1\n,,,\n"),
         ("late-header.xlsx", workbook([], HEADER)),
         ("bare.XLSX", workbook(HEADER)),
+        ("endless.xlsx", raw_workbook('<row r="99999999999"><c><v>1</v></c></row>')),
     )
     assert_rows(
         OrderFiles.scan(uploads).files.select("file_id", "status", "missing_columns", "n_rows"),
@@ -149,6 +150,7 @@ def test_each_kind_of_bad_file_gets_its_status(spark):
             (6, "missing_columns", ["SkuName"], 1),
             (7, "missing_columns", HEADER, 1),
             (8, "ok", [], 0),
+            (9, "unreadable", None, None),
         ],
     )
 
