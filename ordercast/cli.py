@@ -32,7 +32,7 @@ log = logging.getLogger(__name__)
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one job and return the exit status, which is 1 if its input is missing or unusable."""
+    """Run one job and return the exit status, which is 1 if it cannot work with its input, output or settings."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("ordercast").setLevel(options.log_level)
@@ -60,7 +60,7 @@ def _daily_records(spark, options):
 
 
 def _store(spark, options):
-    """Create a demand table if it is absent, and upsert updates into it."""
+    """Upsert records and corrections into a demand table, creating it if it is absent."""
     records.run_store_job(spark, options.records, _table(options), options.updates)
 
 

@@ -13,6 +13,14 @@ class EmptyInputError(OrdercastError, ValueError):
     """An input exists but holds nothing the job can use."""
 
 
+class UnsupportedFormatError(OrdercastError, ValueError):
+    """A file is of a kind that no reader handles."""
+
+
+class SettingsError(OrdercastError, ValueError):
+    """A setting has a value that the job cannot work with."""
+
+
 class UnsafeOutputError(OrdercastError, ValueError):
     """Writing to an output path would destroy something other than the job's earlier output."""
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ordercast.errors import SettingsError
 from ordercast.models import trees
 from ordercast.models.arrays import lengths, to_arrays, to_lists, to_matrix
 from ordercast.models.packing import inputs_of, split_folds, unpack
@@ -51,7 +52,7 @@ def forecast(model: Column, calendar: Column, recent: Column, features: FeatureS
     targets, oldest first. The model must have been fitted on features that exclude the current row.
     """
     if features.include_current:
-        raise ValueError("a forecast cannot use features that contain the target of their own row")
+        raise SettingsError("a forecast cannot use features that contain the target of their own row")
     lags, window = features.lags, features.window
 
     def step_by_step(model: bytes, known: np.ndarray, past: np.ndarray) -> np.ndarray:

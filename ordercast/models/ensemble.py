@@ -5,11 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordercast.functions.periods import end_of_period
 from ordercast.models import boosted, seasonal
 from ordercast.models.packing import split_folds, unpack
 from ordercast.operators.evaluation import MODEL_TYPES, with_blend
-from ordercast.operators.features import add_calendar_features
+from ordercast.operators.features import add_calendar_features, series_tails, steps_ahead
 from ordercast.operators.resample import by_series
 from ordercast.schema import DEMAND, Series
 from ordercast.settings import CALENDAR_FEATURES, EQUAL_WEIGHTS, BlendWeights, FeatureSettings, FoldSettings
@@ -78,20 +77,13 @@ def forecast(
 
     A lone model gets full weight. A series with neither keeps its rows, with a null ``yhat``.
     """
-    if horizon < 1:
-        raise ValueError("horizon must be at least 1")
-    newest_first = F.sort_array(F.collect_list(F.struct(series.time, series.target)), asc=False)
-    recent = F.reverse(F.slice(newest_first, 1, max(features.lags, features.window)))[series.target]
-    ends = (
-        by_series(history, series).groupBy(*series.keys).agg(F.max(series.time).alias("last"), recent.alias("recent"))
-    )
-    future = ends.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
-    future = future.withColumn("ds", end_of_period(F.col("last"), features.period, ahead=F.col("step")))
+    tails = series_tails(by_series(history, series), max(features.lags, features.window), series)
+    future = steps_ahead(tails, F.col("tail")[0]["day"], horizon, features.period)
     entry = F.struct("step", "ds", F.array(*CALENDAR_FEATURES).cast("array<double>").alias("inputs"))
     packed = (
         add_calendar_features(future, holidays, features.country, "ds")
         .groupBy(*series.keys)
-        .agg(F.sort_array(F.collect_list(entry)).alias("rows"), F.first("recent").alias("recent"))
+        .agg(F.sort_array(F.collect_list(entry)).alias("rows"), F.first(F.reverse("tail.value")).alias("recent"))
     )
     rows = F.col("rows")
     predictions = {

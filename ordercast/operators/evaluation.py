@@ -129,13 +129,11 @@ def search_blend_weight(log: DataFrame, history: DataFrame, default: BlendWeight
         .groupBy(*SERIES_KEY)
         .agg(F.sum("n_pairs").alias("n_pairs"), *(F.avg(name).alias(name) for name in errors))
     )
-    options = F.array(
-        *(
-            F.struct(F.lit(w.boosted).alias("boosted_weight"), F.col(name).alias("best_mae"))
-            for name, w in tried.items()
-        )
-    )
-    best = F.get(F.filter(options, lambda option: option["best_mae"] - F.least(*tried) <= TOLERANCE), 0)
+    options = [
+        F.struct(F.lit(weights.boosted).alias("boosted_weight"), F.col(name).alias("best_mae"))
+        for name, weights in tried.items()
+    ]
+    best = F.get(F.filter(F.array(*options), lambda option: option["best_mae"] - F.least(*tried) <= TOLERANCE), 0)
     return losses.withColumn("best", best).select(*SERIES_KEY, "n_pairs", "best.*", "default_mae")
 
 
@@ -147,12 +145,11 @@ def best_trials(trials: DataFrame) -> DataFrame:
     errors = F.filter("fold_maes", lambda error: finite(error).isNotNull())
     loss = F.try_divide(F.aggregate(errors, F.lit(0.0), lambda total, error: total + error), F.array_size(errors))
     searches = Grouping.measure(trials, ["run_id", *SERIES_KEY])
-    scored = searches.attach(
-        trials.select(*searches.keys, "trial_id", "params", loss.alias("loss")), lowest=F.min("loss")
-    )
+    losses = trials.select(*searches.keys, "trial_id", "params", loss.alias("loss"))
     tied = F.col("loss") - F.col("lowest") <= TOLERANCE
     return (
-        scored.groupBy(*searches.keys)
+        searches.attach(losses, lowest=F.min("loss"))
+        .groupBy(*searches.keys)
         .agg(
             F.count("*").alias("n_trials"),
             F.count("loss").alias("n_scored"),

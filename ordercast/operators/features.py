@@ -1,8 +1,9 @@
 """Calendar, holiday, lag and rolling features of demand series."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordercast.errors import SettingsError
 from ordercast.functions.parsing import finite
 from ordercast.functions.periods import end_of_period, period_number
 from ordercast.operators.resample import by_series, zero_fill
@@ -67,20 +68,30 @@ def feature_table(
     return add_features(zero_fill(long_enough, settings.period, series), holidays, settings, series)
 
 
-def future_periods(history: DataFrame, horizon: int = 3, period: str = "month", series: Series = DEMAND) -> DataFrame:
-    """The ``horizon`` period ends after each series, beside its last ``horizon`` observations."""
-    if horizon < 1:
-        raise ValueError("horizon must be at least 1")
+def series_tails(history: DataFrame, count: int, series: Series = DEMAND) -> DataFrame:
+    """Per series, ``tail``: its last ``count`` observations as (``day``, ``value``), newest first."""
     age = F.row_number().over(series.whole.orderBy(F.desc(series.time)))
     observation = F.struct(F.col(series.time).alias("day"), finite(F.col(series.target)).alias("value"))
-    tails = history.withColumn("_age", age).where(F.col("_age") <= horizon).groupBy(*series.keys)
-    tails = tails.agg(F.sort_array(F.collect_list(observation), asc=False).alias("tail"))
-    step = F.col("step")
-    paired = F.get("tail", horizon - step)
-    return tails.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon)))).select(
-        *series.keys,
-        step,
-        end_of_period(F.col("tail")[0]["day"], period, ahead=step).alias("ds"),
-        paired["day"].alias("tail_date"),
-        paired["value"].alias(f"tail_{series.target}"),
+    return (
+        history.withColumn("_age", age)
+        .where(F.col("_age") <= count)
+        .groupBy(*series.keys)
+        .agg(F.sort_array(F.collect_list(observation), asc=False).alias("tail"))
+    )
+
+
+def steps_ahead(rows: DataFrame, last_day: Column, horizon: int, period: str) -> DataFrame:
+    """Repeat each row for every ``step`` up to ``horizon``, with ``ds``, the end of that period after ``last_day``."""
+    if horizon < 1:
+        raise SettingsError("horizon must be at least 1")
+    stepped = rows.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+    return stepped.withColumn("ds", end_of_period(last_day, period, ahead=F.col("step")))
+
+
+def future_periods(history: DataFrame, horizon: int = 3, period: str = "month", series: Series = DEMAND) -> DataFrame:
+    """The ``horizon`` period ends after each series, beside its last ``horizon`` observations."""
+    tails = series_tails(history, horizon, series)
+    paired = F.get("tail", horizon - F.col("step"))
+    return steps_ahead(tails, F.col("tail")[0]["day"], horizon, period).select(
+        *series.keys, "step", "ds", paired["day"].alias("tail_date"), paired["value"].alias(f"tail_{series.target}")
     )

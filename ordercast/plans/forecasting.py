@@ -1,7 +1,9 @@
 """Per-product forecasts: fitting and storing the models, backtest reports, scoring and the whole chain."""
 
+import json
 import logging
-from dataclasses import replace
+from dataclasses import asdict, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,16 +40,17 @@ def run_forecast_job(
     ``folder`` belongs to one run: called again with it, the job reuses every stage that had finished.
     Models learn from each product's ordinary periods only, but lags still see the outliers.
     """
+    run = {"lines": lines, "holidays": holidays, "horizon": horizon, **asdict(weights), **asdict(settings)}
+    filesystem.claim_run_folder(spark, folder, json.dumps(run))
     if not filesystem.is_finished(spark, f"{folder}/features"):
         run_feature_job(spark, lines, holidays, f"{folder}/features", settings)
     past_only, days_off = replace(settings, include_current=False), read_table(spark, holidays)
     demand = read_features(spark, f"{folder}/features", settings)
     ordinary = split_outliers(add_features(demand, days_off, past_only)).where(F.col("subset") == CLEANED)
-    models = save_once(spark, f"{folder}/models", lambda: fit_models(ordinary, past_only))
-    modelled = demand.join(models.select(*DEMAND.keys), list(DEMAND.keys), "left_semi")
-    return save_once(
-        spark, f"{folder}/forecasts", lambda: ensemble.forecast(modelled, models, days_off, past_only, horizon, weights)
-    )
+    models = save_once(spark, f"{folder}/models", partial(fit_models, ordinary, past_only))
+    modelled = demand.join(models, list(DEMAND.keys), "left_semi")
+    forecasts = partial(ensemble.forecast, modelled, models, days_off, past_only, horizon, weights)
+    return save_once(spark, f"{folder}/forecasts", forecasts)
 
 
 def forecast_history(
@@ -62,14 +65,11 @@ def forecast_history(
 
     ``folder`` receives ``models``, ``forecasts`` and ``without_model``, the products that have no forecast.
     """
-    past_only = replace(settings, include_current=False)
-    features = add_features(history, holidays, past_only)
-    models = save_parquet(fit_models(features, past_only), f"{folder}/models")
-    modelled, keys = models.select(*DEMAND.keys), list(DEMAND.keys)
-    _report(history.select(*keys).distinct().join(modelled, keys, "left_anti"), f"{folder}/without_model")
-    forecasts = ensemble.forecast(
-        features.join(modelled, keys, "left_semi"), models, holidays, past_only, horizon, weights
-    )
+    past_only, keys = replace(settings, include_current=False), list(DEMAND.keys)
+    models = save_parquet(fit_models(add_features(history, holidays, past_only), past_only), f"{folder}/models")
+    _report(history.select(*keys).distinct().join(models, keys, "left_anti"), f"{folder}/without_model")
+    modelled = history.join(models, keys, "left_semi")
+    forecasts = ensemble.forecast(modelled, models, holidays, past_only, horizon, weights)
     return save_parquet(forecasts, f"{folder}/forecasts")
 
 

@@ -28,7 +28,7 @@ def feature_version_changes(spark: SparkSession, data: str) -> DataFrame:
     """Publish the corrected demand table as version 2 beside version 1, and list the differences."""
     root = scratch_path(spark, "feature-store")
     original, corrected = FeatureTable(root, version=1), FeatureTable(root, version=2)
-    records.create_demand_table(table(spark, data, "demand_records"), original, unique=True)
+    records.store_records(table(spark, data, "demand_records"), original, unique=True)
     records.publish_corrected_version(table(spark, data, "demand_updates"), original, corrected)
     return records.version_changes(spark, original, corrected)
 

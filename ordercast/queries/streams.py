@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordercast.plans.records import create_demand_table
+from ordercast.plans.records import store_records
 from ordercast.queries.catalog import table, table_path
 from ordercast.session import scratch_path
 from ordercast.sources.feature_store import FeatureTable
@@ -46,7 +46,7 @@ def stream_monthly_features(spark: SparkSession, data: str) -> DataFrame:
 def stream_upsert_records(spark: SparkSession, data: str) -> DataFrame:
     """The demand table after a stream of corrections, in which a late old change never wins."""
     folder = _folder(spark)
-    stored = create_demand_table(table(spark, data, "demand_records"), FeatureTable(folder), unique=True)
+    stored = store_records(table(spark, data, "demand_records"), FeatureTable(folder), unique=True)
     return demand.upsert_records(_stream(spark, data, "demand_updates"), stored, folder).finish()
 
 

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 
+from ordercast.errors import SettingsError
 from ordercast.functions.periods import PERIODS
 
 CALENDAR_FEATURES = ("month", "year", "quarter", "is_holiday")
@@ -9,7 +10,7 @@ CALENDAR_FEATURES = ("month", "year", "quarter", "is_holiday")
 
 def _check(condition: bool, message: str) -> None:
     if not condition:
-        raise ValueError(message)
+        raise SettingsError(message)
 
 
 @dataclass(frozen=True)
@@ -83,6 +84,8 @@ class SearchSettings:
 
     def __post_init__(self) -> None:
         _check(self.n_trials >= 1, "n_trials must be at least 1")
+        ranges = self.n_estimators, self.learning_rate, self.max_depth, self.min_child_weight
+        _check(all(0 < low <= high for low, high in ranges), "each range must be positive and ascending")
 
 
 @dataclass(frozen=True)

@@ -6,8 +6,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordercast.errors import SchemaError
+from ordercast.errors import SchemaError, UnsupportedFormatError
 from ordercast.session import materialize
+from ordercast.sources import filesystem
 from ordercast.sources.keyed_table import KeyedTable
 from ordercast.sources.sheets import NumberCell, workbook_rows
 from ordercast.sources.tables import load, read_csv, read_parquet
@@ -17,12 +18,17 @@ _SHEET_COLUMNS = 16_384
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read ``*.csv`` or ``*.xlsx`` in any case, a keyed table, or else Parquet. A glob reads many files."""
+    """Read ``*.csv``, ``*.xlsx`` or ``*.parquet``, in any case. A glob reads many files.
+
+    A folder with any other name holds a keyed table or plain Parquet.
+    """
     name = path.rstrip("/").lower()
     if name.endswith(".csv"):
         return read_csv(spark, path)
     if name.endswith(".xlsx"):
         return read_workbooks(spark, path)
+    if not name.endswith(".parquet") and filesystem.is_file(spark, path):
+        raise UnsupportedFormatError(f"{path} is not a .csv, .xlsx or .parquet file")
     return KeyedTable.open(spark, path).read() if KeyedTable.exists(spark, path) else read_parquet(spark, path)
 
 

@@ -2,6 +2,10 @@
 
 from pyspark.sql import SparkSession
 
+from ordercast.errors import UnsafeOutputError
+
+RUN_FILE = "run.json"
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -68,3 +72,10 @@ def write_text_once(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if not filesystem.rename(draft, location):
         raise OSError(f"could not create {path}")
+
+
+def claim_run_folder(spark: SparkSession, folder: str, description: str) -> None:
+    """Record what a resumable run in ``folder`` computes, or fail if the folder belongs to a different run."""
+    write_text_once(spark, f"{folder}/{RUN_FILE}", description)
+    if read_text(spark, f"{folder}/{RUN_FILE}") != description:
+        raise UnsafeOutputError(f"{folder} belongs to a run with other settings or inputs")

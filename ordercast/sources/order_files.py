@@ -24,11 +24,15 @@ UPLOAD_SCHEMA = "file_id bigint, file_name string, uploaded_at timestamp_ntz, co
 FILE_COLUMNS = ("file_id", "file_name", "uploaded_at")
 
 _READERS = {"xlsx": workbook_rows, "csv": csv_rows}
+
+# A scanned row holds its upload, the verdict on that file and one of its lines.
 _VERDICT = "status string, missing_columns array<string>, n_rows bigint, text_dates boolean, row_no int"
 _CELLS = ", ".join(f"{name} string" for name in ORDER_HEADERS.values())
 _LINE = f"{_CELLS}, serial_date boolean, other_cells array<string>"
 _NO_LINE = (None,) * (len(ORDER_HEADERS) + 2)
 _HEADER_ROW = 1
+
+# These bound the memory of a task: the rows it hands back at once, and the largest file whose rows it keeps.
 _ROWS_PER_BATCH = 10_000
 _BYTES_KEPT = 2**20
 

@@ -50,15 +50,8 @@ def typed(line):
 
 
 def test_validation_matches_naive_reader(spark, data, opened):
-    expected = [
-        (
-            u["file_id"],
-            u["kind"],
-            u["status"],
-            u["missing"],
-            None if u["lines"] is None else len(u["lines"]),
-        ) for u in opened
-    ]
+    n_rows = [None if upload["lines"] is None else len(upload["lines"]) for upload in opened]
+    expected = [(u["file_id"], u["kind"], u["status"], u["missing"], n) for u, n in zip(opened, n_rows)]
     assert {row[2] for row in expected} == {"ok", "unsupported", "unreadable", "missing_columns"}
     assert_rows(files.validate_order_files(spark, data), expected)
 

@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from ordercast.errors import UnsafeOutputError
 from ordercast.models import boosted, ensemble
 from ordercast.models.packing import training_series
 from ordercast.operators.features import add_features
@@ -184,6 +185,8 @@ def test_a_restart_reuses_finished_stages(spark, small_data, folder, monkeypatch
         patch.setattr(forecasting, "fit_models", stop)
         resumed = forecasting.run_forecast_job(spark, *paths)
     assert rows_of(resumed) == rows_of(models.orders_to_forecast(spark, small_data))
+    with pytest.raises(UnsafeOutputError, match="other settings"):
+        forecasting.run_forecast_job(spark, *paths, horizon=6)
 
 
 def test_training_covers_every_series(spark, data):
@@ -195,6 +198,17 @@ def test_training_covers_every_series(spark, data):
     assert trained.blend_mae.sum() < trained.seasonal_mae.sum()
 
 
+def test_no_series_depends_on_the_others_trained_with_it(spark, small_data, folder):
+    def train(rows, name):
+        rows.write.parquet(f"{folder}/{name}/features")
+        return run_training_job(spark, f"{folder}/{name}/features", f"{folder}/{name}", search=SearchSettings(3))
+
+    rows = features.history_features(spark, small_data)
+    together = train(rows, "together")
+    one = F.col("product_id") == together.orderBy(F.desc("n_rows")).first()["product_id"]
+    assert rows_of(train(rows.where(one), "alone")) == rows_of(together.where(one))
+
+
 def test_a_failing_series_does_not_stop_the_others(spark, folder):
     history = monthly(
         spark, flat=[2] * 6, wave=WAVE, three=[1, 2, 3], one=[1], blank=[None] * 4, huge=[1e200, -1e200] * 3

@@ -18,6 +18,7 @@ from ordercast.sources.feature_store import FeatureTable
 from ordercast.sources.keyed_table import KeyedTable
 from ordercast.sources.model_store import ModelRegistry, ModelStore
 from ordercast.sources.tables import read_csv, save_csv, save_parquet
+from ordercast.streaming.demand import RECORD_SCHEMA
 from tests.support import assert_matches_sql, assert_rows, plan_of, rows_of, table_of
 from tests.uploads import workbook
 
@@ -96,14 +97,25 @@ def test_a_table_keeps_its_definition(spark, folder):
 def test_deliveries_may_come_in_any_order_and_twice(spark, awkward_data, folder, monkeypatch, small_change):
     monkeypatch.setattr(keyed_table, "SMALL_CHANGE_BYTES", small_change)
     updates = table(spark, awkward_data, "demand_updates")
+    stored = records.store_records(table(spark, awkward_data, "demand_records"), FeatureTable(folder))
     for delivery in (2, 0, 1, 2):
-        stored = records.create_demand_table(table(spark, awkward_data, "demand_records"), FeatureTable(folder))
         records.apply_updates(stored, updates.where(F.col("batch_no") == delivery), f"{folder}/rejected/{delivery}")
     assert_matches_sql(stored.read(), awkward_data, records_sql.RECORDS_WITH_LATEST_CHANGE)
     keyless = updates.where("order_date IS NULL OR product_id IS NULL").select("update_id").distinct()
     assert_rows(spark.read.parquet(f"{folder}/rejected/*").select("update_id"), rows_of(keyless))
 
 
+def test_records_stored_later_replace_records_but_not_updates(spark, folder):
+    def day_of(**quantities):
+        return table_of(spark, [(date(2025, 1, 1), name, "1", "s", n) for name, n in quantities.items()], RECORD_SCHEMA)
+
+    stored = records.store_records(day_of(a=1.0, b=1.0), FeatureTable(folder))
+    update = day_of(b=9.0).withColumns({"update_id": F.lit(1), "changed_at": F.localtimestamp()})
+    records.apply_updates(stored, update, f"{folder}/rejected")
+    records.store_records(day_of(a=2.0, b=2.0, c=2.0), FeatureTable(folder))
+    assert_rows(stored.read().select("product_id", "quantity"), [("a", 2.0), ("b", 9.0), ("c", 2.0)])
+
+
 def test_loading_falls_back_to_a_file_with_a_warning(spark, tmp_path, caplog):
     absent, file = FeatureTable(str(tmp_path), version=2), tmp_path / "demand.xlsx"
     with pytest.raises(MissingInputError, match="v2"):

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from ordercast.plans.records import create_demand_table
+from ordercast.plans.records import store_records
 from ordercast.queries import features_sql, records_sql, streams, streams_sql
 from ordercast.queries.catalog import table, table_path
 from ordercast.sources.feature_store import FeatureTable
@@ -88,7 +88,7 @@ def test_monthly_features(replay):
 
 def test_upserts(replay):
     updates = replay.stream("demand_updates", demand.UPDATE_SCHEMA)
-    stored = create_demand_table(replay.static("demand_records"), FeatureTable(replay.output))
+    stored = store_records(replay.static("demand_records"), FeatureTable(replay.output))
     records = replay.run(demand, lambda: demand.upsert_records(updates, stored, replay.output))
     assert_matches_sql(records, replay.data, records_sql.RECORDS_WITH_LATEST_CHANGE)
 
