@@ -1,22 +1,44 @@
-"""Row counts for job logs, taken while a job runs instead of in a pass of their own."""
+"""Row counts taken while a job runs instead of in a pass of their own.
+
+They feed logs and the choice between equivalent plans. No result depends on them.
+"""
+
+import logging
+import time
+from functools import cached_property
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
+# Counts arrive as an event, and a very busy application may drop events. No job should hang on that.
+WAIT_SECONDS = 60.0
+
 
 class Counts:
-    """Counts by name. Read them only after an action on the counted table, or the read waits for one."""
+    """Counts by name, to be read after an action on the counted table. One that never arrives is 0."""
 
     def __init__(self, observation: Observation) -> None:
         self._observation = observation
 
     def __getitem__(self, name: str) -> int:
+        return self._values.get(name, 0)
+
+    @cached_property
+    def _values(self) -> dict[str, int]:
+        arrival, deadline = self._observation._jo.future(), time.monotonic() + WAIT_SECONDS
+        while not arrival.isCompleted():
+            if time.monotonic() > deadline:
+                log.warning("row counts did not arrive and are reported as 0")
+                return {}
+            time.sleep(0.01)
         try:
-            return self._observation.get.get(name, 0)
+            return self._observation.get
         except Py4JJavaError:
             # Adaptive execution drops a branch that turns out to be empty, and its observation with it.
-            return 0
+            return {}
 
 
 def counted(table: DataFrame, **conditions: Column) -> tuple[DataFrame, Counts]:

@@ -11,15 +11,20 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordercast.counters import counted
 from ordercast.session import materialize, task_count
 
-# The session setting for the most rows of one group that a single task is given, and its default.
+# A group is hot if it exceeds one task's fair share of the rows, unless it is too small to be worth splitting.
+# This session setting replaces that rule with a fixed number of rows.
 MAX_GROUP_ROWS = "spark.ordercast.maxGroupRows"
-_DEFAULT_MAX_GROUP_ROWS = 100_000
+_SMALL_GROUP_ROWS = 20_000
 
 # Joins salt this many of the largest groups. Any other group then has under 0.1% of the rows.
 _SALTED_GROUPS = 1000
 
+# Long ranges are expanded in pieces of this many numbers.
+_RANGE_PIECE = 100_000
+
 
 @dataclass(frozen=True)
 class Grouping:
@@ -36,10 +41,14 @@ class Grouping:
         """
         if not keys:
             return cls((), ())
-        limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, str(_DEFAULT_MAX_GROUP_ROWS)))
-        sizes = rows.groupBy(_key_hash(keys).alias("group")).count().where(F.col("count") > limit)
+        fixed_limit = rows.sparkSession.conf.get(MAX_GROUP_ROWS, None)
+        hashes, counts = counted(rows.select(_key_hash(keys).alias("group")))
+        sizes = hashes.groupBy("group").count().where(F.col("count") > int(fixed_limit or _SMALL_GROUP_ROWS))
         largest = sizes.orderBy(F.desc("count"), "group").limit(_SALTED_GROUPS).collect()
-        return cls(tuple(keys), tuple(row["group"] for row in largest))
+        if largest and not fixed_limit:
+            fair_share = counts["rows"] / task_count(rows.sparkSession)
+            largest = [group for group in largest if group["count"] > fair_share]
+        return cls(tuple(keys), tuple(group["group"] for group in largest))
 
     @property
     def splits(self) -> bool:
@@ -93,7 +102,10 @@ class Grouping:
         return salted.join(copies, [*self.keys, "_salt"], how).drop("_salt")
 
     def _carried_into_blocks(self, blocks: DataFrame, value: str, count: Column) -> DataFrame:
-        """For groups that span several blocks, what each block needs to know about the others."""
+        """For groups that span several blocks, what each block needs to know about the others.
+
+        These windows see one row per block of a group, however many rows the group has.
+        """
         group = Window.partitionBy(*self.keys)
         in_order = group.orderBy("_block")
         totals = blocks.groupBy(*self.keys, "_block").agg(
@@ -114,7 +126,7 @@ def count_through(rows: DataFrame, start: Column, stop: Column, name: str, sprea
 
     With ``spread``, long ranges are cut into pieces and shuffled first, so no task expands one alone.
     """
-    piece = _DEFAULT_MAX_GROUP_ROWS
+    piece = _RANGE_PIECE
     pieces = rows.where(start < stop).withColumn("_from", F.explode(F.sequence(start, stop - 1, F.lit(piece))))
     if spread:
         pieces = pieces.repartition(task_count(rows.sparkSession), *pieces.columns)

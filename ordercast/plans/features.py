@@ -53,6 +53,9 @@ def build_features(
     totals = totals.withColumn("opens", F.col(DEMAND.time) == F.min(DEMAND.time).over(DEMAND.whole))
     totals, products = counted(totals, skipped=F.col("opens") & (F.col("span") < settings.min_periods))
     stored = save_parquet(feature_table(totals, holidays, settings), output)
+    if not kept["rows"]:
+        log.warning("no order line is readable and complete; %s is empty", output)
+        return stored
     log.info(
         "read %d order lines, dropped %d as unreadable or incomplete and %d as repeated; skipped %d short products",
         read["rows"],

@@ -53,6 +53,15 @@ def test_worked_example_with_its_log(spark, folder, caplog):
     assert "skipped 1 short" in caplog.text
 
 
+@pytest.mark.parametrize(
+    "quantity, message", [("many", "no order line is readable and complete"), (1, "skipped 1 short products")]
+)
+def test_the_log_explains_an_empty_result(spark, folder, caplog, quantity, message):
+    with caplog.at_level(logging.INFO, "ordercast"):
+        assert build_features(lines_of(spark, ("A", 1, 1, quantity)), no_holidays(spark), folder).count() == 0
+    assert message in caplog.text
+
+
 def test_output_is_replaced(spark, folder):
     for product in "AB":
         build_features(lines_of(spark, (product, 1, 1, 1), (product, 3, 1, 1)), no_holidays(spark), folder)

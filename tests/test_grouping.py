@@ -61,9 +61,11 @@ def test_split_plans_give_the_same_rows_after_shuffle_output_is_lost(spark, hot_
         environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
 
 
-def test_only_large_groups_are_hot(skewed):
+def test_only_groups_beyond_a_fair_share_are_hot(skewed):
     assert len(Grouping.measure(skewed, ["key"]).hot) == 1
     assert Grouping.measure(skewed.where("key > 0"), ["key"]).hot == ()
+    large_but_even = skewed.withColumn("key", F.col("id") % 30)
+    assert Grouping.measure(large_but_even, ["key"]).hot == ()
 
 
 def test_a_hot_group_is_ranked_by_several_tasks(skewed, fixed_partitions):
