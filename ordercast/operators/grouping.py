@@ -70,9 +70,11 @@ class Grouping:
 
         # Range partitioning cuts the sorted rows into blocks of even size, whatever their distribution.
         # Its bounds come from a sample, so the blocks are stored before two branches rely on them.
-        ranges = rows.repartitionByRange(task_count(rows.sparkSession), *self.keys, *order)
+        tasks = task_count(rows.sparkSession)
+        ranges = rows.repartitionByRange(tasks, *self.keys, *order)
         blocks = materialize(ranges.withColumn("_block", F.spark_partition_id()))
-        local = blocks.withColumns(_position_columns((*self.keys, "_block"), order, count))
+        one_per_task = blocks.repartitionById(tasks, "_block")
+        local = one_per_task.withColumns(_position_columns((*self.keys, "_block"), order, count))
         # Only a block's first and last group can reach into another block: two rows per block at most.
         carried = F.broadcast(self._carried_into_blocks(blocks, order[0], count))
         return local.join(carried, [*self.keys, "_block"], "left").select(
@@ -126,11 +128,10 @@ def count_through(rows: DataFrame, start: Column, stop: Column, name: str, sprea
 
     With ``spread``, long ranges are cut into pieces and shuffled first, so no task expands one alone.
     """
-    piece = _RANGE_PIECE
-    pieces = rows.where(start < stop).withColumn("_from", F.explode(F.sequence(start, stop - 1, F.lit(piece))))
+    pieces = rows.where(start < stop).withColumn("_from", F.explode(F.sequence(start, stop - 1, F.lit(_RANGE_PIECE))))
     if spread:
         pieces = pieces.repartition(task_count(rows.sparkSession), *pieces.columns)
-    numbers = F.sequence("_from", F.least(F.col("_from") + piece, stop) - 1)
+    numbers = F.sequence("_from", F.least(F.col("_from") + _RANGE_PIECE, stop) - 1)
     return pieces.withColumn(name, F.explode(numbers)).drop("_from")
 
 

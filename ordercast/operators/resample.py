@@ -15,11 +15,12 @@ from ordercast.session import task_count
 def period_totals(lines: DataFrame, period: str, *extra: Column, series: Series = DEMAND) -> DataFrame:
     """Sum the target per series and period, labelled by the period's last day, with any ``extra`` aggregates.
 
-    The sum is combined before the shuffle. After it a product has one row per period, however many lines
-    it had, so the later windows meet no hot keys.
+    Missing targets add nothing. The sum is combined before the shuffle. After it a product has one row per
+    period, however many lines it had, so the later windows meet no hot keys.
     """
     label = end_of_period(F.col(series.time), period).alias(series.time)
-    return lines.groupBy(*series.keys, label).agg(F.sum(series.target).alias(series.target), *extra)
+    total = F.sum(F.coalesce(finite(F.col(series.target)), F.lit(0)))
+    return lines.groupBy(*series.keys, label).agg(total.alias(series.target), *extra)
 
 
 def daily_demand(lines: DataFrame) -> DataFrame:

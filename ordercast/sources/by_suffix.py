@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordercast.errors import SchemaError, UnsupportedFormatError
+from ordercast.functions.parsing import null_if_token, trim
 from ordercast.session import materialize
 from ordercast.sources import filesystem
 from ordercast.sources.keyed_table import KeyedTable
@@ -35,15 +36,16 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
     """The first sheets of the workbooks at ``path``, with columns matched by header.
 
-    A column that holds only number cells is a double, and any other is text. Unlike the scan of order
-    uploads, this expects sound files and fails on a broken one.
+    A column that holds only number cells and null tokens is a double, and any other is text. Unlike the
+    scan of order uploads, this expects sound files and fails on a broken one.
     """
     files = load(spark.read.format("binaryFile"), path).select("content")
     rows = materialize(files.mapInArrow(_sheet_rows, "cells map<string, struct<text: string, is_number: boolean>>"))
+    has_value = null_if_token(trim(F.col("cell.text"))).isNotNull()
     headers = (
         rows.select(F.posexplode("cells").alias("place", "header", "cell"))
         .groupBy("header")
-        .agg(F.min("place").alias("place"), F.bool_and("cell.is_number").alias("numeric"))
+        .agg(F.min("place").alias("place"), F.bool_and(F.when(has_value, F.col("cell.is_number"))).alias("numeric"))
         .orderBy("place", "header")
         .take(_SHEET_COLUMNS + 1)
     )

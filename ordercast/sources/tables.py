@@ -1,7 +1,6 @@
 """Parquet, CSV and JSON tables."""
 
 import logging
-import re
 import uuid
 from collections.abc import Callable, Sequence
 from urllib.parse import unquote, urlparse
@@ -26,8 +25,8 @@ _CSV = {
 # A CSV file with line breaks in its fields is read by one task, so files are kept moderately small.
 _CSV_ROWS_PER_FILE = 2_000_000
 
-# The names of what Spark puts into an output folder: data files, markers and partitions.
-_WRITTEN_BY_SPARK = re.compile(r"\.?(part-|_)|\w+=")
+# How the names begin of the data files and markers that Spark puts into an output folder.
+_WRITTEN_BY_SPARK = ("part-", "_SUCCESS", "_temporary", "__magic", "spark-staging")
 
 _JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -52,11 +51,9 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return load(spark.read.format("parquet"), path)
 
 
-def save_parquet(
-    table: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite"
-) -> DataFrame:
+def save_parquet(table: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> DataFrame:
     """Write ``table``, by default replacing earlier output, and return it as stored."""
-    _writer(table, path).mode(mode).partitionBy(*partition_by).parquet(path)
+    _writer(table, path, partition_by).mode(mode).parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path).to(table.schema.toNullable())
 
 
@@ -108,16 +105,17 @@ def save_json(report: DataFrame, path: str) -> DataFrame:
     return report.sparkSession.read.options(**_JSON).schema(report.schema).json(path)
 
 
-def _writer(table: DataFrame, path: str) -> DataFrameWriter:
+def _writer(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrameWriter:
     """A writer that replaces ``path``, provided that this holds an earlier output and not the job's input."""
     spark = table.sparkSession
     if filesystem.is_file(spark, path):
         raise UnsafeOutputError(f"{path} is a file, not the folder of an earlier output")
     if filesystem.exists(spark, path):
-        if not all(map(_WRITTEN_BY_SPARK.match, filesystem.entries(spark, path))):
+        expected = (*_WRITTEN_BY_SPARK, *(f"{column}=" for column in partition_by))
+        if not all(name.lstrip(".").startswith(expected) for name in filesystem.entries(spark, path)):
             raise UnsafeOutputError(f"{path} holds files that are not an earlier output")
         inside = f"{filesystem.qualified(spark, path)}/"
         if any(unquote(urlparse(file).path).startswith(inside) for file in table.inputFiles()):
             raise UnsafeOutputError(f"{path} holds the input of the table that would replace it")
     options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-    return table.write.mode("overwrite").options(**options)
+    return table.write.mode("overwrite").options(**options).partitionBy(*partition_by)

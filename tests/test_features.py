@@ -123,6 +123,11 @@ def test_resampling_works_on_any_column_names(spark):
     assert_rows(quarters, [(date(2024, 3, 31), 2.0), (date(2024, 6, 30), 0.0), (date(2024, 9, 30), 3.0)])
 
 
+def test_a_missing_value_does_not_wipe_out_its_period(spark):
+    quarters = resample(monthly(spark, a=[2, "nan", "inf", None]), "quarter")
+    assert_rows(quarters, [("a", date(2020, 3, 31), 2.0), ("a", date(2020, 6, 30), 0.0)])
+
+
 @pytest.mark.parametrize("wrong", [{"period": "fortnight"}, {"lags": -1}, {"window": 0}])
 def test_impossible_settings_are_refused(wrong):
     with pytest.raises(ValueError):

@@ -70,7 +70,7 @@ def test_only_groups_beyond_a_fair_share_are_hot(skewed):
 
 def test_a_hot_group_is_ranked_by_several_tasks(skewed, fixed_partitions):
     placed = Grouping.measure(skewed, ["key"]).positions(skewed, ["id"]).where("rows_before >= 0")
-    assert largest_share(placed) < 0.45
+    assert largest_share(placed) < 0.2
     assert placed.where("key = 0").agg(
         F.max("rows_before"), F.count_distinct("rows_before")
     ).first() == (599_999, 600_000)

@@ -204,7 +204,7 @@ def test_loading_files_again_gives_the_same_table(spark, small_data, folder):
 
 
 def test_any_workbook_reads_as_a_table(spark, tmp_path):
-    (tmp_path / "a.XLSX").write_bytes(workbook(["day", "item.name", "note"], [45292, "a"], [45293, 7]))
+    (tmp_path / "a.XLSX").write_bytes(workbook(["day", "item.name", "note"], [45292, "a"], [45293, 7], [" N/A", "-"]))
     sheet = read_table(spark, str(tmp_path / "a.XLSX"))
     assert sheet.dtypes == [("day", "double"), ("item.name", "string"), ("note", "string")]
-    assert_rows(sheet, [(45292.0, "a", None), (45293.0, "7", None)])
+    assert_rows(sheet, [(45292.0, "a", None), (45293.0, "7", None), (None, "-", None)])

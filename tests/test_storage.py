@@ -135,7 +135,8 @@ def test_loading_falls_back_to_a_file_with_a_warning(spark, tmp_path, caplog):
 def test_only_an_earlier_output_is_ever_replaced(spark, tmp_path):
     earlier = save_parquet(spark.range(3), str(tmp_path / "an output"))
     (tmp_path / "notes.txt").write_text("keep me")
-    for path in (tmp_path, tmp_path / "notes.txt", tmp_path / "an output"):
+    (tmp_path / "archive" / "year=2024").mkdir(parents=True)
+    for path in (tmp_path, tmp_path / "notes.txt", tmp_path / "archive", tmp_path / "an output"):
         with pytest.raises(UnsafeOutputError):
             save_parquet(earlier, str(path))
     assert earlier.count() == 3 and (tmp_path / "notes.txt").read_text() == "keep me"
