@@ -49,6 +49,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toUri().getPath()
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """``path`` as an absolute URI, which means the same on every machine."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.makeQualified(location).toUri().toASCIIString()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     filesystem, location = _resolve(spark, path)
