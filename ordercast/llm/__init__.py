@@ -1,5 +1,6 @@
 """Preparing text corpora for language-model training: filtering, de-duplication, pseudonyms, tokens and archives.
 
-Operators keep the rows and columns they are given and add their own. An input column that has the name of
-a result column is replaced; no other column is touched, whatever its name.
+Operators that judge one row at a time add their columns to the table they are given. An input column with the
+name of a result column is replaced; no other column is touched, whatever its name. The near-duplicate searches
+return a narrow table of ids instead, so that texts and vectors need not move for the answer.
 """

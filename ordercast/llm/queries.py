@@ -9,7 +9,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordercast.llm import bpe, decontamination, pii, warc
+from ordercast.llm import (
+    bpe,
+    decontamination,
+    embedding_dedup,
+    language_id,
+    minhash,
+    pii,
+    pseudo_likelihood,
+    quality,
+    toxicity,
+    warc,
+)
 from ordercast.queries.catalog import table
 from ordercast.session import scratch_path
 
@@ -20,6 +31,7 @@ PSEUDONYM_SECRET = "spark.ordercast.pseudonym.secret"
 _TRIAL_KEY = "ordercast trial key"
 
 _VOCABULARY_FILE = "byte_bpe_50k.json"
+_TOXIC_FROM = 0.3
 
 # The pages carry no capture time, and a fixed one keeps the records' identifiers the same in every run.
 _UNKNOWN_CAPTURE_TIME = datetime(1970, 1, 1, tzinfo=UTC)
@@ -63,6 +75,49 @@ def token_digests(spark: SparkSession, data: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data: str) -> DataFrame:
+    """Every document's toxicity, by a model that never saw the labels of the held-out quarter."""
+    docs, held_out = table(spark, data, "documents"), _in_fold(2, of=4)
+    model = toxicity.train_toxicity(docs, table(spark, data, "labels").where(~held_out))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= _TOXIC_FROM).cast("int").alias("predicted"),
+    )
+
+
+def pseudo_likelihood_scores(spark: SparkSession, data: str) -> DataFrame:
+    """How predictable each document is to a masked language model trained on all of them."""
+    docs = table(spark, data, "documents")
+    scored = pseudo_likelihood.score_pseudo_likelihood(docs, pseudo_likelihood.train_masked_model(docs))
+    return scored.select("doc_id", "n_words", "log_likelihood", "perplexity")
+
+
+def quality_scores(spark: SparkSession, data: str) -> DataFrame:
+    """Every document's probability of being prose, learned from heuristics alone, and whether it is kept."""
+    docs = table(spark, data, "documents")
+    scored = quality.score_quality(docs, quality.train_quality(docs))
+    return scored.select("doc_id", F.col("quality").alias("score"), (F.col("quality") >= quality.KEPT_FROM).alias("kept"))
+
+
+def near_duplicate_documents(spark: SparkSession, data: str) -> DataFrame:
+    """Each document's group of near copies, and whether it is the one to keep."""
+    return minhash.find_near_duplicates(table(spark, data, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data: str) -> DataFrame:
+    """Each embedding's number of close neighbours and its group, and whether it is the one to keep."""
+    return embedding_dedup.find_near_vectors(table(spark, data, "embeddings"))
+
+
+def document_languages(spark: SparkSession, data: str) -> DataFrame:
+    """Every document's language, by models that never saw the held-out third."""
+    docs, held_out = table(spark, data, "documents"), _in_fold(1, of=3)
+    identified = language_id.identify_language(docs, language_id.train_language_model(docs.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "cross_entropy", "rejected")
+
+
 def benchmark_contamination(spark: SparkSession, data: str) -> DataFrame:
     """How many words of each document lie in passages of the benchmark, and of which items."""
     found = decontamination.find_contamination(table(spark, data, "documents"), table(spark, data, "benchmark"))
@@ -76,6 +131,11 @@ def benchmark_contamination(spark: SparkSession, data: str) -> DataFrame:
     )
 
 
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether a document falls in one of several folds, which a checksum of its id decides."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
+
+
 def _ids_sha256(ids: Column) -> Column:
     """The digest of a list of ids, written as little-endian unsigned 32-bit integers."""
 

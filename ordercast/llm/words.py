@@ -24,7 +24,8 @@ class Words:
         self.lengths = edges[1::2] - self.starts
         self.offsets = np.searchsorted(self.starts, offsets_of([len(text) + 1 for text in texts]))
         self.counts = np.diff(self.offsets)
-        self.hashes = _hash_slices(self.joined.lower(), self.starts, self.lengths)
+        self._lowered = self.joined.lower()
+        self.hashes = _hash_slices(self._lowered, self.starts, self.lengths)
 
     def owners(self) -> np.ndarray:
         """The number of the text that each word belongs to."""
@@ -37,6 +38,11 @@ class Words:
         enough[self.offsets[texts + 1] - 1 - from_end] = False
         return enough
 
+    def stems(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The words of more than ``length`` bytes, and the hashes they would have if they ended there."""
+        longer = np.flatnonzero(self.lengths > length)
+        return longer, _hash_slices(self._lowered, self.starts[longer], np.full(len(longer), length))
+
     def shingles(self, width: int) -> np.ndarray:
         """For each word, the hash of the ``width`` words that start with it, or of as many as its text has left."""
         hashes = self.hashes.copy()
