@@ -8,19 +8,16 @@ from heapq import heapify, heappop, heappush
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordercast.errors import UnsupportedFormatError
 from ordercast.llm.batches import annotate, limit_batch_size, share, utf8
 from ordercast.llm.hashing import list_array
+from ordercast.llm.pretokenizer import Pretokenizer
 from ordercast.schema import column_named
 
-# How byte-level vocabularies cut a text into the pieces within which symbols merge.
-_PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-# The bytes that such vocabularies write as themselves. The others take the code points from 256 on, in order.
+# The bytes that byte-level vocabularies write as themselves. The others take the code points from 256 on.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 # Each Python worker remembers the ids of this many short pieces.
@@ -40,8 +37,9 @@ class Tokenizer:
         hidden = [byte for byte in range(256) if byte not in _PRINTABLE_BYTES]
         letters = {byte: chr(byte) for byte in _PRINTABLE_BYTES} | {byte: chr(256 + n) for n, byte in enumerate(hidden)}
 
-        self._added = {token["content"]: token["id"] for token in definition.get("added_tokens", [])}
-        self.size = max([*ids.values(), *self._added.values()]) + 1
+        added = {token["content"]: token["id"] for token in definition.get("added_tokens", [])}
+        self.size = max([*ids.values(), *added.values()]) + 1
+        self._added = {token.encode(): number for token, number in added.items()}
         self._byte_ids = [ids[letters[byte]] for byte in range(256)]
         self._ranks = {ids[left] * (self.size + 1) + ids[right]: rank for rank, (left, right) in enumerate(merges)}
         self._merged = [ids[left + right] for left, right in merges]
@@ -49,14 +47,12 @@ class Tokenizer:
         # One spare, empty entry stands for every id that the vocabulary lacks.
         spellings, byte_of = [b""] * (self.size + 1), {letter: byte for byte, letter in letters.items()}
         for token, number in ids.items():
-            spellings[number] = b"" if token in self._added else bytes(map(byte_of.__getitem__, token))
+            spellings[number] = b"" if token in added else bytes(map(byte_of.__getitem__, token))
         for token, number in self._added.items():
-            spellings[number] = token.encode()
+            spellings[number] = token
         self._spellings = pa.array(spellings, pa.binary())
 
-        longest_first = sorted(self._added, key=len, reverse=True)
-        self._around_added = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
-        self._pieces = regex.compile(_PIECES)
+        self._pretokenizer = Pretokenizer(added)
         self._cache = _PieceCache(self.merge)
 
     @classmethod
@@ -71,6 +67,8 @@ class Tokenizer:
         Symbols form a doubly linked list and pairs wait in a priority queue, so a piece of n bytes takes
         O(n log n). A merge does not take the pairs it breaks out of the queue; they are skipped when they come up.
         """
+        if piece in self._added:
+            return [self._added[piece]]
         rank_of, stride, length = self._ranks.get, self.size + 1, len(piece)
         symbols = [*map(self._byte_ids.__getitem__, piece), _GONE]
         before, after = list(range(-1, length)), list(range(1, length + 1))
@@ -97,15 +95,12 @@ class Tokenizer:
 
     def encode(self, texts: list[bytes]) -> pa.ListArray:
         """The ids of each UTF-8 text. An added token's string, wherever it stands, becomes that token."""
-        ids, ends = array("i"), [0]
-        for text in texts:
-            for part in self._around_added.split(text.decode(errors="replace"), concurrent=False):
-                if part in self._added:
-                    ids.append(self._added[part])
-                else:
-                    ids.frombytes(b"".join(map(self._cache.__getitem__, self._pieces.findall(part, concurrent=False))))
-            ends.append(len(ids))
-        return list_array(np.diff(ends), np.asarray(ids))
+        pieces, bounds = self._pretokenizer.split([text.decode(errors="replace") for text in texts])
+        coded = pieces.dictionary_encode()
+        packed = list(map(self._cache.__getitem__, coded.dictionary.to_numpy(zero_copy_only=False)))
+        ids = np.frombuffer(b"".join(packed), dtype=np.int32)
+        by_piece = list_array(np.fromiter(map(len, packed), dtype=np.int64) // ids.itemsize, ids).take(coded.indices)
+        return pa.ListArray.from_arrays(by_piece.offsets.take(bounds), by_piece.values)
 
     def decode(self, ids: pa.ListArray) -> pa.StringArray:
         """Join the vocabulary strings of each list. Bytes that are not UTF-8 become replacement characters."""
@@ -123,8 +118,8 @@ class _PieceCache(dict):
         super().__init__()
         self._merge = merge
 
-    def __missing__(self, piece: str) -> bytes:
-        packed = array("i", self._merge(piece.encode())).tobytes()
+    def __missing__(self, piece: bytes) -> bytes:
+        packed = array("i", self._merge(piece)).tobytes()
         if len(piece) <= _CACHED_LENGTH:
             if len(self) >= _CACHED_PIECES:
                 self.clear()
