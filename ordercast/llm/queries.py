@@ -60,7 +60,7 @@ def archived_pages(spark: SparkSession, data: str) -> DataFrame:
     folder = scratch_path(spark, "web-archive")
     warc.write_archive(table(spark, data, "pages"), folder, _UNKNOWN_CAPTURE_TIME)
     records = warc.read_archive(spark, folder)
-    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "record_id")
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def token_digests(spark: SparkSession, data: str) -> DataFrame:
