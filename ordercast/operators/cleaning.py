@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from ordercast.errors import SchemaError
 from ordercast.functions.parsing import NULL_TOKENS, TIME_TYPES, WHITE_SPACE, as_date, as_number, null_if_token, trim
-from ordercast.schema import ORDER_HEADERS, PLACEHOLDERS, RECORD_COLUMNS, column_named
+from ordercast.schema import ORDER_HEADERS, PLACEHOLDERS, RECORD_COLUMNS, column_named, standard_name
 
 # Workbook cell texts that the feature job reads as null.
 WORKBOOK_NULL_TOKENS = ("N/A", "n/a", "null", "NULL")
@@ -21,8 +21,7 @@ def standard_names(table: DataFrame, what: str = "order data") -> DataFrame:
     A column may go by its file header, by that header in lower case, as catalogs store it, or by its
     standard name. Blanks around names are ignored, and other columns stay.
     """
-    renames = ORDER_HEADERS | {header.lower(): name for header, name in ORDER_HEADERS.items()}
-    names = [renames.get(name.strip(), name.strip()) for name in table.columns]
+    names = list(map(standard_name, table.columns))
     absent = [f"{header.lower()} ({name})" for header, name in ORDER_HEADERS.items() if name not in names]
     if absent:
         raise SchemaError(f"{what} lacks required columns: {', '.join(absent)}")

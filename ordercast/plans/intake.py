@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from ordercast.operators.cleaning import complete_calendar, scrub_text
 from ordercast.schema import RECORD_COLUMNS
-from ordercast.session import materialize
 from ordercast.sources.feature_store import FeatureTable
+from ordercast.sources.filesystem import require_apart
 from ordercast.sources.keyed_table import KeyedTable
 from ordercast.sources.order_files import OrderFiles, read_uploads
 from ordercast.sources.tables import save_parquet
@@ -21,6 +21,7 @@ def run_landing_job(spark: SparkSession, source: str | DataFrame, raw_area: str)
     The raw area is a table keyed by file name. That avoids millions of small files, and an uploaded name
     never becomes a path. Returns what has landed, with ``n_skipped``, the other uploads of each name.
     """
+    require_apart(spark, [source], [raw_area])
     uploads = read_uploads(spark, source)
     area = KeyedTable.open_or_create(spark, raw_area, uploads.schema, ["file_name"], insert_only=True)
     # Winners are chosen on the small columns, so file contents are not aggregated.
@@ -41,7 +42,8 @@ def run_order_file_job(spark: SparkSession, source: str | DataFrame, address: Fe
 
     The refused files and the calendar-complete records are kept under ``intake``.
     """
+    require_apart(spark, [source], [address.path, *(f"{intake}/{name}" for name in ("rows", "refused", "records"))])
     files = OrderFiles.scan(read_uploads(spark, source)).set_aside_refused(intake)
-    lines = materialize(scrub_text(files.typed_lines.select(*RECORD_COLUMNS, *_LINE_PRECEDENCE)))
+    lines = scrub_text(files.typed_lines.select(*RECORD_COLUMNS, *_LINE_PRECEDENCE))
     address.store(save_parquet(complete_calendar(lines), f"{intake}/records"), _LINE_PRECEDENCE)
     return address.read(spark)

@@ -60,6 +60,12 @@ class Series:
 DEMAND = Series()
 
 
+def standard_name(header: str) -> str:
+    """The standard name of an order column that goes by its file header, also in lower case or with padding."""
+    header = header.strip()
+    return next((name for known, name in ORDER_HEADERS.items() if header in (known, known.lower())), header)
+
+
 def require_columns(table: DataFrame, required: Iterable[str], what: str = "input") -> DataFrame:
     """Return ``table``, or fail with every required column that it lacks. Runs no Spark job."""
     absent = [name for name in required if name not in table.columns]

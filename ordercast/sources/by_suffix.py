@@ -1,6 +1,7 @@
 """Any table with a header, read by the suffix of its path."""
 
 from collections.abc import Iterator
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -8,14 +9,20 @@ from pyspark.sql import functions as F
 
 from ordercast.errors import SchemaError, UnsupportedFormatError
 from ordercast.functions.parsing import null_if_token, trim
+from ordercast.schema import PLACEHOLDERS, standard_name
 from ordercast.session import materialize
 from ordercast.sources import filesystem
+from ordercast.sources.folders import read_files
 from ordercast.sources.keyed_table import KeyedTable
 from ordercast.sources.sheets import NumberCell, workbook_rows
-from ordercast.sources.tables import load, read_csv, read_parquet
+from ordercast.sources.tables import read_csv, read_parquet
+
+# Set this session setting to false if no CSV field holds a line break. Several tasks then share a large file.
+CSV_MULTILINE = "spark.ordercast.csv.multiLine"
 
 # The most columns that a sheet can have.
 _SHEET_COLUMNS = 16_384
+_ROWS_PER_BATCH = 10_000
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -25,7 +32,7 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     """
     name = path.rstrip("/").lower()
     if name.endswith(".csv"):
-        return read_csv(spark, path)
+        return read_csv(spark, path, multiline=spark.conf.get(CSV_MULTILINE, "true").lower() != "false")
     if name.endswith(".xlsx"):
         return read_workbooks(spark, path)
     if not name.endswith(".parquet") and filesystem.is_file(spark, path):
@@ -36,10 +43,10 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
     """The first sheets of the workbooks at ``path``, with columns matched by header.
 
-    A column that holds only number cells and null tokens is a double, and any other is text. Unlike the
-    scan of order uploads, this expects sound files and fails on a broken one.
+    A column that holds only number cells and null tokens is a double, unless it names an order, product or
+    supplier. Any other is text. Unlike the scan of order uploads, this expects sound files and fails on a broken one.
     """
-    files = load(spark.read.format("binaryFile"), path).select("content")
+    files = read_files(spark, path).select("content")
     rows = materialize(files.mapInArrow(_sheet_rows, "cells map<string, struct<text: string, is_number: boolean>>"))
     has_value = null_if_token(trim(F.col("cell.text"))).isNotNull()
     headers = (
@@ -51,14 +58,19 @@ def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
     )
     if len(headers) > _SHEET_COLUMNS:
         raise SchemaError(f"the workbooks at {path} do not share a header")
-    kinds = {row["header"]: "double" if row["numeric"] else "string" for row in headers}
+    kinds = {
+        name: "double" if numeric and standard_name(name) not in PLACEHOLDERS else "string"
+        for name, _, numeric in headers
+    }
     return rows.select(*(F.col("cells")[name]["text"].try_cast(kind).alias(name) for name, kind in kinds.items()))
 
 
 def _sheet_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     cell_type = pa.struct([("text", pa.string()), ("is_number", pa.bool_())])
     for content in (content for batch in batches for content in batch["content"]):
-        header, *rows = [cells for _, cells in workbook_rows(content.as_py()) if cells] or [{}]
+        rows = (cells for _, cells in workbook_rows(content.as_py()) if cells)
+        header = next(rows, {})
         typed = ({column: (text, isinstance(text, NumberCell)) for column, text in cells.items()} for cells in rows)
-        named = [{name: cells.get(column) for column, name in header.items()} for cells in typed]
-        yield pa.record_batch({"cells": pa.array(named, pa.map_(pa.string(), cell_type))})
+        named = ({name: cells.get(column) for column, name in header.items()} for cells in typed)
+        for chunk in batched(named, _ROWS_PER_BATCH):
+            yield pa.record_batch({"cells": pa.array(chunk, pa.map_(pa.string(), cell_type))})

@@ -1,5 +1,10 @@
 """The few metadata operations that jobs need, on any file system that Spark can reach."""
 
+import os
+import re
+from collections.abc import Iterable
+from itertools import product
+
 from pyspark.sql import SparkSession
 
 from ordercast.errors import UnsafeOutputError
@@ -55,6 +60,39 @@ def uri(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toUri().toASCIIString()
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """``path`` as an absolute URI by which Arrow finds it from any machine."""
+    filesystem, location = _resolve(spark, path)
+    return re.sub("^s3[an]:", "s3:", filesystem.makeQualified(location).toUri().toASCIIString())
+
+
+def split_glob(spark: SparkSession, path: str) -> tuple[str, list[str]]:
+    """The part of ``path`` above its first wildcard, and a regular expression for each name from there on."""
+    names = path.rstrip("/").split("/")
+    fixed = next((place for place, name in enumerate(names) if re.search(r"[*?\[{]", name)), None)
+    if fixed is None or exists(spark, path):
+        return path, []
+    globs = map(spark._jvm.org.apache.hadoop.fs.GlobPattern.compile, names[fixed:])
+    return "/".join([*names[:fixed], ""]) or ".", [glob.pattern() for glob in globs]
+
+
+def require_apart(spark: SparkSession, inputs: Iterable[object], outputs: Iterable[str]) -> None:
+    """Fail if an output is an input, holds one or lies within one. Inputs that are not paths are passed over."""
+    for source, output in product([path for path in inputs if isinstance(path, str)], outputs):
+        root, patterns = split_glob(spark, source)
+        if all(map(re.fullmatch, [*map(re.escape, _names(spark, root)), *patterns], _names(spark, output))):
+            raise UnsafeOutputError(f"the output {output} overlaps the input {source}")
+
+
+def _names(spark: SparkSession, path: str) -> list[str]:
+    """The file system of ``path``, and the names that lead to it there."""
+    filesystem, _ = _resolve(spark, path)
+    absolute = qualified(spark, path)
+    if filesystem.getScheme() == "file":
+        absolute = os.path.realpath(absolute)
+    return [filesystem.getUri().toString(), *filter(None, absolute.split("/"))]
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     filesystem, location = _resolve(spark, path)

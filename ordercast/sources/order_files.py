@@ -12,11 +12,12 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from ordercast.counters import counted
-from ordercast.functions.parsing import as_time, date_from_serial, number_from_text, time_from_text
+from ordercast.functions.parsing import date_from_serial, number_from_text, time_from_micros, time_from_text
 from ordercast.schema import ORDER_HEADERS, require_columns
+from ordercast.sources.folders import read_files
 from ordercast.sources.keyed_table import KeyedTable
 from ordercast.sources.sheets import READ_ERRORS, NumberCell, csv_rows, workbook_rows
-from ordercast.sources.tables import load, parse_schema, read_parquet, save_parquet
+from ordercast.sources.tables import parse_schema, read_parquet, save_parquet
 
 log = logging.getLogger(__name__)
 
@@ -40,8 +41,8 @@ _BYTES_KEPT = 2**20
 def read_uploads(spark: SparkSession, source: str | DataFrame) -> DataFrame:
     """One row per uploaded file, from a DataFrame, a Parquet table (``*.parquet``), a raw area or a folder.
 
-    In a folder, a file's id is a hash of its path and its upload time is its modification time.
-    Spark passes over files there that are empty or whose names start with a dot or an underscore.
+    In a folder, a file's name is its path within that folder, its id is a hash of its whole path, and its
+    upload time is its modification time in UTC.
     """
     if isinstance(source, str) and source.rstrip("/").lower().endswith(".parquet"):
         source = read_parquet(spark, source)
@@ -49,11 +50,10 @@ def read_uploads(spark: SparkSession, source: str | DataFrame) -> DataFrame:
         source = KeyedTable.open(spark, source).read()
     if isinstance(source, DataFrame):
         return require_columns(source, [*FILE_COLUMNS, "content"], "uploads").select(*FILE_COLUMNS, "content")
-    files = load(spark.read.format("binaryFile").option("recursiveFileLookup", True), source)
-    return files.select(
+    return read_files(spark, source).select(
         F.xxhash64("path").alias("file_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        as_time(F.col("modificationTime"), T.TimestampType()).alias("uploaded_at"),
+        F.col("name").alias("file_name"),
+        time_from_micros(F.col("modified")).alias("uploaded_at"),
         "content",
     )
 

@@ -9,9 +9,16 @@ import posixpath
 import re
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
+from contextlib import suppress
+from datetime import datetime, timedelta
+from decimal import Decimal
+from math import copysign
 from xml.etree import ElementTree
 
+from ordercast.functions.parsing import SERIAL_EPOCH
+from ordercast.schema import standard_name
+
 # What a cut-off, mislabelled or otherwise broken file makes the readers raise.
 READ_ERRORS = (
     zipfile.BadZipFile,
@@ -25,9 +32,13 @@ READ_ERRORS = (
     RuntimeError,
 )
 
+# The ordinary day serial of 1904-01-01, and the ids of the built-in number formats that show a date.
+_START_OF_1904 = 1462
+_DATE_FORMATS = {"14", "15", "16", "17", "22"}
+
 
 class NumberCell(str):
-    """The text of a cell that the workbook stores as a number."""
+    """The text of a number or date cell. Whole numbers have no point or exponent, and dates are day serials."""
 
 
 # A row's number, from 1, and its non-empty cells by column, from 0.
@@ -48,30 +59,48 @@ def csv_rows(content: bytes) -> Iterator[Row]:
 
 
 def workbook_rows(content: bytes) -> Iterator[Row]:
-    """The rows of the first sheet, in tab order, of an ``.xlsx`` workbook."""
+    """The rows of the first sheet, in tab order, of an ``.xlsx`` workbook.
+
+    A formula gives its stored result, and an error cell is empty. Dates count from 1899-12-30 in either date
+    system: in that of 1904, the cells shown as dates and those under the order date's header are shifted.
+    """
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        sheet, shared = _first_sheet(archive)
-        number = 0
+        sheet, shared, shifted_styles = _first_sheet(archive)
+        number, shifted_columns = 0, None
         for _, element in ElementTree.iterparse(archive.open(sheet)):
             if element.tag.endswith("}row"):
                 previous, number = number, int(element.get("r", number + 1))
                 if not previous < number < 2**31:
                     raise ValueError(f"row {number} cannot follow row {previous}")
-                yield number, _cells(element, shared)
+                cells = _cells(element, shared, shifted_styles or (), shifted_columns or ())
+                if cells and shifted_styles is not None and shifted_columns is None:
+                    shifted_columns = {column for column, name in cells.items() if standard_name(name) == "order_date"}
+                yield number, cells
                 element.clear()
 
 
-def _first_sheet(archive: zipfile.ZipFile) -> tuple[str, list[str]]:
-    """The archive member of the first tab, and the workbook's shared texts."""
-    workbook = _links(archive, "")["officeDocument"]
-    links = _links(archive, workbook)
-    tab = ElementTree.fromstring(archive.read(workbook)).findall("{*}sheets/{*}sheet")[0]
-    (link_id,) = (value for name, value in tab.items() if name.endswith("}id"))
-    shared = []
-    if "sharedStrings" in links:
-        items = ElementTree.fromstring(archive.read(links["sharedStrings"])).findall("{*}si")
-        shared = [_text(item) for item in items]
-    return links[link_id], shared
+def _first_sheet(archive: zipfile.ZipFile) -> tuple[str, list[str], set[str] | None]:
+    """The archive member of the first tab, the shared texts and, if days count from 1904, the date styles."""
+    member = _links(archive, "")["officeDocument"]
+    links, workbook = _links(archive, member), ElementTree.fromstring(archive.read(member))
+    (link_id,) = (value for name, value in workbook.findall("{*}sheets/{*}sheet")[0].items() if name.endswith("}id"))
+
+    def part(kind: str) -> ElementTree.Element:
+        return ElementTree.fromstring(archive.read(links[kind]) if kind in links else "<absent/>")
+
+    from_1904 = any(options.get("date1904") in ("1", "true") for options in workbook.findall("{*}workbookPr"))
+    shared = [_text(item) for item in part("sharedStrings").findall("{*}si")]
+    return links[link_id], shared, _date_styles(part("styles")) if from_1904 else None
+
+
+def _date_styles(styles: ElementTree.Element) -> set[str]:
+    """The styles whose format shows a day or year, apart from any quoted, bracketed or escaped text."""
+    formats = _DATE_FORMATS | {
+        custom.get("numFmtId")
+        for custom in styles.findall("{*}numFmts/{*}numFmt")
+        if re.search("[dyDY]", re.sub(r'"[^"]*"|\[[^]]*]|\\.', "", custom.get("formatCode", "")))
+    }
+    return {str(n) for n, style in enumerate(styles.findall("{*}cellXfs/{*}xf")) if style.get("numFmtId") in formats}
 
 
 def _links(archive: zipfile.ZipFile, member: str) -> dict[str, str]:
@@ -84,7 +113,9 @@ def _links(archive: zipfile.ZipFile, member: str) -> dict[str, str]:
     return links
 
 
-def _cells(row: ElementTree.Element, shared: list[str]) -> dict[int, str]:
+def _cells(
+    row: ElementTree.Element, shared: list[str], shifted_styles: Container[str], shifted_columns: Container[int]
+) -> dict[int, str]:
     namespace = row.tag.removesuffix("row")
     cells, column = {}, -1
     for cell in row.findall(f"{namespace}c"):
@@ -96,11 +127,31 @@ def _cells(row: ElementTree.Element, shared: list[str]) -> dict[int, str]:
             value = cell.findtext(f"{namespace}v")
             if value and kind == "s":
                 value = shared[int(value)]
-        if value:
-            cells[column] = NumberCell(value) if kind == "n" else value
+        if value and kind == "n":
+            shifted = column in shifted_columns or cell.get("s") in shifted_styles
+            cells[column] = _number(value, _START_OF_1904 if shifted else 0)
+        elif value and kind != "e":
+            cells[column] = _iso_date(value) if kind == "d" else value
     return cells
 
 
+def _number(text: str, shift: int) -> NumberCell:
+    if shift or not text.isdigit():
+        with suppress(ValueError):
+            number = float(text) + shift
+            text = str(int(Decimal(repr(number))) if number.is_integer() else number if shift else text)
+    return NumberCell(text)
+
+
+def _iso_date(text: str) -> str:
+    """A date cell as a day serial, whose whole part is the day also before the epoch. A bare time stays text."""
+    try:
+        elapsed = datetime.fromisoformat(text).replace(tzinfo=None) - datetime.fromordinal(SERIAL_EPOCH.toordinal())
+    except ValueError:
+        return text
+    return _number(str(elapsed.days + copysign(timedelta(seconds=elapsed.seconds) / timedelta(1), elapsed.days)), 0)
+
+
 def _column(address: str) -> int:
     number = 0
     for letter in address.rstrip("0123456789"):

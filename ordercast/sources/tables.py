@@ -7,6 +7,7 @@ from urllib.parse import unquote, urlparse
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordercast.errors import MissingInputError, UnsafeOutputError
@@ -36,7 +37,7 @@ def parse_schema(columns: str) -> T.StructType:
     return T.StructType.fromDDL(columns)
 
 
-def load(reader: DataFrameReader, path: str) -> DataFrame:
+def load(reader: DataFrameReader, path: str | list[str]) -> DataFrame:
     """Load ``path`` with a prepared reader, reporting an absent path as :class:`MissingInputError`."""
     try:
         return reader.load(path)
@@ -46,6 +47,18 @@ def load(reader: DataFrameReader, path: str) -> DataFrame:
         raise
 
 
+def fingerprint(table: DataFrame) -> str:
+    """A short text that changes with the rows of ``table``, but not with their order."""
+    rows, total = table.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38, 0)"))).first()
+    return f"{rows}-{int(total or 0) % 2**64:016x}"
+
+
+def files_fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A :func:`fingerprint` of the names, sizes and modification times of these inputs. No file is opened."""
+    files = load(spark.read.format("binaryFile").option("recursiveFileLookup", True), list(paths))
+    return fingerprint(files.select("path", "length", "modificationTime"))
+
+
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet file or folder."""
     return load(spark.read.format("parquet"), path)
@@ -82,13 +95,14 @@ def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.range(1).select().to(schema.toNullable()).limit(0)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, multiline: bool = True) -> DataFrame:
     """Read CSV files that share one header. Without ``schema`` every column is text.
 
-    An empty field is null, and a quoted empty field is empty text.
+    An empty field is null, and a quoted empty field is empty text. If fields may be ``multiline``, each file
+    goes to one task; otherwise several tasks share a large file.
     """
     # Spark turns fields equal to nullValue into null, so only a value that never occurs keeps "" apart.
-    reader = spark.read.format("csv").options(**_CSV, multiLine=True, nullValue=uuid.uuid4().hex)
+    reader = spark.read.format("csv").options(**_CSV, multiLine=multiline, nullValue=uuid.uuid4().hex)
     reader = reader.option("enforceSchema", False)
     return load(reader.schema(schema) if schema else reader, path)
 

@@ -7,10 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from ordercast.errors import MissingInputError
+from ordercast.operators.cleaning import typed_order_lines
 from ordercast.plans.features import build_features, run_workbook_feature_job
 from ordercast.plans.intake import run_landing_job, run_order_file_job
 from ordercast.queries import files, streams
 from ordercast.queries.catalog import table, table_path
+from ordercast.schema import RECORD_COLUMNS
 from ordercast.sources.by_suffix import read_table
 from ordercast.sources.feature_store import FeatureTable
 from ordercast.sources.order_files import UPLOAD_SCHEMA, OrderFiles, read_uploads
@@ -162,7 +164,7 @@ def test_a_workbook_and_its_csv_twin_in_a_folder_give_the_same_lines(spark, tmp_
         "file_id", "uploaded_at", "other_cells"
     )
     line = (2, "P1", date(2024, 1, 1), " a,b ", None, 2.5)
-    assert_rows(lines, [("week 1.csv", *line), ("week 1.xlsx", *line)])
+    assert_rows(lines, [("week 1.csv", *line), ("nested/week 1.xlsx", *line)])
 
 
 def test_workbooks_with_text_dates_are_set_aside(spark, small_data, folder):
@@ -208,3 +210,51 @@ def test_any_workbook_reads_as_a_table(spark, tmp_path):
     sheet = read_table(spark, str(tmp_path / "a.XLSX"))
     assert sheet.dtypes == [("day", "double"), ("item.name", "string"), ("note", "string")]
     assert_rows(sheet, [(45292.0, "a", None), (45293.0, "7", None), (None, "-", None)])
+
+
+def test_a_folder_gives_the_same_landed_rows_and_verdicts_as_a_table(spark, tmp_path):
+    sound = CSV_HEADER + b"\n1,2024-01-01,a,s,2"
+    names = ["_march.csv", ".x.csv", "2024/orders.csv", "2025/orders.csv", "_late/100% [a] b.csv"]
+    contents = {name: sound + b"0" * n for n, name in enumerate(names)} | {"empty.csv": b"", "packed.gz": b"not gzip"}
+    for name, content in (contents | {"_SUCCESS": b"", "2024/.orders.csv.crc": b"x"}).items():
+        (tmp_path / "in box" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in box" / name).write_bytes(content)
+    sources = str(tmp_path / "in box"), uploads_of(spark, *contents.items())
+    landed = [rows_of(run_landing_job(spark, s, f"{tmp_path}/raw{n}").drop("file_id")) for n, s in enumerate(sources)]
+    verdicts = [rows_of(OrderFiles.scan(read_uploads(spark, s)).files.drop("file_id", "uploaded_at")) for s in sources]
+    assert landed[0] == landed[1] and verdicts[0] == verdicts[1] and len(landed[0]) == len(verdicts[0]) == 7
+
+
+def test_a_glob_of_workbooks_also_takes_prefixed_names(spark, tmp_path):
+    for number, name in enumerate(["a/_x.xlsx", "b/.y.xlsx", "b/z.txt", "c/x.xlsx", "x.xlsx"]):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(workbook(["n"], [number]))
+    assert_rows(read_table(spark, f"{tmp_path}/{{a,b}}/*.xlsx"), [(0.0,), (1.0,)])
+    with pytest.raises(MissingInputError):
+        read_table(spark, f"{tmp_path}/q*.xlsx")
+
+
+@pytest.mark.parametrize("from_1904", [False, True])
+def test_both_workbook_readers_give_the_same_codes_and_days(spark, tmp_path, from_1904):
+    serial = 45292 - 1462 * from_1904
+    rich = '<c t="inlineStr"><is><r><t>S</t></r><r><t>7</t></r></is></c>'
+    rows = [
+        "".join(f'<c t="str"><v>{name}</v></c>' for name in [*HEADER, "Due"]),
+        f'<c><v>1001.0</v></c><c><v>{serial}.75</v></c><c><v>1.2345678E7</v></c>{rich}<c s="2"><f>1+1</f><v>2</v></c>'
+        f'<c s="1"><v>{serial}</v></c>',
+        '<c><v>1002</v></c><c t="d"><v>2024-02-29T23:59:59</v></c><c t="e"><v>#N/A</v></c><c><v>8</v></c>',
+        '<c><v>1003</v></c><c t="d"><v>1850-06-01T18:00:00Z</v></c><c><v>2.5</v></c><c/><c t="e"><v>#REF!</v></c>',
+    ]
+    formats = '<numFmt numFmtId="164" formatCode="yyyy-mm-dd"/><numFmt numFmtId="165" formatCode="[Red]0"/>'
+    styles = f'<numFmts>{formats}</numFmts><cellXfs><xf/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs>'
+    path = tmp_path / "orders.xlsx"
+    path.write_bytes(raw_workbook("".join(f"<row>{row}</row>" for row in rows), "", styles, from_1904))
+    expected = [
+        (date(2024, 1, 1), "12345678", "1001", "S7", 2.0),
+        (date(2024, 2, 29), None, "1002", "8", None),
+        (date(1850, 6, 1), "2.5", "1003", None, None),
+    ]
+    sheet = read_table(spark, str(path))
+    assert_rows(typed_order_lines(sheet).select(*RECORD_COLUMNS), expected)
+    assert_rows(OrderFiles.scan(read_uploads(spark, str(path))).typed_lines.select(*RECORD_COLUMNS), expected)
+    assert_rows(sheet.select("Due").dropna(), [(45292.0,)])

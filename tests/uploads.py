@@ -31,7 +31,7 @@ def workbook(*rows):
     return raw_workbook("".join(lines))
 
 
-def raw_workbook(rows_xml, shared_xml=""):
+def raw_workbook(rows_xml, shared_xml="", styles_xml="", from_1904=False):
     """A workbook with this XML in its first tab, which is stored after a second, empty tab."""
 
     def links(**targets):
@@ -41,14 +41,17 @@ def raw_workbook(rows_xml, shared_xml=""):
         return f'<Relationships xmlns="{_LINKS}">{"".join(items)}</Relationships>'
 
     tabs = '<sheet name="Orders" r:id="b"/><sheet name="Notes" r:id="a"/>'
+    content = f'<workbookPr date1904="{from_1904:d}"/><sheets>{tabs}</sheets>'
     members = {
         "_rels/.rels": links(a=("officeDocument", "xl/workbook.xml")),
-        "xl/workbook.xml": f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}"><sheets>{tabs}</sheets></workbook>',
+        "xl/workbook.xml": f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}">{content}</workbook>',
         "xl/_rels/workbook.xml.rels": links(
             a=("worksheet", "worksheets/sheet1.xml"),
             b=("worksheet", "/xl/worksheets/sheet2.xml"),
             c=("sharedStrings", "sharedStrings.xml"),
+            d=("styles", "styles.xml"),
         ),
+        "xl/styles.xml": f'<styleSheet xmlns="{_MAIN}">{styles_xml}</styleSheet>',
         "xl/sharedStrings.xml": f'<sst xmlns="{_MAIN}">{shared_xml}</sst>',
         "xl/worksheets/sheet1.xml": f'<worksheet xmlns="{_MAIN}"><sheetData/></worksheet>',
         "xl/worksheets/sheet2.xml": f'<worksheet xmlns="{_MAIN}"><sheetData>{rows_xml}</sheetData></worksheet>',
