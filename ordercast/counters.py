@@ -41,8 +41,9 @@ class Counts:
             return {}
 
 
-def counted(table: DataFrame, **conditions: Column) -> tuple[DataFrame, Counts]:
-    """``table``, with a count of its ``rows`` and one of the rows that meet each named condition."""
+def counted(table: DataFrame, weight: Column | None = None, **conditions: Column) -> tuple[DataFrame, Counts]:
+    """``table``, with a count of its ``rows``, each at its ``weight``, and one of those that meet each condition."""
     observation = Observation()
+    rows = F.count(F.lit(1)) if weight is None else F.coalesce(F.sum(weight), F.lit(0))
     counts = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
-    return table.observe(observation, F.count(F.lit(1)).alias("rows"), *counts), Counts(observation)
+    return table.observe(observation, rows.alias("rows"), *counts), Counts(observation)

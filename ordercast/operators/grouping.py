@@ -19,9 +19,6 @@ from ordercast.session import materialize, task_count
 MAX_GROUP_ROWS = "spark.ordercast.maxGroupRows"
 _SMALL_GROUP_ROWS = 20_000
 
-# Joins salt this many of the largest groups. Any other group then has under 0.1% of the rows.
-_SALTED_GROUPS = 1000
-
 # Long ranges are expanded in pieces of this many numbers.
 _RANGE_PIECE = 100_000
 
@@ -34,19 +31,22 @@ class Grouping:
     hot: tuple[int, ...]
 
     @classmethod
-    def measure(cls, rows: DataFrame, keys: Sequence[str]) -> "Grouping":
-        """Find the hot groups of ``rows`` in one counting pass over the key columns.
+    def measure(cls, rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> "Grouping":
+        """Find the hot groups of ``rows`` in one counting pass over the key columns. A row stands for ``weight`` rows.
 
         The outcome also holds for any table with no more rows per group, such as an aggregate of ``rows``.
         """
         if not keys:
             return cls((), ())
-        fixed_limit = rows.sparkSession.conf.get(MAX_GROUP_ROWS, None)
-        hashes, counts = counted(rows.select(_key_hash(keys).alias("group")))
-        sizes = hashes.groupBy("group").count().where(F.col("count") > int(fixed_limit or _SMALL_GROUP_ROWS))
-        largest = sizes.orderBy(F.desc("count"), "group").limit(_SALTED_GROUPS).collect()
+        fixed_limit, tasks = rows.sparkSession.conf.get(MAX_GROUP_ROWS, None), task_count(rows.sparkSession)
+        weighted = rows.select(_key_hash(keys).alias("group"), (F.col(weight) if weight else F.lit(1)).alias("n"))
+        hashes, counts = counted(weighted, weight=F.col("n"))
+        sizes = hashes.groupBy("group").agg(F.sum("n").alias("count"))
+        large = sizes.where(F.col("count") > int(fixed_limit or _SMALL_GROUP_ROWS))
+        # No more groups than there are tasks can exceed a task's fair share.
+        largest = large.orderBy(F.desc("count"), "group").limit(tasks).collect()
         if largest and not fixed_limit:
-            fair_share = counts["rows"] / task_count(rows.sparkSession)
+            fair_share = counts["rows"] / tasks
             largest = [group for group in largest if group["count"] > fair_share]
         return cls(tuple(keys), tuple(group["group"] for group in largest))
 

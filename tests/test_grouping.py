@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ordercast.operators import grouping as grouping_module
 from ordercast.operators.changes import latest_per_key
 from ordercast.operators.grouping import Grouping, count_through
 from ordercast.operators.quantiles import distribution, quantile
@@ -96,3 +97,9 @@ def test_a_long_range_is_expanded_by_several_tasks(spark):
 
 def test_the_latest_row_is_chosen_before_the_shuffle(skewed):
     assert "row_number(), 1, Partial" in plan_of(latest_per_key(skewed, ["key"], ["id"]))
+
+
+def test_every_group_above_a_fair_share_is_found_however_many_there_are(spark, monkeypatch):
+    monkeypatch.setattr(grouping_module, "task_count", lambda spark: 2000)
+    groups = spark.range(3000).withColumn("rows", F.when(F.col("id") < 1500, 1_000_000).otherwise(30_000))
+    assert len(Grouping.measure(groups, ["id"], weight="rows").hot) == 1500
