@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ordercast.functions.parsing import finite
 from ordercast.operators.encoding import number_values
 from ordercast.operators.grouping import Grouping
-from ordercast.sources.tables import read_if_present, replace_partitions
+from ordercast.sources.tables import empty_table, read_if_present, replace_partitions, save_parquet
 
 
 def metric_rows(models: DataFrame) -> DataFrame:
@@ -25,6 +25,10 @@ def metric_rows(models: DataFrame) -> DataFrame:
 
 def log_metrics(models: DataFrame, path: str) -> DataFrame:
     """Store the metrics of ``models`` by run and return the whole table. A run logged again is replaced."""
-    rows = metric_rows(models)
+    spark, rows = models.sparkSession, metric_rows(models)
     replace_partitions(rows, path, "run_id")
-    return read_if_present(rows.sparkSession, path, rows.schema)
+    measured = F.coalesce(*(finite(F.col("metrics")[name]) for name in models.schema["metrics"].dataType.names))
+    without_metrics = models.groupBy("run_id").agg(F.count(measured).alias("measured")).where("measured = 0")
+    for run in without_metrics.toLocalIterator():
+        save_parquet(empty_table(spark, rows.drop("run_id").schema), f"{path}/run_id={run['run_id']}")
+    return read_if_present(spark, path, rows.schema)

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from ordercast.errors import MissingInputError, SchemaError
 from ordercast.operators.changes import latest_per_key
 from ordercast.schema import require_columns
+from ordercast.session import task_count
 from ordercast.sources import filesystem
 from ordercast.sources.tables import empty_table, save_parquet
 
@@ -29,6 +30,7 @@ MAX_CHANGE_FOLDERS = 8
 SMALL_CHANGE_BYTES = 16 * 2**20
 
 _DEFINITION = "_table.json"
+_BUCKET = "key_bucket"
 _FOLDER = re.compile(r"writes-(\d+)-(\d+)")
 
 
@@ -45,7 +47,8 @@ class KeyedTable:
 
     Of two rows with one key, that with the higher ``precedence`` columns wins, nulls lowest, and then
     the one written later. An ``insert_only`` table never replaces a row, and is read without a join.
-    Keys must not be null.
+    Keys must not be null. A table created with a key column to ``bucket_by`` is divided by a hash of it,
+    so that a small batch can read just the buckets :meth:`near` its own rows.
     """
 
     spark: SparkSession
@@ -55,6 +58,8 @@ class KeyedTable:
     precedence: list[str]
     partition_by: list[str]
     insert_only: bool
+    bucket_by: str | None = None
+    buckets: int = 1
 
     @staticmethod
     def exists(spark: SparkSession, path: str) -> bool:
@@ -79,6 +84,7 @@ class KeyedTable:
         precedence: Sequence[str] = (),
         partition_by: Sequence[str] = (),
         insert_only: bool = False,
+        bucket_by: str | None = None,
     ) -> "KeyedTable":
         """The table at ``path``, created empty if absent. An existing one must have the same definition."""
         layout = {
@@ -87,7 +93,8 @@ class KeyedTable:
             "partition_by": list(partition_by),
             "insert_only": insert_only,
         }
-        definition = json.dumps({"schema": schema.toNullable().jsonValue(), **layout})
+        buckets = {"bucket_by": bucket_by, "buckets": task_count(spark)} if bucket_by else {}
+        definition = json.dumps({"schema": schema.toNullable().jsonValue(), **layout, **buckets})
         filesystem.write_text_once(spark, f"{path}/{_DEFINITION}", definition)
         table = cls.open(spark, path)
         same_layout = all(getattr(table, name) == value for name, value in layout.items())
@@ -99,9 +106,15 @@ class KeyedTable:
         """Whether any write has finished."""
         return bool(self._live())
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned DataFrame."""
-        return self._overlay(self._live())
+    def read(self, among: Column | None = None) -> DataFrame:
+        """The table as it is now, or the keys that meet ``among``. Later writes do not change the result."""
+        return self._overlay(self._live(), among)
+
+    def near(self, rows: DataFrame) -> Column | None:
+        """A condition for ``among`` that selects the buckets of ``rows``, if there are stored buckets to skip."""
+        if not self.bucket_by or not self.is_written():
+            return None
+        return F.col(_BUCKET).isin([row[0] for row in rows.select(self._bucket()).distinct().collect()])
 
     def upsert(self, rows: DataFrame, unique: bool = False) -> DataFrame:
         """Add ``rows``, replacing the stored rows that they beat, and return them as written.
@@ -120,8 +133,7 @@ class KeyedTable:
         """
         rows, live = self._conform(rows), self._live()
         if live:
-            stored = self._stack(live) if among is None else self._stack(live).where(among)
-            rows = rows.join(stored, self.keys, "left_anti")
+            rows = rows.join(self._stack(live, among), self.keys, "left_anti")
         return self._add(rows.sortWithinPartitions(*sort_by) if sort_by else rows)
 
     def compact(self) -> None:
@@ -148,12 +160,12 @@ class KeyedTable:
             self._merge([base, *changes] if outgrown else changes)
         return written
 
-    def _overlay(self, folders: list[_Folder]) -> DataFrame:
+    def _overlay(self, folders: list[_Folder], among: Column | None = None) -> DataFrame:
         if self.insert_only or len(folders) < 2:
-            return self._stack(folders).to(self.schema)
+            return self._stack(folders, among).to(self.schema)
         if self.precedence and sum(map(self._size, folders[1:])) > SMALL_CHANGE_BYTES:
-            return latest_per_key(self._stack(folders), self.keys, [*self.precedence, "_write"]).to(self.schema)
-        base, changes = self._stack(folders[:1]), self._stack(folders[1:])
+            return latest_per_key(self._stack(folders, among), self.keys, [*self.precedence, "_write"]).to(self.schema)
+        base, changes = self._stack(folders[:1], among), self._stack(folders[1:], among)
         changed_keys = changes.select(*self.keys)
         if self.precedence:
             changes = changes.unionByName(base.join(changed_keys, self.keys, "left_semi"))
@@ -161,12 +173,16 @@ class KeyedTable:
             changes = latest_per_key(changes, self.keys, [*self.precedence, "_write"])
         return base.join(changed_keys, self.keys, "left_anti").unionByName(changes).to(self.schema)
 
-    def _stack(self, folders: list[_Folder]) -> DataFrame:
-        parts = [
-            self.spark.read.schema(self.schema).parquet(self._location(f)).withColumn("_write", F.lit(f.last))
-            for f in folders
-        ]
-        return reduce(DataFrame.unionByName, parts) if parts else empty_table(self.spark, self.schema)
+    def _stack(self, folders: list[_Folder], among: Column | None) -> DataFrame:
+        bucket = [T.StructField(_BUCKET, T.IntegerType())] if self.bucket_by else []
+        schema = T.StructType([*self.schema, *bucket])
+        reader = self.spark.read.schema(schema)
+        parts = [reader.parquet(self._location(f)).withColumn("_write", F.lit(f.last)) for f in folders]
+        rows = reduce(DataFrame.unionByName, parts) if parts else empty_table(self.spark, schema)
+        return rows if among is None else rows.where(among)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(self.bucket_by), F.lit(self.buckets))
 
     def _merge(self, folders: list[_Folder]) -> None:
         self._write(self._overlay(folders), first=folders[0].first)
@@ -174,7 +190,12 @@ class KeyedTable:
     def _write(self, rows: DataFrame, first: int | None = None) -> DataFrame:
         number = max((folder.last for folder in self._folders()), default=-1) + 1
         folder = _Folder(number if first is None else first, number)
-        return save_parquet(rows, self._location(folder), self.partition_by, mode="errorifexists")
+        partition_by = self.partition_by
+        if self.bucket_by:
+            # Buckets use Spark's own partitioning hash, so each is written by one task, as one file.
+            rows = rows.repartition(self.buckets, self.bucket_by).withColumn(_BUCKET, self._bucket())
+            partition_by = [*partition_by, _BUCKET]
+        return save_parquet(rows, self._location(folder), partition_by, mode="errorifexists").drop(_BUCKET)
 
     def _live(self) -> list[_Folder]:
         """The finished folders that no later one has absorbed, oldest first."""

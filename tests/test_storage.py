@@ -14,6 +14,7 @@ from ordercast.plans.tracking import log_metrics
 from ordercast.queries import records_sql
 from ordercast.queries.catalog import table, table_path
 from ordercast.sources import keyed_table
+from ordercast.sources.by_suffix import CSV_MULTILINE, read_table
 from ordercast.sources.feature_store import FeatureTable
 from ordercast.sources.keyed_table import KeyedTable
 from ordercast.sources.model_store import ModelRegistry, ModelStore
@@ -208,3 +209,47 @@ def test_logging_a_run_again_replaces_only_its_rows(spark, folder):
     log_metrics(models_of(spark, (1, 1, "a", now, None), (2, 2, "a", now, None), (3, 2, "b", now, None)), folder)
     logged = log_metrics(models_of(spark, (4, 2, "b", now, None)), folder)
     assert_rows(logged.select("model_id", "run_id", "step"), [(1, 1, 0), (4, 2, 0)])
+
+
+def test_lines_of_one_day_are_summed_and_reported(spark, folder, caplog):
+    day = date(2025, 1, 1)
+    lines = [(day, "a", "2", "s", 1.0), (day, "a", "1", "t", 2.5), (day, "b", "3", None, None)]
+    lines.append((None, "a", "4", "s", 9.0))
+    stored = records.store_records(table_of(spark, lines, RECORD_SCHEMA), FeatureTable(folder)).read()
+    assert_rows(stored.drop(*records.UPDATE_PRECEDENCE), [(day, "a", "1", "s", 3.5), lines[2]])
+    assert "summed 3 lines into 2 records" in caplog.text and "left out 1 records" in caplog.text
+
+
+def test_each_delivery_keeps_its_rejected_updates(spark, small_data, folder):
+    address, updates = FeatureTable(f"{folder}/store"), table(spark, small_data, "demand_updates").limit(1)
+    for delivery in (1, 2):
+        keyless = updates.withColumns({"update_id": F.lit(delivery), "product_id": F.lit(None).cast("string")})
+        keyless.write.parquet(f"{folder}/{delivery}")
+    for delivery in (1, 2, 2):
+        records.run_store_job(spark, table_path(small_data, "demand_records"), address, f"{folder}/{delivery}")
+    assert_rows(spark.read.parquet(f"{address.path}/rejected").select("update_id"), [(1,), (2,)])
+
+
+def test_publishing_version_2_leaves_version_1_unchanged(spark, small_data, folder):
+    first, second = FeatureTable(folder, version=1), FeatureTable(folder, version=2)
+    before = rows_of(records.store_records(table(spark, small_data, "demand_records"), first).read())
+    records.publish_corrected_version(table(spark, small_data, "demand_updates"), first, second)
+    assert rows_of(first.read(spark)) == before != rows_of(second.read(spark))
+
+
+def test_a_run_logged_again_without_metrics_has_no_rows(spark, small_data, folder):
+    models = table(spark, small_data, "model_log")
+    logged = log_metrics(models, folder)
+    run = F.col("run_id") == logged.first()["run_id"]
+    others = rows_of(logged.where(~run))
+    blank = F.struct(F.lit(float("nan")).alias("mae"), F.lit(None).cast("double").alias("rmse"))
+    assert others and rows_of(log_metrics(models.where(run).withColumn("metrics", blank), folder)) == others
+
+
+def test_a_csv_file_without_line_breaks_in_fields_can_be_shared_by_tasks(spark, tmp_path):
+    (tmp_path / "large.csv").write_text("a,b\n" + '"x,""y""",\n' * 5000)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    session.conf.set(CSV_MULTILINE, "false")
+    rows = read_table(session, str(tmp_path / "large.csv"))
+    assert rows.rdd.getNumPartitions() > 3 and rows_of(rows) == [('x,"y"', None)] * 5000
