@@ -54,6 +54,19 @@ def infer_roles(schema: T.StructType, overrides: Roles = Roles()) -> Roles:
     )
 
 
+def role_notes(roles: Roles, overrides: Roles = Roles()) -> list[str]:
+    """``time_from_type`` and ``target_from_type``, for the inferred roles that no override or name supports."""
+    guesses = [
+        ("time", roles.time, overrides.time, TIME_NAMES),
+        ("target", roles.target, overrides.target, TARGET_NAMES),
+    ]
+    return [
+        f"{role}_from_type"
+        for role, column, override, names in guesses
+        if column and not override and column.strip().lower() not in names
+    ]
+
+
 def observations(table: DataFrame, roles: Roles, *keep: str) -> DataFrame:
     """``table`` as ``item``, ``time`` and ``target``, plus the columns to ``keep``.
 

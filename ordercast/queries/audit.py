@@ -37,6 +37,13 @@ def readiness_any_table(spark: SparkSession, data: str) -> DataFrame:
     return _for_each_table(spark, data, ["demand_feed", "events"], audit)
 
 
+def audit_notes_preview(spark: SparkSession, data: str) -> DataFrame:
+    """The roles that the audit of the order lines had to guess, beside the first ten whole rows of its report."""
+    report = audit_table(table(spark, data, "po_lines"), scratch_path(spark, "readiness"), Roles(item="skuname"))
+    rows = report.select("columns_used", "notes", F.posexplode("first_rows").alias("place", "row"))
+    return rows.select((F.col("place") + 1).alias("row_no"), "columns_used.*", "notes", "row.*")
+
+
 def export_readiness(spark: SparkSession, data: str) -> DataFrame:
     """The audit of the raw text export, to see what it is worth before anything is cleaned or stored."""
     return readiness.readiness_report(table(spark, data, "po_export"), _EXPORT_ROLES)

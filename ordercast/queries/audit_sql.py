@@ -199,3 +199,13 @@ of_rows AS (
 SELECT supplier, n_items, length_median, missing_rate, negatives, regularity, {_VERDICT}
 FROM of_series JOIN of_rows USING (supplier)
 """
+
+GUESSED_ROLES_AND_FIRST_LINES = """
+SELECT row_number() OVER (ORDER BY skuname, entered_on, ponumber, orderdate, suppliername, noofpitems, pack)::INTEGER
+           AS row_no,
+       'skuname' AS item_col, 'entered_on' AS time_col, 'orderdate' AS target_col,
+       ['time_from_type', 'target_from_type'] AS notes, *
+FROM (SELECT * REPLACE (CASE WHEN isfinite(orderdate) THEN orderdate END AS orderdate) FROM po_lines)
+WHERE entered_on IS NOT NULL
+QUALIFY row_no <= 10
+"""

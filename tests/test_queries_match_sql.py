@@ -53,6 +53,7 @@ STATED_IN_SQL = {
     audit.readiness_any_table: audit_sql.READINESS_OF_FEED_AND_EVENTS,
     audit.export_readiness: audit_sql.EXPORT_READINESS,
     audit.readiness_by_supplier: audit_sql.READINESS_BY_SUPPLIER,
+    audit.audit_notes_preview: audit_sql.GUESSED_ROLES_AND_FIRST_LINES,
     audit.infer_roles: audit_sql.INFERRED_ROLES,
     audit.target_profile: audit_sql.TARGET_PROFILE,
     audit.series_lengths: audit_sql.SERIES_LENGTHS,
