@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from ordercast.errors import SettingsError
 from ordercast.models import trees
 from ordercast.models.arrays import lengths, to_arrays, to_lists, to_matrix
+from ordercast.models.attempts import ATTEMPT, Attempt, to_column
 from ordercast.models.packing import inputs_of, split_folds, unpack
 from ordercast.operators.changes import latest_per_key
 from ordercast.operators.evaluation import backtest_errors
@@ -35,11 +36,16 @@ def params(settings: TreeSettings = TreeSettings()) -> Column:
     return F.struct(*(F.lit(value).alias(name) for name, value in asdict(settings).items()))
 
 
-def fit(rows: Column, settings: Column) -> Column:
-    """A model of packed ``rows``."""
+def attempt(rows: Column, settings: Column) -> Column:
+    """The ``model`` of packed ``rows``, or an ``error``."""
     return _fit(inputs_of(rows), rows["actual"], settings)
 
 
+def fit(rows: Column, settings: Column) -> Column:
+    """The model that :func:`attempt` gives."""
+    return attempt(rows, settings)["model"]
+
+
 def predict(model: Column, rows: Column) -> Column:
     """The prediction from the features of each packed row."""
     return _predict(model, inputs_of(rows), F.size(rows))
@@ -135,21 +141,36 @@ def _matrices(inputs: pa.Array, n_rows: np.ndarray) -> list[np.ndarray]:
     return [values.reshape(count, -1) for values, count in zip(to_arrays(inputs), n_rows)]
 
 
-def _fitted_groups(inputs: pa.Array, targets: pa.Array, settings: pa.Array) -> Iterator[list[bytes | None]]:
+def _fitted_groups(inputs: pa.Array, targets: pa.Array, settings: pa.Array) -> Iterator[list[Attempt]]:
     sizes = lengths(targets)
     x, y = _matrices(inputs, sizes), to_arrays(targets)
     table = np.column_stack([settings.field(name).to_numpy(zero_copy_only=False) for name in _SETTING_NAMES])
     for group in np.array_split(np.arange(len(y)), min(len(y), sizes.sum() // _ROWS_PER_GROUP + 1)):
         part = slice(group[0], group[-1] + 1)
-        yield trees.fit_models(x[part], y[part], table[part])
+        yield _attempts(x[part], y[part], table[part])
+
+
+def _attempts(inputs: list[np.ndarray], targets: list[np.ndarray], settings: np.ndarray) -> list[Attempt]:
+    """Fit a group of series. If that fails, halve the group until the series at fault stands alone."""
+    try:
+        models = trees.fit_models(inputs, targets, settings)
+    except Exception as error:
+        if len(targets) == 1:
+            return [Attempt.failed_with(error)]
+        halves = slice(len(targets) // 2), slice(len(targets) // 2, None)
+        return [outcome for half in halves for outcome in _attempts(inputs[half], targets[half], settings[half])]
+
+    def reason(target: np.ndarray) -> str:
+        return "overflow_or_unusable_settings" if np.isfinite(target).all() else "missing_target"
+
+    return [Attempt(model, None if model else reason(target)) for model, target in zip(models, targets)]
 
 
-@F.arrow_udf(T.BinaryType())
+@F.arrow_udf(ATTEMPT)
 def _fit(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     # Models are far larger than their series, so each group is handed back before the next is fitted.
     for batch in batches:
-        for models in _fitted_groups(*batch):
-            yield pa.array(models, pa.binary())
+        yield from map(to_column, _fitted_groups(*batch))
 
 
 @F.arrow_udf(_VALUES)
@@ -162,6 +183,6 @@ def _predict(models: pa.Array, inputs: pa.Array, n_rows: pa.Array) -> pa.Array:
 def _fit_and_predict(
     inputs: pa.Array, targets: pa.Array, settings: pa.Array, test_inputs: pa.Array, n_test: pa.Array
 ) -> pa.Array:
-    models = chain.from_iterable(_fitted_groups(inputs, targets, settings))
+    models = (model for model, _ in chain.from_iterable(_fitted_groups(inputs, targets, settings)))
     rows = zip(models, _matrices(test_inputs, n_test.to_numpy()))
     return to_lists([model and trees.predict(model, x) for model, x in rows])

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordercast.errors import SettingsError
 from ordercast.models import boosted, seasonal
-from ordercast.models.packing import split_folds, unpack
+from ordercast.models.packing import known_rows, split_folds, unpack
 from ordercast.operators.evaluation import MODEL_TYPES, with_blend
 from ordercast.operators.features import add_calendar_features, series_tails, steps_ahead
 from ordercast.operators.resample import by_series
@@ -15,20 +16,36 @@ from ordercast.settings import CALENDAR_FEATURES, EQUAL_WEIGHTS, BlendWeights, F
 
 
 def fit(packed: DataFrame, trees: Column | None = None) -> DataFrame:
-    """Add a ``seasonal_model`` and a ``boosted_model``, each fitted on all rows of the series."""
+    """Add a ``seasonal_model`` or else a ``seasonal_error``, and a ``boosted_model`` or else a ``boosted_error``.
+
+    The seasonal model passes over rows without a target. The trees do not, as such rows also spoil their features.
+    """
     rows = F.col("rows")
-    boosted_model = boosted.fit(rows, boosted.params() if trees is None else trees)
-    return packed.withColumns({"seasonal_model": seasonal.fit(rows), "boosted_model": boosted_model})
+    attempts = {
+        "seasonal": seasonal.attempt(known_rows(rows)),
+        "boosted": boosted.attempt(rows, boosted.params() if trees is None else trees),
+    }
+    columns = {f"{kind}_{part}": attempt[part] for kind, attempt in attempts.items() for part in ("model", "error")}
+    return packed.withColumns(columns)
 
 
-def model_rows(fitted: DataFrame, keep: Sequence[str] = DEMAND.keys) -> DataFrame:
-    """The models of fitted series in their stored form: one row per ``model_type``, with its ``payload``."""
+def model_rows(fitted: DataFrame, features: FeatureSettings, keep: Sequence[str] = DEMAND.keys) -> DataFrame:
+    """The stored form of models: one row per ``model_type``, with its ``payload`` and ``feature_settings``."""
     models = [
         F.struct(F.lit(kind).alias("model_type"), F.col(f"{kind}_model").alias("payload"))
         for kind in MODEL_TYPES
         if f"{kind}_model" in fitted.columns
     ]
-    return fitted.select(*keep, F.inline(F.array(*models))).where(F.col("payload").isNotNull())
+    rows = fitted.select(*keep, F.inline(F.array(*models)), F.lit(features.to_json()).alias("feature_settings"))
+    return rows.where(F.col("payload").isNotNull())
+
+
+def require_features(models: DataFrame, features: FeatureSettings) -> DataFrame:
+    """Return stored ``models``, or fail if any of their trees was fitted on other features than these."""
+    others = models.where((F.col("model_type") == "boosted") & (F.col("feature_settings") != features.to_json()))
+    if other := others.select("feature_settings").first():
+        raise SettingsError(f"the models were fitted on features with {other[0]}, not with {features.to_json()}")
+    return models
 
 
 def with_models(packed: DataFrame, models: DataFrame, series: Series = DEMAND) -> DataFrame:
@@ -58,7 +75,7 @@ def backtest(
 ) -> DataFrame:
     """Every tested row with the blend of two models that saw only the rows before its ``fold``."""
     predictions = {
-        "seasonal": seasonal.predict(seasonal.fit(F.col("train"), F.col("n_rows")), F.col("test")),
+        "seasonal": seasonal.fold_predictions(),
         "boosted": boosted.fold_predictions(boosted.params()),
     }
     return with_blend(unpack(split_folds(packed, folds), [*series.keys, "fold"], "test", **predictions), weights)

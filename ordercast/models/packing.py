@@ -51,6 +51,11 @@ def unpack(packed: DataFrame, keep: Sequence[str], rows: str, **predictions: Col
     return packed.withColumns(lists).select(*keep, F.inline(F.arrays_zip(*lists)))
 
 
+def known_rows(rows: Column) -> Column:
+    """The packed rows that have a target."""
+    return F.filter(rows, lambda row: finite(row["actual"]).isNotNull())
+
+
 def days_of(rows: Column) -> Column:
     """The dates of packed rows, as days since 1970."""
     return F.transform(rows["ds"], lambda day: F.unix_date(day))

@@ -1,5 +1,7 @@
 """The trend-and-season model over packed series. A series that cannot be fitted gets a null model."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -8,6 +10,7 @@ from pyspark.sql import types as T
 
 from ordercast.models import curve
 from ordercast.models.arrays import to_arrays, to_lists
+from ordercast.models.attempts import ATTEMPT, Attempt, to_column
 from ordercast.models.packing import days_of, split_folds, unpack
 from ordercast.schema import DEMAND, Series
 from ordercast.settings import FoldSettings
@@ -20,11 +23,22 @@ def n_changepoints(n_rows: Column) -> Column:
     return F.least(F.floor(n_rows / 2), F.lit(curve.MAX_CHANGEPOINTS)).cast("int")
 
 
-def fit(rows: Column, n_rows: Column | None = None) -> Column:
-    """A model of packed ``rows``. For a fold, ``n_rows`` is the length of the whole series."""
+def attempt(rows: Column, n_rows: Column | None = None) -> Column:
+    """The ``model`` of packed ``rows``, or an ``error``. For a fold, ``n_rows`` is the length of the whole series."""
     return _fit(days_of(rows), rows["actual"], n_changepoints(F.size(rows) if n_rows is None else n_rows))
 
 
+def fit(rows: Column, n_rows: Column | None = None) -> Column:
+    """The model that :func:`attempt` gives."""
+    return attempt(rows, n_rows)["model"]
+
+
+def fold_predictions() -> Column:
+    """For a row of :func:`split_folds`: the predictions for ``test`` of a model fitted on ``train``."""
+    train = F.col("train")
+    return _fit_and_predict(days_of(train), train["actual"], n_changepoints(F.col("n_rows")), days_of(F.col("test")))
+
+
 def predict(model: Column, rows: Column) -> Column:
     """The prediction at the date of each packed row."""
     return _components(model, days_of(rows))["yhat"]
@@ -44,20 +58,28 @@ def decompose(fitted: DataFrame, series: Series = DEMAND) -> DataFrame:
 
 def backtest(packed: DataFrame, folds: FoldSettings = FoldSettings(), series: Series = DEMAND) -> DataFrame:
     """Every tested row with its ``fold`` and the ``yhat`` of a model that saw only the rows before the fold."""
-    yhat = predict(fit(F.col("train"), F.col("n_rows")), F.col("test"))
-    return unpack(split_folds(packed, folds), [*series.keys, "fold"], "test", yhat=yhat)
+    return unpack(split_folds(packed, folds), [*series.keys, "fold"], "test", yhat=fold_predictions())
 
 
-@F.arrow_udf(T.BinaryType())
-def _fit(days: pa.Array, targets: pa.Array, changepoints: pa.Array) -> pa.Array:
-    def attempt(*arguments) -> bytes | None:
+def _attempts(days: pa.Array, targets: pa.Array, changepoints: pa.Array) -> Iterator[Attempt]:
+    for series in zip(to_arrays(days), to_arrays(targets), changepoints.to_pylist()):
         try:
             with np.errstate(over="raise", invalid="raise"):
-                return curve.fit_model(*arguments)
-        except (FloatingPointError, np.linalg.LinAlgError):
-            return None
+                outcome = Attempt(curve.fit_model(*series))
+        except Exception as error:
+            outcome = Attempt.failed_with(error)
+        yield outcome
+
+
+@F.arrow_udf(ATTEMPT)
+def _fit(days: pa.Array, targets: pa.Array, changepoints: pa.Array) -> pa.Array:
+    return to_column(_attempts(days, targets, changepoints))
+
 
-    return pa.array(map(attempt, to_arrays(days), to_arrays(targets), changepoints.to_pylist()), pa.binary())
+@F.arrow_udf(_VALUES)
+def _fit_and_predict(days: pa.Array, targets: pa.Array, changepoints: pa.Array, test_days: pa.Array) -> pa.Array:
+    fitted = zip(_attempts(days, targets, changepoints), to_arrays(test_days))
+    return to_lists([model and np.add(*curve.components(model, at)) for (model, _), at in fitted])
 
 
 @F.arrow_udf(T.StructType([T.StructField(name, _VALUES) for name in ("trend", "seasonal", "yhat")]))

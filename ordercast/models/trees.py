@@ -25,7 +25,8 @@ _SHRINKAGE_ROWS = 1.0
 def fit_models(inputs: Sequence[np.ndarray], targets: Sequence[np.ndarray], settings: np.ndarray) -> list[bytes | None]:
     """Fit one model per series. ``settings`` has a row of (trees, rate, depth, leaf size) for each.
 
-    A series gets ``None`` if its settings are unusable or its values overflow.
+    A series gets ``None`` if its settings are unusable or its targets are missing or overflow.
+    A missing input counts as lower than any other, both here and in :func:`predict`.
     """
     booster = _Booster(inputs, targets, settings)
     for tree in range(int(booster.n_trees.max())):
@@ -75,7 +76,7 @@ class _Booster:
         n_trees, self.rate, self.max_depth, self.min_leaf = settings.T
         self.sizes = np.array([len(target) for target in targets])
         self.owner = np.repeat(np.arange(len(targets)), self.sizes)
-        self.x = np.ascontiguousarray(np.concatenate(inputs).T)
+        self.x = np.ascontiguousarray(np.nan_to_num(np.concatenate(inputs), nan=np.finfo(float).min).T)
         self.sorted_rows = np.stack([np.lexsort((column, self.owner)) for column in self.x])
 
         y, starts = np.concatenate(targets), _starts(self.sizes)

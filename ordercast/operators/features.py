@@ -1,5 +1,7 @@
 """Calendar, holiday, lag and rolling features of demand series."""
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,12 +12,21 @@ from ordercast.operators.resample import by_series, zero_fill
 from ordercast.schema import DEMAND, Series, require_columns
 from ordercast.settings import FeatureSettings
 
+# A feature table records its settings in the metadata of this column, under this key. Parquet keeps them.
+_DESCRIBED_COLUMN, _SETTINGS_KEY = "rolling_mean", "feature_settings"
+
 
 def feature_table_columns(settings: FeatureSettings = FeatureSettings(), series: Series = DEMAND) -> list[str]:
     """The columns of a stored feature table."""
     return [*series.keys, series.time, series.target, *settings.columns]
 
 
+def settings_of(features: DataFrame, assumed: FeatureSettings = FeatureSettings()) -> FeatureSettings:
+    """The settings that a feature table was built with, or the ``assumed`` ones if it does not record them."""
+    recorded = next((f.metadata.get(_SETTINGS_KEY) for f in features.schema if f.name == _DESCRIBED_COLUMN), None)
+    return FeatureSettings(**json.loads(recorded)) if recorded else assumed
+
+
 def add_calendar_features(rows: DataFrame, holidays: DataFrame, country: str, time: str) -> DataFrame:
     """Add ``month``, ``year``, ``quarter`` and ``is_holiday``, which looks at the date itself only."""
     require_columns(holidays, ["country", "holiday_date"], "holidays")
@@ -50,7 +61,8 @@ def add_features(
     rows = by_series(demand, series).withColumn(series.target, finite(target.cast("double")))
     rows = rows.withColumns({name: F.coalesce(value, F.lit(0.0)) for name, value in history.items()})
     rows = add_calendar_features(rows, holidays, settings.country, series.time)
-    return rows.select(feature_table_columns(settings, series))
+    described = rows.withMetadata(_DESCRIBED_COLUMN, {_SETTINGS_KEY: settings.to_json()})
+    return described.select(feature_table_columns(settings, series))
 
 
 def with_span(totals: DataFrame, period: str, series: Series = DEMAND) -> DataFrame:

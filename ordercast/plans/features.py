@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from ordercast.counters import counted
 from ordercast.operators.cleaning import is_complete, typed_order_lines, workbook_order_lines
-from ordercast.operators.features import feature_table, feature_table_columns, with_span
+from ordercast.operators.features import feature_table, feature_table_columns, settings_of, with_span
 from ordercast.operators.resample import period_totals
 from ordercast.schema import DEMAND, require_columns
 from ordercast.settings import FeatureSettings
 from ordercast.sources.by_suffix import read_table
+from ordercast.sources.filesystem import require_apart
 from ordercast.sources.order_files import OrderFiles, read_uploads
 from ordercast.sources.tables import read_parquet, save_parquet
 
@@ -22,6 +23,7 @@ def run_feature_job(
     spark: SparkSession, lines: str, holidays: str, output: str, settings: FeatureSettings = FeatureSettings()
 ) -> DataFrame:
     """Build the features of the order lines at ``lines`` and store them at ``output``."""
+    require_apart(spark, [lines, holidays], [output])
     return build_features(read_table(spark, lines), read_table(spark, holidays), output, settings)
 
 
@@ -37,6 +39,7 @@ def run_workbook_feature_job(
 
     Workbooks that are broken, lack a header or hold text dates are listed under ``intake`` and left out.
     """
+    require_apart(spark, [workbooks, holidays], [output, f"{intake}/rows", f"{intake}/refused"])
     files = OrderFiles.scan(read_uploads(spark, workbooks), only="xlsx").refusing_text_dates()
     lines = workbook_order_lines(files.set_aside_refused(intake).typed_lines)
     return build_features(lines, read_table(spark, holidays), output, settings)
@@ -67,5 +70,6 @@ def build_features(
 
 
 def read_features(spark: SparkSession, path: str, settings: FeatureSettings = FeatureSettings()) -> DataFrame:
-    """Read a stored feature table, failing with every column that it lacks."""
-    return require_columns(read_parquet(spark, path), feature_table_columns(settings), f"features at {path}")
+    """Read a stored feature table, failing with every column that its own or else the given settings call for."""
+    features = read_parquet(spark, path)
+    return require_columns(features, feature_table_columns(settings_of(features, settings)), f"features at {path}")

@@ -12,7 +12,7 @@ from ordercast.counters import counted
 from ordercast.models import ensemble
 from ordercast.models.packing import pack, training_series
 from ordercast.operators.evaluation import backtest_errors, blend_future, series_without_forecast
-from ordercast.operators.features import add_features
+from ordercast.operators.features import add_features, settings_of
 from ordercast.operators.outliers import CLEANED, split_outliers
 from ordercast.plans.features import read_features, run_feature_job
 from ordercast.schema import DEMAND
@@ -21,10 +21,12 @@ from ordercast.sources import filesystem
 from ordercast.sources.by_suffix import read_table
 from ordercast.sources.keyed_table import KeyedTable
 from ordercast.sources.model_store import ModelStore
-from ordercast.sources.tables import read_parquet, save_once, save_parquet
+from ordercast.sources.tables import files_fingerprint, read_parquet, save_once, save_parquet
 
 log = logging.getLogger(__name__)
 
+_STAGES = ("features", "models", "forecasts")
+
 
 def run_forecast_job(
     spark: SparkSession,
@@ -37,10 +39,13 @@ def run_forecast_job(
 ) -> DataFrame:
     """Go from raw order lines to forecasts, through the stages ``features``, ``models`` and ``forecasts``.
 
-    ``folder`` belongs to one run: called again with it, the job reuses every stage that had finished.
+    ``folder`` belongs to one run: called again with it, the job reuses every stage that had finished,
+    and refuses to go on if the settings or the input files have changed.
     Models learn from each product's ordinary periods only, but lags still see the outliers.
     """
-    run = {"lines": lines, "holidays": holidays, "horizon": horizon, **asdict(weights), **asdict(settings)}
+    filesystem.require_apart(spark, [lines, holidays], [f"{folder}/{stage}" for stage in _STAGES])
+    inputs = files_fingerprint(spark, lines, holidays)
+    run = {"inputs": inputs, "horizon": horizon, **asdict(weights), **asdict(settings)}
     filesystem.claim_run_folder(spark, folder, json.dumps(run))
     if not filesystem.is_finished(spark, f"{folder}/features"):
         run_feature_job(spark, lines, holidays, f"{folder}/features", settings)
@@ -65,8 +70,23 @@ def forecast_history(
 
     ``folder`` receives ``models``, ``forecasts`` and ``without_model``, the products that have no forecast.
     """
-    past_only, keys = replace(settings, include_current=False), list(DEMAND.keys)
+    past_only = replace(settings, include_current=False)
     models = save_parquet(fit_models(add_features(history, holidays, past_only), past_only), f"{folder}/models")
+    return forecast_with_models(history, holidays, models, folder, horizon, weights, settings)
+
+
+def forecast_with_models(
+    history: DataFrame,
+    holidays: DataFrame,
+    models: DataFrame,
+    folder: str,
+    horizon: int = 3,
+    weights: BlendWeights = BlendWeights(),
+    settings: FeatureSettings = FeatureSettings(),
+) -> DataFrame:
+    """Write ``forecasts`` and ``without_model`` from stored ``models``, which must fit the past-only features."""
+    past_only, keys = replace(settings, include_current=False), list(DEMAND.keys)
+    ensemble.require_features(models, past_only)
     _report(history.select(*keys).distinct().join(models, keys, "left_anti"), f"{folder}/without_model")
     modelled = history.join(models, keys, "left_semi")
     forecasts = ensemble.forecast(modelled, models, holidays, past_only, horizon, weights)
@@ -75,7 +95,8 @@ def forecast_history(
 
 def fit_models(features: DataFrame, settings: FeatureSettings = FeatureSettings()) -> DataFrame:
     """The model table of ``features``: a seasonal and a boosted model for each product with enough rows."""
-    return ensemble.model_rows(ensemble.fit(training_series(features, settings.columns)))
+    settings = settings_of(features, settings)
+    return ensemble.model_rows(ensemble.fit(training_series(features, settings.columns)), settings)
 
 
 def read_models(spark: SparkSession, path: str, subset: str = CLEANED) -> DataFrame:
@@ -91,8 +112,13 @@ def score_features(
     weights: BlendWeights = BlendWeights(),
     settings: FeatureSettings = FeatureSettings(),
 ) -> DataFrame:
-    """Predict the feature rows of every product that has a model stored at ``models``. Nothing is fitted."""
-    fitted = ensemble.with_models(pack(features, settings.columns), read_models(features.sparkSession, models))
+    """Predict the feature rows of every product that has a model stored at ``models``. Nothing is fitted.
+
+    Features built with other settings than the models' own are refused.
+    """
+    settings = settings_of(features, settings)
+    stored = ensemble.require_features(read_models(features.sparkSession, models), settings)
+    fitted = ensemble.with_models(pack(features, settings.columns), stored)
     return ensemble.score(fitted.dropna(how="all", subset=["seasonal_model", "boosted_model"]), weights)
 
 
@@ -105,6 +131,7 @@ def run_scoring_job(
     settings: FeatureSettings = FeatureSettings(),
 ) -> DataFrame:
     """Score a stored feature table with stored models, and store the predictions."""
+    filesystem.require_apart(spark, [features, models], [output])
     return save_parquet(score_features(read_features(spark, features, settings), models, weights, settings), output)
 
 

@@ -13,6 +13,7 @@ from ordercast.functions.parsing import finite
 from ordercast.models import boosted, ensemble, seasonal
 from ordercast.models.packing import training_series
 from ordercast.operators.evaluation import MODEL_TYPES, backtest_errors
+from ordercast.operators.features import settings_of
 from ordercast.operators.folds import TRAINABLE, trainable_series
 from ordercast.operators.imputation import impute_target
 from ordercast.operators.outliers import CLEANED, OUTLIERS, SUBSETS, split_outliers
@@ -22,6 +23,7 @@ from ordercast.plans.tracking import log_metrics
 from ordercast.schema import DEMAND
 from ordercast.session import materialize
 from ordercast.settings import BlendWeights, FeatureSettings, FoldSettings, SearchSettings
+from ordercast.sources.filesystem import require_apart
 from ordercast.sources.model_store import MODEL_KEY, ModelStore
 from ordercast.sources.tables import replace_partitions, save_parquet
 
@@ -30,6 +32,7 @@ log = logging.getLogger(__name__)
 SUBSET_SERIES = DEMAND.within("subset")
 
 _KEYS = list(SUBSET_SERIES.keys)
+_OUTPUTS = ("subsets", "results", "failures", "models", "metrics", "runs")
 _MEASURED = (*MODEL_TYPES, "blend")
 _ERRORS = [f"{model}_{measure}" for model in _MEASURED for measure in ("mae", "rmse")]
 
@@ -46,21 +49,27 @@ def run_training_job(
 ) -> DataFrame:
     """Train every product of the stored ``features`` in both subsets, and return one row per series.
 
-    ``status`` is ``trained``, ``failed`` or the reason for skipping the series. ``output`` receives
-    ``subsets`` and ``results``, which are replaced, and ``models``, ``metrics`` and ``runs``, which keep all runs.
+    ``status`` is ``trained``, ``failed`` or the reason for skipping the series. A series fails only if both of its
+    models do; a lone model takes the full weight. ``output`` receives ``subsets``, ``results`` and the reasons for
+    ``failures``, which are replaced, and ``models``, ``metrics`` and ``runs``, which keep all runs.
     """
+    require_apart(spark, [features], [f"{output}/{name}" for name in _OUTPUTS])
     run_id = time.time_ns() // 1_000_000 if run_id is None else run_id
-    rows = save_subsets(read_features(spark, features, feature_settings), f"{output}/subsets")
+    stored = read_features(spark, features, feature_settings)
+    feature_settings = settings_of(stored, feature_settings)
+    rows = save_subsets(stored, f"{output}/subsets")
     packed = training_series(rows, feature_settings.columns, folds, SUBSET_SERIES)
-    fitted = materialize(_tune_and_fit(packed, folds, search))
+    fitted = _without_unmeasured(materialize(_tune_and_fit(packed, folds, search)))
+    _save_failures(fitted, f"{output}/failures")
     in_sample = ensemble.score(fitted, weights, SUBSET_SERIES).groupBy(*_KEYS)
     blend_errors = in_sample.agg(*error_measures(F.col("actual") - F.col("yhat"), "blend_"))
     errors = fitted.join(blend_errors, _KEYS).select(*_KEYS, *(finite(F.col(name)).alias(name) for name in _ERRORS))
-    results = _save_results(trainable_series(rows, folds, SUBSET_SERIES), errors.dropna(), f"{output}/results")
+    results = _save_results(trainable_series(rows, folds, SUBSET_SERIES), errors, f"{output}/results")
 
     run = {"run_id": F.lit(run_id).cast("long"), "trained_at": utc_now()}
     measured = _metrics_by_model(results).withColumns(run).withColumn("model_id", model_id("run_id", *MODEL_KEY))
-    ModelStore(spark, f"{output}/models").save(ensemble.model_rows(fitted, _KEYS).join(measured, list(MODEL_KEY)))
+    models = ensemble.model_rows(fitted, feature_settings, _KEYS)
+    ModelStore(spark, f"{output}/models").save(models.join(measured, list(MODEL_KEY)))
     log_metrics(measured, f"{output}/metrics")
     replace_partitions(_run_summary(results).withColumns(run), f"{output}/runs", "run_id")
     return results
@@ -89,6 +98,23 @@ def _tune_and_fit(packed: DataFrame, folds: FoldSettings, search: SearchSettings
     return ensemble.fit(tuned, F.col("params"))
 
 
+def _without_unmeasured(fitted: DataFrame) -> DataFrame:
+    """Count a model as failed if its backtest gave no finite error, and blank all that belongs to a failed one."""
+    for kind in MODEL_TYPES:
+        error = F.coalesce(f"{kind}_error", F.when(finite(F.col(f"{kind}_rmse")).isNull(), "no_finite_backtest_error"))
+        own = {name: F.when(error.isNull(), F.col(name)) for name in (f"{kind}_model", f"{kind}_mae", f"{kind}_rmse")}
+        fitted = fitted.withColumns({f"{kind}_error": error, **own})
+    return fitted
+
+
+def _save_failures(fitted: DataFrame, path: str) -> None:
+    errors = fitted.select(*_KEYS, *(F.col(f"{kind}_error").alias(kind) for kind in MODEL_TYPES))
+    failures, counts = counted(errors.unpivot(_KEYS, None, "model_type", "reason").dropna(subset=["reason"]))
+    save_parquet(failures, path)
+    if counts["rows"]:
+        log.warning("%d models failed; the reasons are in %s", counts["rows"], path)
+
+
 def _save_results(series: DataFrame, errors: DataFrame, path: str) -> DataFrame:
     status = F.col("status")
     outcome = F.when(status != TRAINABLE, status).when(F.isnull("blend_mae"), "failed").otherwise("trained")

@@ -9,7 +9,9 @@ from ordercast.models.packing import training_series, unpack
 from ordercast.operators.evaluation import best_trials
 from ordercast.operators.outliers import CLEANED
 from ordercast.plans import forecasting, retraining
+from ordercast.plans.outcomes import train_unrepaired
 from ordercast.plans.training import run_training_job
+from ordercast.plans.tuned_forecast import run_tuned_forecast_job
 from ordercast.queries.catalog import table, table_path
 from ordercast.queries.features import history_features, store_history_features
 from ordercast.schema import DEMAND
@@ -79,6 +81,12 @@ def ensemble_forecast(spark: SparkSession, data: str) -> DataFrame:
     return forecasting.forecast_history(_history(spark, data), holidays, scratch_path(spark, "forecast"))
 
 
+def tuned_forecast(spark: SparkSession, data: str) -> DataFrame:
+    """The next three months from stored models whose trees were tuned per product on past-only features."""
+    history, holidays = table_path(data, "monthly_history"), table_path(data, "public_holidays")
+    return run_tuned_forecast_job(spark, history, holidays, scratch_path(spark, "forecast"))
+
+
 def orders_to_forecast(spark: SparkSession, data: str) -> DataFrame:
     """A three-month forecast per product, starting from the raw order lines."""
     lines, holidays = table_path(data, "po_lines"), table_path(data, "public_holidays")
@@ -90,6 +98,11 @@ def train_all_series(spark: SparkSession, data: str) -> DataFrame:
     return run_training_job(spark, store_history_features(spark, data), scratch_path(spark, "training"))
 
 
+def training_outcomes(spark: SparkSession, data: str) -> DataFrame:
+    """Which models of each product train on its unrepaired history, why the others do not, and how they blend."""
+    return train_unrepaired(history_features(spark, data), scratch_path(spark, "training"))
+
+
 def score_saved_models(spark: SparkSession, data: str) -> DataFrame:
     """Store models fitted without each product's last three months, then score all months from the store."""
     age = F.row_number().over(DEMAND.whole.orderBy(F.desc("order_date")))
@@ -119,5 +132,5 @@ def _featured_series(spark: SparkSession, data: str) -> DataFrame:
 
 def _store_models(fitted: DataFrame) -> DataFrame:
     fitted = materialize(fitted)
-    save_parquet(ensemble.model_rows(fitted), scratch_path(fitted.sparkSession, "models"))
+    save_parquet(ensemble.model_rows(fitted, FeatureSettings()), scratch_path(fitted.sparkSession, "models"))
     return fitted

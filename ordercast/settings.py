@@ -1,6 +1,7 @@
 """The settings of the jobs, with their defaults."""
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 
 from ordercast.errors import SettingsError
 from ordercast.functions.periods import PERIODS
@@ -31,6 +32,10 @@ class FeatureSettings:
         _check(self.period in PERIODS, f"period must be one of {', '.join(PERIODS)}")
         _check(self.lags >= 0 and self.window >= 1, "lags must be at least 0 and window at least 1")
 
+    def to_json(self) -> str:
+        """The settings as they are stored with features and models."""
+        return json.dumps(asdict(self))
+
     @property
     def min_periods(self) -> int:
         """A shorter series has no row in which every lag is a real value."""
@@ -124,7 +129,7 @@ class WindowSettings:
 class NetworkSettings:
     """The global model and its training. ``heads`` applies to the attention family only.
 
-    The learning rate is high because an epoch averages many short runs instead of making one long one.
+    The learning rate starts high, because copies of the network are averaged, and falls when progress stalls.
     """
 
     family: str = "dense"

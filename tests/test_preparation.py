@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordercast.errors import SchemaError
+from ordercast.operators.encoding import apply_codes, learn_codes
 from ordercast.operators.folds import assign_folds, trainable_series
 from ordercast.operators.imputation import impute_target
 from ordercast.operators.outliers import split_outliers
@@ -77,3 +78,11 @@ def test_a_panel_of_unkeyed_text_records(spark):
 def test_samples_are_counted_without_being_built(spark, awkward_data):
     panel = demand_panel(spark, awkward_data)
     assert panel.sample_counts() == (panel.training_samples().count(), panel.validation_samples().count())
+
+
+def test_a_stored_code_list_gives_later_data_the_same_codes(spark, folder):
+    training = table_of(spark, [("m",), ("x",), (None,)], "supplier string")
+    learn_codes(training, "supplier").write.parquet(f"{folder}/codes")
+    later = table_of(spark, [("a",), ("x",), (None,)], "supplier string")
+    coded = apply_codes(later, spark.read.parquet(f"{folder}/codes"), "supplier", "supplier_code")
+    assert_rows(coded, [("a", 0), ("x", 2), (None, 0)])

@@ -5,19 +5,20 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from ordercast.errors import UnsafeOutputError
-from ordercast.models import boosted, ensemble
+from ordercast.errors import SettingsError, UnsafeOutputError
+from ordercast.models import boosted, ensemble, trees
 from ordercast.models.packing import training_series
 from ordercast.operators.features import add_features
 from ordercast.operators.folds import assign_folds
-from ordercast.plans import forecasting, retraining
+from ordercast.plans import forecasting, retraining, tuned_forecast
+from ordercast.plans.outcomes import train_unrepaired
 from ordercast.plans.training import run_training_job
-from ordercast.queries import evaluation_sql, features, models
+from ordercast.queries import evaluation_sql, features, models, preparation
 from ordercast.queries.catalog import table, table_path
 from ordercast.schema import DEMAND
 from ordercast.settings import BlendWeights, FeatureSettings, SearchSettings
 from ordercast.sources.model_store import ModelStore
-from tests.support import assert_rows, month_end, monthly, no_holidays, rows_of, run_sql
+from tests.support import assert_rows, month_end, monthly, no_holidays, rows_of, run_sql, table_of
 
 PAST_ONLY = FeatureSettings(include_current=False)
 WAVE = [50 + 20 * np.sin(month * np.pi / 6) + month for month in range(30)]
@@ -196,6 +197,8 @@ def test_training_covers_every_series(spark, data):
     for model in ("seasonal", "boosted", "blend"):
         assert trained[f"{model}_mae"].between(0, trained[f"{model}_rmse"] + 1e-12).all()
     assert trained.blend_mae.sum() < trained.seasonal_mae.sum()
+    spreads = preparation.outlier_split(spark, data).groupBy("subset", "product_id").agg(F.stddev_pop("quantity"))
+    assert trained.blend_rmse.sum() <= 0.8 * trained.merge(spreads.toPandas())["stddev_pop(quantity)"].sum()
 
 
 def test_no_series_depends_on_the_others_trained_with_it(spark, small_data, folder):
@@ -267,3 +270,104 @@ def test_a_new_month_retrains_the_products_that_have_it(spark, data):
            FROM (SELECT *, latest = max(latest) OVER () AS changed FROM products) WHERE n >= 4""",
     )
     assert_rows(models.retrain_changed_series(spark, data).drop("ds", "yhat"), expected)
+
+
+def test_the_season_removes_a_quarter_of_a_lines_error_on_long_series(spark, data):
+    fitted = models.seasonal_fit(spark, data).withColumn("day", F.unix_date("order_date")).toPandas()
+    long = [series for _, series in fitted.groupby("product_id") if len(series) >= 48]
+    lines = (np.polyval(np.polyfit(series.day, series.quantity, 1), series.day) for series in long)
+    lined = pd.concat(series.assign(line=line) for series, line in zip(long, lines))
+    assert miss(lined, actual="quantity").mean() <= 0.75 * miss(lined, "line", "quantity").mean()
+
+
+def test_a_backtest_reports_each_products_mean_fold_errors(spark, folder):
+    rows = [("a", 0, 5.0, 2.0), ("a", 1, 1.0, 2.0), ("a", 1, 9.0, 2.0), ("b", 0, 1.0, 1.0)]
+    forecasting.save_backtest(table_of(spark, rows, "product_id string, fold int, actual double, yhat double"), folder)
+    assert_rows(spark.read.parquet(f"{folder}/errors"), [("a", 2, 3.5, 4.0), ("b", 1, 0.0, 0.0)])
+
+
+def test_a_restart_notices_appended_orders(spark, small_data, folder):
+    lines = table(spark, small_data, "po_lines")
+    paths = f"{folder}/lines", table_path(small_data, "public_holidays"), f"{folder}/run"
+    lines.where("orderdate < 45292").write.parquet(paths[0])
+    forecasting.run_forecast_job(spark, *paths)
+    lines.where("orderdate >= 45292").write.mode("append").parquet(paths[0])
+    with pytest.raises(UnsafeOutputError, match="inputs"):
+        forecasting.run_forecast_job(spark, *paths)
+
+
+def test_missing_features_of_one_product_leave_all_other_models_byte_identical(spark, folder):
+    def train(rows, name):
+        rows.write.parquet(f"{folder}/{name}/features")
+        run_training_job(spark, f"{folder}/{name}/features", f"{folder}/{name}", search=SearchSettings(2))
+        stored = ModelStore(spark, f"{folder}/{name}/models").read().collect()
+        return {(model.product_id, model.subset, model.model_type): model.payload for model in stored}
+
+    rows = add_features(monthly(spark, **{f"p{n}": np.roll(WAVE, n) for n in range(30)}), no_holidays(spark))
+    spoiled = (F.col("product_id") == "p3") & (F.col("month") % 3 == 0)
+    gaps = {"lag_1": None, "lag_2": float("nan"), "rolling_std": float("inf")}
+    before = train(rows, "sound")
+    damaged = rows.withColumns({name: F.when(spoiled, gap).otherwise(rows[name]) for name, gap in gaps.items()})
+    after = train(damaged, "damaged")
+    assert [key for key in before if before[key] != after[key]] == [("p3", "cleaned", "boosted")]
+
+
+def test_a_lone_good_model_is_kept_and_the_others_failure_is_explained(spark, folder):
+    add_features(monthly(spark, wave=WAVE), no_holidays(spark)).write.parquet(f"{folder}/features")
+    too_fast = SearchSettings(1, learning_rate=(2, 2))
+    result = run_training_job(spark, f"{folder}/features", folder, search=too_fast).first()
+    assert (result.status, result.boosted_mae) == ("trained", None) and result.blend_mae < result.seasonal_mae
+    assert_rows(ModelStore(spark, f"{folder}/models").read().select("model_type"), [("seasonal",)])
+    failures = spark.read.parquet(f"{folder}/failures")
+    assert_rows(failures, [("cleaned", "wave", "boosted", "overflow_or_unusable_settings")])
+
+
+def test_an_unforeseen_error_fails_only_its_own_series(monkeypatch):
+    fit_models = trees.fit_models
+
+    def fail_on_13(inputs, targets, settings):
+        if any(13 in target for target in targets):
+            raise MemoryError("made up for the test")
+        return fit_models(inputs, targets, settings)
+
+    monkeypatch.setattr(trees, "fit_models", fail_on_13)
+    targets = list(np.arange(20.0).reshape(5, 4))
+    attempts = boosted._attempts([target[:, None] for target in targets], targets, np.tile([5, 0.3, 2, 1], (5, 1)))
+    assert [error for _, error in attempts] == [None, None, None, "MemoryError: made up for the test", None]
+    assert all(bool(model) != bool(error) for model, error in attempts)
+
+
+def test_every_model_of_unrepaired_history_is_accounted_for(spark, folder):
+    odd = {"two": [1, 2], "three": [1, 2, 3], "late": [None, None, 1, 2], "gap": [*WAVE, None]}
+    history = monthly(spark, **odd, **{f"sound{n}": WAVE for n in range(20)})
+    outcomes = train_unrepaired(add_features(history, no_holidays(spark)), folder)
+    skipped = {"two": "too_few_rows", "three": "too_few_for_folds", "late": "no_valid_fold"}
+    weights = {"seasonal": 0.3, "boosted": 0.7}
+    expected = [(product, kind, "skipped", reason, 0.0) for product, reason in skipped.items() for kind in weights]
+    expected += [("gap", "boosted", "failed", "missing_target", 0.0)]
+    trained = [("gap", "seasonal", "trained", None, 1.0)]
+    trained += [(f"sound{n}", kind, "trained", None, weight) for n in range(20) for kind, weight in weights.items()]
+    assert_rows(outcomes.drop("rmse", "blend_rmse"), expected + trained)
+    assert_rows(spark.read.parquet(f"{folder}/models").select("product_id", "model_type"), [row[:2] for row in trained])
+    rows = outcomes.toPandas()
+    assert (rows.rmse.notna() == (rows.status == "trained")).all() and rows.rmse.max() < np.std(WAVE)
+    assert (rows[rows.weight == 1].rmse == rows[rows.weight == 1].blend_rmse).all()
+    assert not (rows.blend_rmse > (rows.weight * rows.rmse).groupby(rows.product_id).transform("sum")).any()
+
+
+def test_tuned_forecasts_from_the_store_beat_repeating_the_last_month(spark, data, known, folder, monkeypatch):
+    aged = known.withColumn("age", F.row_number().over(DEMAND.whole.orderBy(F.desc("order_date"))))
+    paths = f"{folder}/history", table_path(data, "public_holidays")
+    aged.where("age > 3").write.parquet(paths[0])
+    tuned = tuned_forecast.run_tuned_forecast_job(spark, *paths, folder)
+    rows, forecasts = aged.where("long").toPandas(), tuned.toPandas()
+    held_out = forecasts.merge(rows.rename(columns={"order_date": "ds", "quantity": "actual"}))
+    held_out["last"] = held_out.product_id.map(rows[rows.age == 4].set_index("product_id").quantity)
+    assert len(held_out) > 45 and miss(held_out).mean() < 0.9 * miss(held_out, "last").mean()
+    assert forecasts.n_estimators.nunique() > 3 and np.isfinite(forecasts.backtest_mae).all()
+
+    monkeypatch.setattr(ensemble, "fit", None)
+    again = tuned_forecast.run_stored_forecast_job(spark, *paths, f"{folder}/models", f"{folder}/again")
+    assert rows_of(again) == rows_of(tuned.select(again.columns))
+    with pytest.raises(SettingsError, match="were fitted on features"):
+        forecasting.score_features(features.feature_matrix(spark, data), f"{folder}/models", settings=PAST_ONLY)
