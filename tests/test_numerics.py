@@ -5,8 +5,8 @@ import pytest
 
 from ordercast.models import curve, trees
 from ordercast.models.boosted import trial_settings
-from ordercast.models.early_stopping import best_epoch, epochs_run
-from ordercast.models.networks import FAMILIES
+from ordercast.models.early_stopping import best_epoch, epochs_run, learning_rate
+from ordercast.models.networks import CALENDAR_SIZE, FAMILIES
 from ordercast.settings import NetworkSettings, SearchSettings, WindowSettings
 from tests.support import month_end
 
@@ -97,10 +97,10 @@ def test_gradients_equal_finite_differences(family):
     random = np.random.default_rng(0)
     network = FAMILIES[family](NetworkSettings(family, hidden_size=8, heads=2), WindowSettings(6, 3), context_size=4)
     history, context, direction = random.normal(size=(5, 6)), random.normal(size=(5, 4)), random.normal(size=(5, 3, 7))
-    history[0, :3] = np.nan
+    history[0, :3], days_ahead = np.nan, random.normal(size=(5, 3, CALENDAR_SIZE))
 
     def run(weights):
-        return network.forward(network.views(weights), history, context, np.random.default_rng(1))
+        return network.forward(network.views(weights), history, context, days_ahead, np.random.default_rng(1))
 
     weights = network.initial_weights()
     steps = 1e-6 * np.eye(len(weights))
@@ -128,3 +128,21 @@ def test_trials_differ_and_cover_their_ranges():
 def test_early_stopping(losses, run, best):
     assert epochs_run(losses, NetworkSettings()) == run
     assert best_epoch(losses[:run]) == best
+
+
+def test_the_learning_rate_falls_only_when_the_loss_stalls():
+    rates = [learning_rate(losses, NetworkSettings()) for losses in ([], [3, 2, 1], [3, 2, 2], [3, 2, 2, 1], [1, 3, 2])]
+    assert rates[0] == rates[1] > rates[2] == rates[3] > rates[4]
+
+
+@pytest.mark.parametrize("missing", [np.nan, np.inf, -np.inf])
+def test_a_missing_input_leaves_the_trees_of_other_series_as_they_are(missing):
+    settings = np.tile([20, 0.3, 4, 1], (4, 1))
+    for seed in range(20):
+        random = np.random.default_rng(seed)
+        inputs, targets = random.normal(size=(4, 12, 3)), random.normal(size=(4, 12))
+        before = trees.fit_models(list(inputs), list(targets), settings)
+        inputs[1, random.integers(12, size=3), random.integers(3, size=3)] = missing
+        after = trees.fit_models(list(inputs), list(targets), settings)
+        assert [after[n] for n in (0, 2, 3)] == [before[n] for n in (0, 2, 3)]
+        assert np.var(targets[1] - trees.predict(after[1], inputs[1])) < 0.1 * np.var(targets[1])

@@ -48,3 +48,8 @@ def test_a_preview_sorts_nothing_but_its_own_rows(spark, small_data):
 
 def test_each_tuning_fit_runs_once(spark, small_data):
     assert plan_of(models.tune_boosted(spark, small_data)).count("_fit_and_predict(") == 1
+
+
+def test_validation_cuts_each_series_to_its_tail_before_filling_in_days(spark, small_data):
+    below_expansion = plan_of(preparation.validation_samples(spark, small_data)).partition("Generate")[2]
+    assert re.search(r"Filter .*date_sub\(_last#\d+, 43\)", below_expansion)
