@@ -9,10 +9,10 @@ from ordercast.functions.periods import end_of_period
 from ordercast.operators.cleaning import is_complete, typed_order_lines
 from ordercast.operators.features import feature_table, with_span
 from ordercast.operators.resample import period_totals
-from ordercast.session import materialize
+from ordercast.session import scratch_path
 from ordercast.settings import FeatureSettings
 from ordercast.sources.keyed_table import KeyedTable
-from ordercast.sources.tables import parse_schema
+from ordercast.sources.tables import parse_schema, save_parquet
 
 _KEY = ["product_id", "order_date"]
 _TOTALS = "product_id string, order_date date, quantity double"
@@ -38,7 +38,7 @@ class IncrementalFeatures:
     ) -> "IncrementalFeatures":
         """The tables in ``folder``, which start out empty."""
         spark = holidays.sparkSession
-        totals = KeyedTable.open_or_create(spark, f"{folder}/totals", parse_schema(_TOTALS), _KEY)
+        totals = KeyedTable.open_or_create(spark, f"{folder}/totals", parse_schema(_TOTALS), _KEY, bucket_by=_KEY[0])
         schema = feature_table(with_span(totals.read(), settings.period), holidays, settings).schema
         features = KeyedTable.open_or_create(spark, f"{folder}/features", schema, _KEY)
         return cls(folder, holidays, settings, totals, features)
@@ -47,7 +47,8 @@ class IncrementalFeatures:
         """Take in new, late and repeated order lines. Returns the products whose features were rebuilt."""
         typed, period = typed_order_lines(raw_lines), self.settings.period
         batch = typed.where(is_complete(typed))
-        touched = materialize(period_totals(batch, period).select(*_KEY))
+        # Stored as a table, the touched periods have a known size, and Spark broadcasts them if they are few.
+        touched = save_parquet(period_totals(batch, period).select(*_KEY), scratch_path(batch.sparkSession, "touched"))
         # Stored lines are sorted by day, so that this bound skips the history that the batch cannot touch.
         untouched_until = touched.agg(end_of_period(F.min("order_date"), period, ahead=-1)).first()[0]
         reachable = F.col("order_date") > F.lit(untouched_until).cast("date")
@@ -56,11 +57,13 @@ class IncrementalFeatures:
             batch.sparkSession, f"{self.folder}/lines", batch.schema, batch.columns, insert_only=True
         )
         lines.insert(batch.distinct(), among=reachable, sort_by=["order_date"])
-        return self.merge_totals(period_totals(lines.read().where(reachable), period).join(touched, _KEY))
+        by_period = lines.read(reachable).withColumn("order_date", end_of_period(F.col("order_date"), period))
+        return self.merge_totals(period_totals(by_period.join(touched, _KEY, "left_semi"), period))
 
     def merge_totals(self, changed: DataFrame) -> DataFrame:
         """Take in the new values of some period totals. Returns the products whose features were rebuilt."""
         products = self.totals.upsert(changed, unique=True).select("product_id").distinct()
-        history = with_span(self.totals.read().join(products, "product_id", "left_semi"), self.settings.period)
+        totals = self.totals.read(self.totals.near(products)).join(products, "product_id", "left_semi")
+        history = with_span(totals, self.settings.period)
         self.features.upsert(feature_table(history, self.holidays, self.settings), unique=True)
         return products

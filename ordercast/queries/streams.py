@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordercast.models.global_model import GlobalModel
+from ordercast.operators.panel import DailyPanel
 from ordercast.plans.records import store_records
 from ordercast.queries.catalog import table, table_path
 from ordercast.session import scratch_path
 from ordercast.sources.feature_store import FeatureTable
 from ordercast.sources.order_files import UPLOAD_SCHEMA
-from ordercast.streaming import demand, monitoring, orders
+from ordercast.streaming import demand, forecasts, monitoring, orders
 from ordercast.streaming.runtime import read_stream
 
 _SCHEMAS = {
@@ -68,8 +70,18 @@ def stream_feed_health(spark: SparkSession, data: str) -> DataFrame:
 
 def stream_forecast_errors(spark: SparkSession, data: str) -> DataFrame:
     """Forecast errors per model and month, from separate streams of predictions and actuals."""
-    forecasts, history = _stream(spark, data, "model_forecasts"), _stream(spark, data, "monthly_history")
-    return monitoring.track_forecast_errors(forecasts, history, _folder(spark)).finish()
+    predictions, history = _stream(spark, data, "model_forecasts"), _stream(spark, data, "monthly_history")
+    return monitoring.track_forecast_errors(predictions, history, _folder(spark)).finish()
+
+
+def stream_forecast_refresh(spark: SparkSession, data: str) -> DataFrame:
+    """Each product's 14-day forecast from one saved model, kept current through a stream of corrections."""
+    folder = _folder(spark)
+    stored = store_records(table(spark, data, "demand_records"), FeatureTable(folder), True, bucket_by="product_id")
+    model = GlobalModel.train(DailyPanel.of(stored.read()), f"{folder}/model")
+    current = forecasts.refresh_forecasts(_stream(spark, data, "demand_updates"), stored, model, folder).finish()
+    history = ["history_length", "history_quantity", "refreshed"]
+    return current.select("product_id", "step", "ds", *history, "yhat", "quantiles")
 
 
 def _stream(spark: SparkSession, data: str, name: str) -> DataFrame:

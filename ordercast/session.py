@@ -60,6 +60,19 @@ def cached(table: DataFrame) -> Iterator[DataFrame]:
         table.unpersist()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply, for a while, those of the ``settings`` that the session leaves open."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to give work that is small in bytes but heavy in computation.
 

@@ -13,7 +13,7 @@ from ordercast.plans.records import apply_updates
 from ordercast.session import cached
 from ordercast.settings import WindowSettings
 from ordercast.sources.keyed_table import KeyedTable
-from ordercast.sources.tables import empty_table, parse_schema, save_once
+from ordercast.sources.tables import empty_table, parse_schema
 from ordercast.streaming.runtime import StreamJob, start
 
 RECORD_SCHEMA = "order_date date, product_id string, order_number string, supplier string, quantity double"
@@ -44,19 +44,18 @@ def alert_on_outliers(updates: DataFrame, history: DataFrame, folder: str, inter
     The fences are stored on the first start, so neither updates nor a restart ever move them.
     """
     spark, key = updates.sparkSession, ["product_id"]
-    limits = save_once(
-        spark,
-        f"{folder}/fences",
-        lambda: group_fences(history, Grouping.measure(history, key), "quantity", MIN_ROWS_FOR_FENCES),
-    )
+    schema = group_fences(history, Grouping(tuple(key), hot=()), "quantity", MIN_ROWS_FOR_FENCES).schema
+    fences = KeyedTable.open_or_create(spark, f"{folder}/fences", schema, key, insert_only=True, bucket_by="product_id")
+    if not fences.is_written():
+        fences.insert(group_fences(history, Grouping.measure(history, key), "quantity", MIN_ROWS_FOR_FENCES))
     alerts = KeyedTable.open_or_create(
-        spark, f"{folder}/alerts", parse_schema(_ALERTS), ["update_id"], insert_only=True
+        spark, f"{folder}/alerts", parse_schema(_ALERTS), ["update_id"], insert_only=True, bucket_by="update_id"
     )
 
     def check(batch: DataFrame, _: int) -> None:
         with cached(batch):
-            unusual = outside_fences(batch, limits, Grouping.measure(batch, key), "quantity")
-            alerts.insert(unusual.distinct())
+            unusual = outside_fences(batch, fences.read(fences.near(batch)), Grouping.measure(batch, key), "quantity")
+            alerts.insert(unusual.distinct(), among=alerts.near(unusual))
 
     candidates = updates.select("update_id", "product_id", "order_date", "quantity")
     return StreamJob(start(candidates, check, folder, interval), alerts.read)
@@ -71,11 +70,12 @@ def keep_latest_history(
     """
     spark = records.sparkSession
     schema = summarize(empty_table(spark, records.schema), window).schema
-    table = KeyedTable.open_or_create(spark, f"{folder}/products", schema, ["product_id"])
+    table = KeyedTable.open_or_create(spark, f"{folder}/products", schema, ["product_id"], bucket_by="product_id")
 
     def merge(batch: DataFrame, _: int) -> None:
         with cached(batch):
-            known = table.read().join(batch.select("product_id").distinct(), "product_id", "left_semi")
+            products = batch.select("product_id").distinct()
+            known = table.read(table.near(batch)).join(products, "product_id", "left_semi")
             table.upsert(summarize(as_records(known).unionByName(batch), window), unique=True)
 
     days = records.select("product_id", "order_date", "supplier", "quantity")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ordercast.operators.cleaning import is_complete, triage_export, typed_order_lines
 from ordercast.operators.resample import period_totals
 from ordercast.plans.incremental_features import IncrementalFeatures
+from ordercast.schema import column_named
 from ordercast.session import cached
 from ordercast.settings import FeatureSettings
 from ordercast.sources.keyed_table import KeyedTable
@@ -93,6 +94,10 @@ def keep_features(
 
 
 def _new_lines(raw: DataFrame) -> DataFrame:
-    # State compares bytes, and adding 0 turns -0 into 0.
+    """The product, day and quantity of each distinct clean line. The state holds one 32-byte digest per line."""
+    # Adding 0 turns -0 into 0, and the lengths keep one cell's end from passing for the next one's start.
     lines = typed_order_lines(raw).withColumn("quantity", F.col("quantity") + 0.0)
-    return drop_repeats(lines.where(is_complete(lines)))
+    cells = [column_named(name).cast("string") for name in lines.columns]
+    digest = F.unhex(F.sha2(F.concat_ws(" ", *map(F.octet_length, cells), *cells), 256))
+    narrow = lines.where(is_complete(lines)).select(digest.alias("digest"), "product_id", "order_date", "quantity")
+    return drop_repeats(narrow, ["digest"])

@@ -2,7 +2,6 @@
 
 import re
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ordercast.session import task_count
+from ordercast.session import default_settings, task_count
 from ordercast.sources import filesystem
 from ordercast.sources.tables import load, read_if_present, save_parquet
 
@@ -100,18 +99,6 @@ def start(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
     spark = stream.sparkSession
-    with _defaults(spark, _STATE_DEFAULTS | {"spark.sql.shuffle.partitions": str(task_count(spark))}):
+    # A query copies the session's settings when it starts.
+    with default_settings(spark, _STATE_DEFAULTS | {"spark.sql.shuffle.partitions": str(task_count(spark))}):
         return writer.option("checkpointLocation", f"{folder}/_checkpoint").start()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, for as long as a starting query takes to copy them."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

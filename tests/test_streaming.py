@@ -7,12 +7,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ordercast.models.global_model import GlobalModel
+from ordercast.operators.panel import DailyPanel
 from ordercast.plans.records import store_records
 from ordercast.queries import features_sql, records_sql, streams, streams_sql
 from ordercast.queries.catalog import table, table_path
+from ordercast.settings import NetworkSettings
 from ordercast.sources.feature_store import FeatureTable
 from ordercast.sources.order_files import UPLOAD_SCHEMA
-from ordercast.streaming import demand, monitoring, orders, runtime
+from ordercast.streaming import demand, forecasts, monitoring, orders, runtime
 from tests.support import assert_matches_sql, assert_rows, rows_of
 
 
@@ -78,6 +81,8 @@ def test_daily_demand(replay):
     lines = replay.stream("po_lines", orders.ORDER_LINE_SCHEMA)
     totals = replay.run(orders, lambda: orders.keep_daily_demand(lines, replay.output))
     assert_matches_sql(totals, replay.data, streams_sql.DAILY_TOTALS)
+    state = replay.spark.read.format("statestore").option("operatorId", 1).load(f"{replay.output}/_checkpoint")
+    assert {tuple(map(len, row["key"])) for row in state.collect()} == {(32,)}
 
 
 def test_monthly_features(replay):
@@ -105,6 +110,44 @@ def test_latest_history(replay):
     assert_matches_sql(latest, replay.data, streams_sql.LATEST_HISTORY)
 
 
+def test_refreshed_forecasts_equal_those_of_the_final_table(replay):
+    stored = store_records(replay.static("demand_records"), FeatureTable(replay.output), bucket_by="product_id")
+    model = GlobalModel.train(DailyPanel.of(stored.read()), f"{replay.folder}/model", NetworkSettings(max_epochs=1))
+    updates = replay.stream("demand_updates", demand.UPDATE_SCHEMA)
+    current = replay.run(forecasts, lambda: forecasts.refresh_forecasts(updates, stored, model, replay.output))
+    assert_matches_sql(stored.read(), replay.data, records_sql.RECORDS_WITH_LATEST_CHANGE)
+    assert_rows(current.drop("refreshed"), rows_of(model.forecast(DailyPanel.of(stored.read()))))
+    touched = {row.product_id for row in replay.static("demand_updates").dropna(subset=["order_date"]).collect()}
+    assert all(row.refreshed == (row.product_id in touched) for row in current.collect())
+
+
+@pytest.mark.parametrize("kept", ["products", "fences", "totals"])
+def test_a_batch_of_one_product_reads_only_its_bucket(spark, small_data, tmp_path, kept):
+    inbox, output = str(tmp_path / "inbox"), str(tmp_path / "job")
+    history, holidays = table(spark, small_data, "demand_records"), table(spark, small_data, "public_holidays")
+    name, product, start_job = {
+        "products": ("demand_records", "product_id", lambda rows: demand.keep_latest_history(rows, output)),
+        "fences": ("demand_updates", "product_id", lambda rows: demand.alert_on_outliers(rows, history, output)),
+        "totals": ("po_lines", "skuname", lambda rows: orders.keep_features(rows, holidays, output)),
+    }[kept]
+    rows = table(spark, small_data, name)
+
+    def deliver(batch):
+        batch.write.mode("append").parquet(inbox)
+        start_job(runtime.read_stream(spark, inbox, rows.schema)).query.awaitTermination()
+
+    deliver(rows)
+    one = rows.dropna().limit(1)
+    own = one.first()[product]
+    files = Path(output, kept).rglob("*.parquet")
+    others = [file for file in files if own not in pq.read_table(file)["product_id"].to_pylist()]
+    assert others
+    for file in others:
+        # Corrupted on purpose, so that reading any other bucket fails the batch.
+        file.write_bytes(b"not Parquet")
+    deliver(one)
+
+
 def test_feed_health(replay):
     feed = replay.stream("demand_feed", monitoring.FEED_SCHEMA)
     health = replay.run(monitoring, lambda: monitoring.watch_feed_health(feed, replay.output))
@@ -112,9 +155,9 @@ def test_feed_health(replay):
 
 
 def test_forecast_errors(replay):
-    forecasts = replay.stream("model_forecasts", monitoring.FORECAST_SCHEMA)
+    predictions = replay.stream("model_forecasts", monitoring.FORECAST_SCHEMA)
     history = replay.stream("monthly_history", monitoring.HISTORY_SCHEMA)
-    errors = replay.run(monitoring, lambda: monitoring.track_forecast_errors(forecasts, history, replay.output))
+    errors = replay.run(monitoring, lambda: monitoring.track_forecast_errors(predictions, history, replay.output))
     assert_matches_sql(errors, replay.data, streams_sql.MONTHLY_FORECAST_ERRORS)
 
 
