@@ -4,12 +4,26 @@ import argparse
 import logging
 from collections.abc import Sequence
 from dataclasses import fields
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from ordercast.errors import OrdercastError
+from ordercast.models.global_model import GlobalModel
 from ordercast.operators.roles import Roles
-from ordercast.plans import audit, features, forecasting, global_forecast, intake, records, retraining, training
+from ordercast.plans import (
+    audit,
+    daily_forecast,
+    features,
+    forecasting,
+    global_forecast,
+    intake,
+    outcomes,
+    records,
+    retraining,
+    training,
+    tuned_forecast,
+)
 from ordercast.plans.incremental_features import IncrementalFeatures
 from ordercast.schema import DEMAND, Series
 from ordercast.session import build_session
@@ -23,9 +37,10 @@ from ordercast.settings import (
 )
 from ordercast.sources.by_suffix import read_table
 from ordercast.sources.feature_store import FeatureTable
+from ordercast.sources.filesystem import require_apart
 from ordercast.sources.keyed_table import KeyedTable
 from ordercast.sources.order_files import UPLOAD_SCHEMA
-from ordercast.streaming import demand, monitoring, orders
+from ordercast.streaming import demand, forecasts, monitoring, orders
 from ordercast.streaming.runtime import read_stream
 
 log = logging.getLogger(__name__)
@@ -37,7 +52,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("ordercast").setLevel(options.log_level)
     try:
-        options.run(spark or build_session(), options)
+        spark = spark or build_session()
+        require_apart(spark, [getattr(options, name) for name in options.reads], [getattr(options, "folder", None)])
+        options.run(spark, options)
     except OrdercastError as error:
         log.error("%s", error)
         return 1
@@ -94,8 +111,28 @@ def _train(spark, options):
     training.run_training_job(spark, options.features, options.output, *settings)
 
 
+def _train_unrepaired(spark, options):
+    """Fit both models per product without imputing, and record what became of each."""
+    settings = _settings(FoldSettings, options), _settings(BlendWeights, options)
+    outcomes.train_unrepaired(features.read_features(spark, options.features), options.folder, *settings)
+
+
+def _tune(spark, options):
+    """Tune, fit and store two models per product on past-only features."""
+    settings = (_settings(kind, options) for kind in (SearchSettings, FoldSettings, FeatureSettings))
+    tuned_forecast.run_tuning_job(spark, options.history, options.holidays, options.models, *settings)
+
+
+def _forecast_stored(spark, options):
+    """Forecast each product from stored models, without fitting."""
+    paths = options.history, options.holidays, options.models, options.folder
+    settings = _settings(BlendWeights, options), _settings(FeatureSettings, options)
+    tuned_forecast.run_stored_forecast_job(spark, *paths, options.horizon, *settings)
+
+
 def _retrain(spark, options):
     """Retrain and register the products whose monthly history changed."""
+    require_apart(spark, [options.history], [options.registry])
     retraining.retrain_changed(read_table(spark, options.history), options.registry, options.run_no)
 
 
@@ -124,6 +161,12 @@ def _score_global(spark, options):
     global_forecast.run_global_scoring_job(spark, _demand(options), options.model, options.output)
 
 
+def _forecast_daily(spark, options):
+    """Go from a text export through the audit and the global model to daily demand ranges."""
+    settings = _settings(WindowSettings, options), _settings(NetworkSettings, options)
+    daily_forecast.run_daily_forecast_job(spark, options.export, options.folder, _table(options), *settings)
+
+
 def _stream_files(spark, options):
     """Load each distinct uploaded file once, as uploads arrive."""
     uploads = read_stream(spark, options.inbox, UPLOAD_SCHEMA)
@@ -156,6 +199,13 @@ def _stream_updates(spark, options):
     demand.upsert_records(updates, table, options.folder, options.interval).finish()
 
 
+def _stream_forecasts(spark, options):
+    """Apply arriving corrections to a demand table, and keep a saved global model's forecasts current."""
+    updates = read_stream(spark, options.inbox, demand.UPDATE_SCHEMA)
+    table, model = KeyedTable.open(spark, _table(options).path), GlobalModel.load(spark, options.model)
+    forecasts.refresh_forecasts(updates, table, model, options.folder, options.interval).finish()
+
+
 def _stream_alerts(spark, options):
     """Raise an alert for each arriving update outside its product's historical fences."""
     updates = read_stream(spark, options.inbox, demand.UPDATE_SCHEMA)
@@ -186,9 +236,11 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--log-level", default="INFO", choices=["DEBUG", "INFO", "WARNING", "ERROR"])
     jobs = parser.add_subparsers(required=True, metavar="job")
 
-    def job(name: str, run, paths: str, *settings: type) -> argparse.ArgumentParser:
+    def job(name: str, run, paths: str, *settings: type, owns_folder: bool = False) -> argparse.ArgumentParser:
+        """A job that is handed tables cannot compare paths itself. If it ``owns_folder``, that is done for it."""
         command = jobs.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run)
+        inputs = [path for path in paths.split() if path not in ("root", "folder")]
+        command.set_defaults(run=run, reads=inputs if owns_folder else [])
         for path in paths.split():
             command.add_argument(path)
         for kind in settings:
@@ -202,13 +254,19 @@ def _parser() -> argparse.ArgumentParser:
     job("audit", _audit, "root output", FeatureTable, Roles)
     job("features", _features, "lines holidays output", FeatureSettings)
     job("workbook-features", _workbook_features, "workbooks holidays output intake", FeatureSettings)
-    job("merge-lines", _merge_lines, "lines holidays folder", FeatureSettings)
+    job("merge-lines", _merge_lines, "lines holidays folder", FeatureSettings, owns_folder=True)
     job("train", _train, "features output", FoldSettings, SearchSettings, BlendWeights, FeatureSettings)
     job("retrain", _retrain, "history registry").add_argument("--run-no", type=int, required=True)
-    forecast = job("forecast", _forecast, "lines holidays folder", BlendWeights, FeatureSettings)
-    forecast.add_argument("--horizon", type=int, default=3)
+    job("train-unrepaired", _train_unrepaired, "features folder", FoldSettings, BlendWeights, owns_folder=True)
+    job("tune", _tune, "history holidays models", SearchSettings, FoldSettings, FeatureSettings)
+    for command in (
+        job("forecast", _forecast, "lines holidays folder", BlendWeights, FeatureSettings),
+        job("forecast-stored", _forecast_stored, "history holidays models folder", BlendWeights, FeatureSettings),
+    ):
+        command.add_argument("--horizon", type=int, default=3)
     job("score", _score, "features models output", BlendWeights, FeatureSettings)
 
+    job("forecast-daily", _forecast_daily, "export root folder", FeatureTable, WindowSettings, NetworkSettings)
     train = job("train-global", _train_global, "root folder registry", FeatureTable, WindowSettings, NetworkSettings)
     train.add_argument("--model-name", default=global_forecast.MODEL_NAME)
     train.add_argument("--model-version", default=global_forecast.MODEL_VERSION)
@@ -219,16 +277,18 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--target", default=DEMAND.target)
         command.add_argument("--attributes", nargs="*", default=["supplier"])
 
+    stream = partial(job, owns_folder=True)
     for command in (
-        job("stream-files", _stream_files, "inbox folder"),
-        job("stream-export", _stream_export, "inbox folder"),
-        job("stream-demand", _stream_demand, "inbox folder"),
-        job("stream-features", _stream_features, "inbox holidays folder", FeatureSettings),
-        job("stream-updates", _stream_updates, "inbox root folder", FeatureTable),
-        job("stream-alerts", _stream_alerts, "inbox history folder"),
-        job("stream-history", _stream_history, "inbox folder", WindowSettings),
-        job("stream-health", _stream_health, "inbox folder"),
-        job("stream-errors", _stream_errors, "inbox actuals folder"),
+        stream("stream-files", _stream_files, "inbox folder"),
+        stream("stream-export", _stream_export, "inbox folder"),
+        stream("stream-demand", _stream_demand, "inbox folder"),
+        stream("stream-features", _stream_features, "inbox holidays folder", FeatureSettings),
+        stream("stream-updates", _stream_updates, "inbox root folder", FeatureTable),
+        stream("stream-forecasts", _stream_forecasts, "inbox root model folder", FeatureTable),
+        stream("stream-alerts", _stream_alerts, "inbox history folder"),
+        stream("stream-history", _stream_history, "inbox folder", WindowSettings),
+        stream("stream-health", _stream_health, "inbox folder"),
+        stream("stream-errors", _stream_errors, "inbox actuals folder"),
     ):
         command.add_argument("--interval", help="keep running, e.g. '1 minute'; by default stop once caught up")
     return parser
