@@ -8,6 +8,7 @@ import unicodedata
 from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow.compute as pc
@@ -98,9 +99,7 @@ def estimate_models(counts: DataFrame, order: int, max_grams: int) -> dict[str,
     for length in range(order - 1, 0, -1):
         suffix = F.col("gram").bitwiseAND(_mask(length)).alias("gram")
         levels.append(levels[-1].groupBy("lang", F.lit(length).alias("length"), suffix).count())
-    table = levels[0]
-    for level in levels[1:]:
-        table = table.unionByName(level)
+    table = reduce(DataFrame.unionByName, levels)
     context = Window.partitionBy("lang", "length", F.shiftrightunsigned("gram", _BITS))
     sized = table.withColumns({"total": F.sum("count").over(context), "magnitude": F.ceil(F.log2("count"))})
     sized = stored(sized, "character-grams")
@@ -110,8 +109,8 @@ def estimate_models(counts: DataFrame, order: int, max_grams: int) -> dict[str,
         histograms[lang][length, magnitude] = grams
     if not histograms:
         return {}
-    floors = [F.lit(value) for lang, sizes in histograms.items() for value in (lang, _least_magnitude(sizes, max_grams))]
-    kept = sized.where(F.col("magnitude") >= F.create_map(*floors)[F.col("lang")]).toArrow()
+    floors = F.lit([_least_magnitude(sizes, max_grams) for sizes in histograms.values()])
+    kept = sized.where(F.col("magnitude") >= F.map_from_arrays(F.lit(list(histograms)), floors)[F.col("lang")]).toArrow()
 
     models = {}
     for lang, sizes in sorted(histograms.items()):

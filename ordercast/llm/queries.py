@@ -98,7 +98,8 @@ def quality_scores(spark: SparkSession, data: str) -> DataFrame:
     """Every document's probability of being prose, learned from heuristics alone, and whether it is kept."""
     docs = table(spark, data, "documents")
     scored = quality.score_quality(docs, quality.train_quality(docs))
-    return scored.select("doc_id", F.col("quality").alias("score"), (F.col("quality") >= quality.KEPT_FROM).alias("kept"))
+    score = F.col("quality")
+    return scored.select("doc_id", score.alias("score"), (score >= quality.KEPT_FROM).alias("kept"))
 
 
 def near_duplicate_documents(spark: SparkSession, data: str) -> DataFrame:

@@ -5,7 +5,6 @@ its bundle, frame and offset in that frame. Tasks write the bundles directly, un
 commits the index, and readers go by it, so whatever a lost or repeated task left behind is never read.
 """
 
-import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -111,8 +110,7 @@ def _revisits(payloads: DataFrame, min_bytes: int) -> DataFrame:
 
 
 def _bundle_location(spark: SparkSession, folder: str) -> str:
-    """The bundles' folder as Arrow names it."""
-    return re.sub("^s3[an]:", "s3:", filesystem.uri(spark, f"{folder}/bundles"))
+    return filesystem.arrow_uri(spark, f"{folder}/bundles")
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:

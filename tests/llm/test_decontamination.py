@@ -56,7 +56,8 @@ def test_the_filters_lose_and_invent_nothing(texts, items, window_words, contain
 def test_any_number_of_shards_gives_the_naive_result(spark, shard_bytes):
     rng, source = random.Random(3), unique_words("q", 60)
     items = [(number, " ".join(source[4 * number : 4 * number + 2 * number])) for number in range(12)]
-    texts = [" ".join([*source[rng.randrange(30) : rng.randrange(25, 60)], "x", *source[:9]]).upper() for _ in range(30)]
+    excerpts = [source[rng.randrange(30) : rng.randrange(25, 60)] for _ in range(30)]
+    texts = [" ".join([*excerpt, "x", *source[:9]]).upper() for excerpt in excerpts]
     options = ContaminationSettings(shard_bytes=shard_bytes)
     found = find_contamination(documents(spark, texts), table_of(spark, items * 2, ITEMS), options)
     for doc, (n_words, spans, item_ids, n_hit) in by_id(found, "n_words", "hit_spans", "item_ids", "n_hit").items():

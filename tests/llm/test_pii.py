@@ -90,7 +90,15 @@ def test_different_values_never_share_a_pseudonym():
 
 @pytest.mark.parametrize(
     "text",
-    ["4111111111111112", "2023-02-30", "300.1.2.3", "v1.2.3.4.5", "000-12-3456", "0.4111111111111111", "a @ b, 2.0, 1999"],
+    [
+        "4111111111111112",
+        "2023-02-30",
+        "300.1.2.3",
+        "v1.2.3.4.5",
+        "000-12-3456",
+        "0.4111111111111111",
+        "a @ b, 2.0, 1999",
+    ],
 )
 def test_look_alikes_stay(text):
     assert rewrite_text(text, KEY) == (text, [])
