@@ -54,12 +54,6 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toUri().getPath()
 
 
-def uri(spark: SparkSession, path: str) -> str:
-    """``path`` as an absolute URI, which means the same on every machine."""
-    filesystem, location = _resolve(spark, path)
-    return filesystem.makeQualified(location).toUri().toASCIIString()
-
-
 def arrow_uri(spark: SparkSession, path: str) -> str:
     """``path`` as an absolute URI by which Arrow finds it from any machine."""
     filesystem, location = _resolve(spark, path)
