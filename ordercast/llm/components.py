@@ -48,7 +48,9 @@ def _downwards(links: DataFrame) -> DataFrame:
 
 def _settled(links: DataFrame) -> DataFrame:
     """Let each task replace its own links by stars, which never changes what is connected, and store the result."""
-    return stored(map_batches(_downwards(links), _local_stars, "id long, other long").distinct(), "links")
+    # The stars depend on which links a task takes at once. Sorted, a retried task makes the same ones.
+    ordered = _downwards(links).sortWithinPartitions("other", "id")
+    return stored(map_batches(ordered, _local_stars, "id long, other long").distinct(), "links")
 
 
 def _local_stars(batches) -> Iterator[tuple]:

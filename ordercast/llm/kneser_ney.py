@@ -110,7 +110,8 @@ def estimate_models(counts: DataFrame, order: int, max_grams: int) -> dict[str,
     if not histograms:
         return {}
     floors = F.lit([_least_magnitude(sizes, max_grams) for sizes in histograms.values()])
-    kept = sized.where(F.col("magnitude") >= F.map_from_arrays(F.lit(list(histograms)), floors)[F.col("lang")]).toArrow()
+    floor = F.map_from_arrays(F.lit(list(histograms)), floors)[F.col("lang")]
+    kept = sized.where(F.col("magnitude") >= floor).toArrow()
 
     models = {}
     for lang, sizes in sorted(histograms.items()):
