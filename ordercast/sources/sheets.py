@@ -9,6 +9,7 @@ import posixpath
 import re
 import zipfile
 import zlib
+from codecs import BOM_UTF8
 from collections.abc import Container, Iterator
 from contextlib import suppress
 from datetime import datetime, timedelta
@@ -47,12 +48,15 @@ Row = tuple[int, dict[int, str]]
 
 def csv_rows(content: bytes) -> Iterator[Row]:
     """The records of a UTF-8 CSV file, which end with LF or CRLF."""
-    text = content.decode("utf-8-sig")
-    csv.field_size_limit(max(csv.field_size_limit(), len(text)))
+    source = io.BytesIO(content)
+    source.seek(len(BOM_UTF8) if content.startswith(BOM_UTF8) else 0)
+    lines = map(bytes.decode, source)
+    csv.field_size_limit(max(csv.field_size_limit(), len(content)))
     # A lone CR is data, but the csv module ends a record there. Valid UTF-8 never holds this stand-in.
     stand_in = "\ud800"
-    text, hidden = re.subn(r"\r(?!\n)", stand_in, text)
-    for number, fields in enumerate(csv.reader(io.StringIO(text, newline="")), start=1):
+    if hidden := re.search(rb"\r(?!\n)", content):
+        lines = (re.sub(r"\r(?!\n)", stand_in, line) for line in lines)
+    for number, fields in enumerate(csv.reader(lines), start=1):
         if hidden:
             fields = [field.replace(stand_in, "\r") for field in fields]
         yield number, {column: field for column, field in enumerate(fields) if field}
