@@ -5,16 +5,20 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordercast.session import scratch_path, task_count
+from ordercast.session import default_settings, scratch_path, task_count
 
 # A list of ids is broadcast up to this length, and shuffled beyond it.
 MAX_BROADCAST_IDS = 1_000_000
 
+# Once a table is stored, the shuffles that made it need not wait for a garbage collection to free their disk space.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def stored(table: DataFrame, purpose: str) -> DataFrame:
     """Write ``table`` to the shared folder and read it back, so that it outlives any executor."""
     path = scratch_path(table.sparkSession, purpose)
-    table.write.parquet(path)
+    with default_settings(table.sparkSession, _RELEASE_SHUFFLES):
+        table.write.parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
