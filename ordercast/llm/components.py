@@ -18,14 +18,14 @@ _BATCHES_AT_ONCE = 50
 def connected_components(links: DataFrame) -> DataFrame:
     """From links between ``id`` and ``other``: each ``id`` that reaches a smaller one, with that ``component_id``.
 
-    Large-star and small-star steps alternate until only stars are left (Kiveris et al., "Connected Components in
-    MapReduce and Beyond", 2014), which takes a number of steps logarithmic in practice. No step gathers a node's
-    links in one task, and each is stored, so that a lost executor costs one step at most.
+    Small-star and large-star steps alternate until only stars are left (Kiveris et al., "Connected Components in
+    MapReduce and Beyond", 2014), which takes a number of steps logarithmic in practice. The many links to a star's
+    centre never meet in one task, and each step is stored, so that a lost executor costs one step at most.
     """
-    edges = _settled(links)
+    edges = _small_star(links)
     while not _only_stars(edges):
-        edges = _settled(_small_star(_large_star(edges)))
-    return edges.withColumnRenamed("other", "component_id")
+        edges = _small_star(_large_star(edges))
+    return edges.groupBy("id").agg(F.min("other").alias("component_id"))
 
 
 def smallest_reachable(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -41,16 +41,11 @@ def smallest_reachable(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray,
     return nodes[moved], nodes[roots[moved]]
 
 
-def _downwards(links: DataFrame) -> DataFrame:
-    ordered = links.select(F.greatest("id", "other").alias("id"), F.least("id", "other").alias("other"))
-    return ordered.where(F.col("id") != F.col("other")).distinct()
-
-
-def _settled(links: DataFrame) -> DataFrame:
-    """Let each task replace its own links by stars, which never changes what is connected, and store the result."""
-    # The stars depend on which links a task takes at once. Sorted, a retried task makes the same ones.
-    ordered = _downwards(links).sortWithinPartitions("other", "id")
-    return stored(map_batches(ordered, _local_stars, "id long, other long").distinct(), "links")
+def _small_star(links: DataFrame) -> DataFrame:
+    """Send each link to the task of its larger end, which replaces all the links that it holds by stars."""
+    downwards = links.select(F.greatest("id", "other").alias("id"), F.least("id", "other").alias("other"))
+    gathered = downwards.where(F.col("id") != F.col("other")).repartition("id").sortWithinPartitions("id")
+    return stored(map_batches(gathered, _local_stars, "id long, other long"), "links")
 
 
 def _local_stars(batches) -> Iterator[tuple]:
@@ -65,17 +60,10 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest of the node and its neighbours."""
     known = with_group_totals(_both_ways(edges), "id", spread_by="other", lowest=(F.min, "other"))
-    return _downwards(known.where(F.col("other") > F.col("id")).select("other", F.least("id", "lowest").alias("id")))
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Link each node and its smaller neighbours to the smallest of them."""
-    known = with_group_totals(edges, "id", spread_by="other", lowest=(F.min, "other"))
-    moved = F.when(F.col("other") == F.col("lowest"), F.col("id")).otherwise(F.col("other"))
-    return known.select(moved.alias("id"), F.col("lowest").alias("other"))
+    return known.where(F.col("other") > F.col("id")).select(F.least("id", "lowest").alias("id"), "other")
 
 
 def _only_stars(edges: DataFrame) -> bool:
-    """Whether every node that links to a smaller one has no other link."""
-    nodes = _both_ways(edges).groupBy("id").agg(F.count("*").alias("links"), F.min("other").alias("lowest"))
-    return nodes.where((F.col("lowest") < F.col("id")) & (F.col("links") > 1)).count() == 0
+    """Whether every node that links to a smaller one has no other neighbour."""
+    nodes = _both_ways(edges).groupBy("id").agg(F.min("other").alias("lowest"), F.max("other").alias("highest"))
+    return nodes.where(F.col("lowest") < F.least("id", "highest")).count() == 0

@@ -98,10 +98,11 @@ def find_near_duplicates(
 
     followers = members.where((F.col("id") != F.col("leader")) & (F.col("members") > 2)).select("bucket", "id")
     more = remaining_links(_in_components(followers, components), sets, settings.threshold)
-    if not more.isEmpty():
-        components = connected_components(components.toDF("id", "other").union(more))
-
     placed = _in_components(signed.select("id", "n_shingles"), components)
+    if not more.isEmpty():
+        merges = connected_components(more).toDF("component_id", "merged_into")
+        moved = look_up(placed, merges, "component_id", spread_by="id", how="left")
+        placed = moved.select("id", "n_shingles", F.coalesce("merged_into", "component_id").alias("component_id"))
     return placed.withColumn("kept", F.col("id").eqNullSafe(F.col("component_id"))).withColumnRenamed("id", "doc_id")
 
 
