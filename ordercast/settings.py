@@ -129,7 +129,8 @@ class WindowSettings:
 class NetworkSettings:
     """The global model and its training. ``heads`` applies to the attention family only.
 
-    The learning rate starts high, because copies of the network are averaged, and falls when progress stalls.
+    The learning rate is high because copies of the network are averaged. A lower ``plateau_patience`` halves it
+    before ``patience`` ends the training, which buys a slightly lower loss with many more epochs.
     """
 
     family: str = "dense"
@@ -141,10 +142,12 @@ class NetworkSettings:
     batch_size: int = 64
     max_epochs: int = 30
     patience: int = 5
+    plateau_patience: int = 4
     seed: int = 42
 
     def __post_init__(self) -> None:
         _check(self.family in ("dense", "attention"), "family must be dense or attention")
         _check(self.heads >= 1 and self.hidden_size % self.heads == 0, "heads must divide hidden_size")
         _check(0 <= self.dropout < 1, "dropout must be at least 0 and below 1")
-        _check(min(self.max_epochs, self.patience, self.batch_size) >= 1, "counts must be at least 1")
+        counts = self.max_epochs, self.patience, self.plateau_patience, self.batch_size
+        _check(min(counts) >= 1, "counts must be at least 1")

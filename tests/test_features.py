@@ -80,7 +80,7 @@ def test_the_plan_has_three_shuffles_of_order_data_and_no_python(spark, small_da
 def test_unusable_input_is_named(spark, folder):
     lines = lines_of(spark, ("A", 1, 1, 1))
     with pytest.raises(MissingInputError, match="nowhere"):
-        run_feature_job(spark, f"{folder}/nowhere", folder, folder)
+        run_feature_job(spark, f"{folder}/nowhere", f"{folder}/holidays", f"{folder}/features")
     with pytest.raises(SchemaError, match="ponumber.*suppliername"):
         clean_order_lines(lines.drop("PONumber", "SupplierName"))
     with pytest.raises(SchemaError, match="not string"):

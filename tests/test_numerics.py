@@ -130,9 +130,11 @@ def test_early_stopping(losses, run, best):
     assert best_epoch(losses[:run]) == best
 
 
-def test_the_learning_rate_falls_only_when_the_loss_stalls():
-    rates = [learning_rate(losses, NetworkSettings()) for losses in ([], [3, 2, 1], [3, 2, 2], [3, 2, 2, 1], [1, 3, 2])]
-    assert rates[0] == rates[1] > rates[2] == rates[3] > rates[4]
+@pytest.mark.parametrize(
+    "losses, share", [([], 1), ([3, 2, 2, 2, 1, 2], 1), ([3, 2, 2, 2, 2], 0.5), ([3, 4, 4, 4, 2, 2, 2, 2], 0.25)]
+)
+def test_the_learning_rate_falls_only_on_a_plateau(losses, share):
+    assert learning_rate(losses, NetworkSettings(learning_rate=1, plateau_patience=2)) == share
 
 
 @pytest.mark.parametrize("missing", [np.nan, np.inf, -np.inf])
