@@ -20,7 +20,7 @@ from ordercast.llm.tables import stored
 KEPT_FROM = 0.5
 
 # Frequencies are taken as if each text had this many more words, so that a few odd words decide little.
-_PADDING_WORDS = 10
+_PADDING_WORDS = 30
 _LONGEST_SHAPE = 6
 
 
