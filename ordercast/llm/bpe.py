@@ -4,6 +4,7 @@ import json
 from array import array
 from collections.abc import Callable
 from heapq import heapify, heappop, heappush
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,8 @@ _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # Each Python worker remembers the ids of this many short pieces.
 _CACHED_PIECES, _CACHED_LENGTH = 500_000, 40
 
+# Stands for a symbol that has been merged away, and for the space beyond both ends of a piece.
 _GONE = -1
-_PLACE_BITS = 32
 
 
 class Tokenizer:
@@ -41,7 +42,9 @@ class Tokenizer:
         self.size = max([*ids.values(), *added.values()]) + 1
         self._added = {token.encode(): number for token, number in added.items()}
         self._byte_ids = [ids[letters[byte]] for byte in range(256)]
-        self._ranks = {ids[left] * (self.size + 1) + ids[right]: rank for rank, (left, right) in enumerate(merges)}
+        self._ranks = [{} for _ in range(self.size + 1)]
+        for rank, (left, right) in enumerate(merges):
+            self._ranks[ids[left]][ids[right]] = rank
         self._merged = [ids[left + right] for left, right in merges]
 
         # One spare, empty entry stands for every id that the vocabulary lacks.
@@ -69,28 +72,27 @@ class Tokenizer:
         """
         if piece in self._added:
             return [self._added[piece]]
-        rank_of, stride, length = self._ranks.get, self.size + 1, len(piece)
+        ranks, merged_by, length = self._ranks, self._merged, len(piece)
         symbols = [*map(self._byte_ids.__getitem__, piece), _GONE]
-        before, after = list(range(-1, length)), list(range(1, length + 1))
-        queue = [
-            rank << _PLACE_BITS | at
-            for at in range(length - 1)
-            if (rank := rank_of(symbols[at] * stride + symbols[at + 1])) is not None
-        ]
+        before, after = [*range(-1, length)], [*range(1, length + 1)]
+        current = [ranks[left].get(right) for left, right in pairwise(symbols)]
+        queue = [rank * length + at for at, rank in enumerate(current) if rank is not None]
         heapify(queue)
         while queue:
-            rank, at = divmod(heappop(queue), 1 << _PLACE_BITS)
-            partner = after[at]
-            if rank_of(symbols[at] * stride + symbols[partner]) != rank:
+            entry = heappop(queue)
+            rank, at = entry // length, entry % length
+            if current[at] != rank:
                 continue
-            merged = symbols[at] = self._merged[rank]
-            symbols[partner] = _GONE
-            left, right = before[at], after[partner]
-            after[at], before[right] = right, at
-            if (rank := rank_of(symbols[left] * stride + merged)) is not None:
-                heappush(queue, rank << _PLACE_BITS | left)
-            if (rank := rank_of(merged * stride + symbols[right])) is not None:
-                heappush(queue, rank << _PLACE_BITS | at)
+            left, partner = before[at], after[at]
+            right = after[at] = after[partner]
+            merged = symbols[at] = merged_by[rank]
+            before[right], symbols[partner], current[partner] = at, _GONE, None
+            current[left] = rank = ranks[symbols[left]].get(merged)
+            if rank is not None:
+                heappush(queue, rank * length + left)
+            current[at] = rank = ranks[merged].get(symbols[right])
+            if rank is not None:
+                heappush(queue, rank * length + at)
         return [symbol for symbol in symbols if symbol != _GONE]
 
     def encode(self, texts: list[bytes]) -> pa.ListArray:
