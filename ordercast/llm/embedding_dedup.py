@@ -4,8 +4,9 @@ Vectors are sorted along many random directions. Two collide where one falls in
 and the pairs that collide often enough are verified by their exact cosine.
 
 A window holds a fixed share of all points, so counting over the whole table would be quadratic. Vectors are
-therefore routed to cells of bounded mean size first, and a crowded cell is cut into tiles. Pairs never leave
-their task: it reports only each vector's number of links and the smallest id that they reach.
+therefore routed to cells of bounded mean size first, and a full cell is cut into tiles. Exact copies and
+:mod:`.crowds` are counted as groups. Pairs never leave their task: it reports only each vector's number of
+links and the smallest id that they reach.
 """
 
 from collections.abc import Iterator
@@ -22,17 +23,23 @@ from pyspark.sql import functions as F
 from ordercast.errors import SettingsError
 from ordercast.llm.batches import map_batches
 from ordercast.llm.components import connected_components, smallest_reachable
+from ordercast.llm.crowds import NO_CROWD, Crowds
 from ordercast.llm.projections import CollisionCounter, Router
 from ordercast.llm.tables import look_up, stored, with_group_totals
 from ordercast.schema import column_named
 from ordercast.session import task_count
 
+# Crowds are sought in this many of the fullest cells. Any other cell is compared tile by tile, with the same result.
+_CELLS_SEARCHED_FOR_CROWDS = 1000
+
+_TILE = ("cell", "low_block", "high_block")
+
 
 @dataclass(frozen=True)
 class EmbeddingSettings:
     """A pair right at ``min_cosine`` is found with probability ``recall``, at any size of the table.
 
-    Cells hold up to ``cell_size`` vectors on average. One that has more than twice as many is cut into blocks.
+    Cells hold up to ``cell_size`` vectors on average.
     """
 
     min_cosine: float = 0.9
@@ -45,6 +52,19 @@ class EmbeddingSettings:
         if not (0 < self.min_cosine <= 1 and 0 < self.recall < 1 and 0 < self.cell_size <= 8192):
             raise SettingsError("min_cosine and recall must lie between 0 and 1, and cell_size between 1 and 8,192")
 
+    @property
+    def block_size(self) -> int:
+        """A cell with more vectors than this is cut into blocks."""
+        return 2 * self.cell_size
+
+    def router(self, vectors: int) -> Router:
+        """The routing for so many vectors, which may cause half of the misses."""
+        return Router.calibrated(self.min_cosine, (1 - self.recall) / 2, ceil(vectors / self.cell_size), self.seed)
+
+    def counter(self) -> CollisionCounter:
+        """The collision test, which may cause the other half."""
+        return CollisionCounter.calibrated(self.min_cosine, (1 - self.recall) / 2, self.projections, self.seed)
+
 
 def find_near_vectors(
     vectors: DataFrame,
@@ -64,17 +84,7 @@ def find_near_vectors(
         column_named(vec_id).cast("long").alias("id"), column_named(vector).cast(f"array<{element}>").alias("vector")
     )
     usable = _with_copies(rows)
-    distinct = usable.where(F.col("id") == F.col("original")).select("id", "copies", "vector")
-
-    miss_rate = (1 - settings.recall) / 2
-    router = Router.calibrated(settings.min_cosine, miss_rate, ceil(distinct.count() / settings.cell_size), settings.seed)
-    counter = CollisionCounter.calibrated(settings.min_cosine, miss_rate, settings.projections, settings.seed)
-    tile = ["cell", "low_block", "high_block"]
-    tiles = _tiles(distinct, router, 2 * settings.cell_size).repartition(task_count(rows.sparkSession), *tile)
-    found = tiles.groupBy(*tile).applyInArrow(
-        lambda members: _link(members.sort_by("id"), counter, settings.min_cosine), "id long, other long, links long"
-    )
-    found = stored(found, "vector-links")
+    found = _links(usable.where(F.col("id") == F.col("original")).drop("original"), settings)
 
     totals = found.groupBy("id").agg(F.sum("links").alias("links"))
     linked = totals.join(connected_components(found.select("id", "other")), "id", "left")
@@ -98,38 +108,77 @@ def _with_copies(rows: DataFrame) -> DataFrame:
     return stored(counted.drop("content"), "vectors")
 
 
-def _tiles(distinct: DataFrame, router: Router, block_size: int) -> DataFrame:
-    """Send each vector to its cell in every layout, and there to one tile for each block that it must meet."""
-    routed = map_batches(distinct.select("id", "vector"), partial(_route, router=router), "id long, layout int, cell long")
-    sized = with_group_totals(stored(routed, "cells"), "cell", spread_by="id", members=(F.sum, F.lit(1)))
-    place = F.struct("layout", "cell", F.ceil(F.col("members") / block_size).alias("blocks"))
-    places = sized.groupBy("id").agg(F.array_sort(F.collect_list(place)).alias("places"))
-    placed = distinct.join(places, "id").select("*", F.inline("places"))
-    blocked = placed.select(
-        *distinct.columns,
-        "cell",
-        F.slice(F.col("places")["cell"], 1, F.col("layout")).alias("earlier_cells"),
-        F.pmod(F.xxhash64("id"), "blocks").alias("block"),
-        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("partner"),
+def _links(distinct: DataFrame, settings: EmbeddingSettings) -> DataFrame:
+    """Rows of an ``id``, a part of its number of ``links``, and an ``other`` id that it reaches."""
+    route = partial(_route, router=settings.router(distinct.count()))
+    cells = stored(map_batches(distinct, route, "id long, layout long, cell long"), "cells")
+    crowded = _crowd_members(distinct, cells, settings)
+    crowds = with_group_totals(crowded, "crowd", spread_by="id", other=(F.min, "id"), size=(F.sum, "copies"))
+
+    placed = distinct.join(_places(cells, crowded, settings.block_size), "id")
+    tiles = _tiles(placed).repartition(task_count(distinct.sparkSession), *_TILE).groupBy(*_TILE)
+    counter, schema = settings.counter(), "id long, other long, links long"
+    compared = tiles.applyInArrow(lambda tile: _compare(tile.sort_by("id"), counter, settings.min_cosine), schema)
+    return stored(compared.union(crowds.select("id", "other", F.col("size") - F.col("copies"))), "vector-links")
+
+
+def _crowd_members(distinct: DataFrame, cells: DataFrame, settings: EmbeddingSettings) -> DataFrame:
+    """The vectors in a ``crowd``. One vector from each overfull cell is tried as a centre."""
+    sizes = cells.groupBy("cell").agg(F.count("*").alias("size"), F.min_by("id", F.xxhash64("id", "cell")).alias("id"))
+    fullest = sizes.where(F.col("size") > settings.block_size).orderBy(F.desc("size"), "cell")
+    tried = [row["id"] for row in fullest.take(_CELLS_SEARCHED_FOR_CROWDS)]
+    samples = distinct.where(F.col("id").isin(tried)).toArrow().sort_by("id")
+    crowds = Crowds.around((unit for _, units in _by_length([samples]) for unit in units), settings.min_cosine)
+
+    def assign(batches) -> Iterator[tuple]:
+        for rows, units in _by_length(batches):
+            yield rows["id"], rows["copies"], crowds.of(units)
+
+    assigned = map_batches(distinct if tried else distinct.limit(0), assign, "id long, copies long, crowd long")
+    return stored(assigned.where(F.col("crowd") != NO_CROWD), "crowds")
+
+
+def _places(cells: DataFrame, crowded: DataFrame, block_size: int) -> DataFrame:
+    """Per vector: its ``crowd``, and in each layout its cell, its block and how many blocks it must meet there.
+
+    The largest crowd of a cell takes the last blocks, and these need not meet each other.
+    """
+    crowd, core = F.col("crowd"), F.coalesce("core.count", F.lit(0))
+    members = cells.join(crowded.select("id", "crowd"), "id", "left")
+    largest = F.max(F.when(crowd.isNotNull(), F.struct("count", "crowd"))).alias("core")
+    sizes = members.groupBy("cell", "crowd").count().groupBy("cell").agg(F.sum("count").alias("size"), largest)
+
+    draw, in_core = F.xxhash64("id"), crowd == F.col("core.crowd")
+    loose_blocks, core_blocks = F.ceil((F.col("size") - core) / block_size), F.ceil(core / block_size)
+    block = F.when(in_core, loose_blocks + F.pmod(draw, core_blocks)).otherwise(F.pmod(draw, loose_blocks))
+    partners = loose_blocks + F.when(in_core, 0).otherwise(core_blocks)
+    place = F.struct("layout", "cell", block.alias("block"), partners.alias("partners"))
+    sized = look_up(members, sizes, "cell", spread_by="id")
+    return sized.groupBy("id", "crowd").agg(F.array_sort(F.collect_list(place)).alias("places"))
+
+
+def _tiles(placed: DataFrame) -> DataFrame:
+    """One row for each tile that a vector takes part in."""
+    per_cell = placed.select("*", F.inline("places")).where(F.col("partners") > 0)
+    paired = per_cell.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
+    return paired.fillna({"crowd": NO_CROWD}).select(
+        *("id", "copies", "vector", "crowd", "cell", "block"),
+        F.slice(F.col("places")["cell"], 1, F.col("layout").cast("int")).alias("earlier_cells"),
+        F.least("block", "partner").alias("low_block"),
+        F.greatest("block", "partner").alias("high_block"),
     )
-    ends = {"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")}
-    return blocked.withColumns(ends).drop("partner")
 
 
 def _route(batches, router: Router) -> Iterator[tuple]:
-    for batch in batches:
-        lengths = pc.list_value_length(batch["vector"])
-        for length in pc.unique(lengths):
-            alike = batch.filter(pc.equal(lengths, length))
-            layouts = np.tile(np.arange(router.layouts, dtype=np.int32), len(alike))
-            cells = router.cells(_scaled(alike["vector"]))
-            yield np.repeat(alike["id"].to_numpy(), router.layouts), layouts, cells.ravel()
+    for rows, units in _by_length(batches):
+        layouts = np.tile(np.arange(router.layouts), len(rows))
+        yield np.repeat(rows["id"].to_numpy(), router.layouts), layouts, router.cells(units).ravel()
 
 
-def _link(tile: pa.Table, counter: CollisionCounter, min_cosine: float) -> pa.Table:
+def _compare(tile: pa.Table, counter: CollisionCounter, min_cosine: float) -> pa.Table:
     """Per vector with links in this tile: how many vectors they lead to, and the smallest id that they reach."""
-    ids, copies, blocks = (tile[name].to_numpy() for name in ("id", "copies", "block"))
-    vectors, earlier_cells = _scaled(tile["vector"]), _matrix(tile["earlier_cells"])
+    ids, copies, crowds, blocks = (tile[name].to_numpy() for name in ("id", "copies", "crowd", "block"))
+    vectors = _scaled(tile["vector"])
     norms = np.linalg.norm(vectors, axis=1)
     low, high = tile["low_block"][0].as_py(), tile["high_block"][0].as_py()
     left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
@@ -139,8 +188,9 @@ def _link(tile: pa.Table, counter: CollisionCounter, min_cosine: float) -> pa.Ta
         pairs = np.triu(pairs, 1)
     rows, columns = pairs.any(axis=1), pairs.any(axis=0)
     left, right, pairs = left[rows], right[columns], pairs[np.ix_(rows, columns)]
-    # A pair counts in the first layout that brings it together, and in no later one.
-    for cells in earlier_cells.T:
+    # A pair counts once: with its crowd, or else in the first layout that brings it together.
+    pairs &= (crowds[left, None] != crowds[right]) | (crowds[right] == NO_CROWD)
+    for cells in _matrix(tile["earlier_cells"]).T:
         pairs &= cells[left, None] != cells[right]
     pairs &= vectors[left] @ vectors[right].T / (norms[left, None] * norms[right]) >= min_cosine
 
@@ -152,6 +202,16 @@ def _link(tile: pa.Table, counter: CollisionCounter, min_cosine: float) -> pa.Ta
     return pa.table({"id": ids, "other": ids[reached], "links": links.astype(np.int64)}).filter(links > 0)
 
 
+def _by_length(batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Rows whose vectors are equally long, with those vectors scaled to unit length."""
+    for batch in batches:
+        lengths = pc.list_value_length(batch["vector"])
+        for length in pc.unique(lengths):
+            rows = batch.filter(pc.equal(lengths, length))
+            vectors = _scaled(rows["vector"])
+            yield rows, vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
 def _matrix(lists) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
 
