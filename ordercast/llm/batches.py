@@ -1,6 +1,8 @@
 """Running vectorised Python over the texts of a table, in batches of bounded size."""
 
+import ctypes
 import pickle
+import platform
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -72,6 +74,7 @@ def annotate(
 
     @F.arrow_udf(schema)
     def annotations(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        _release_idle_memory()
         for batch in batches:
             for part in pieces(batch.to_pylist(), piece):
                 yield _record_batch(shared.value(part), fields).to_struct_array()
@@ -120,5 +123,12 @@ def limit_batch_size(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
 
 
+def _release_idle_memory() -> None:
+    """Python workers are reused, and their allocators would otherwise hold on to what earlier tasks freed."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def _record_batch(arrays: Sequence, fields: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([pa.array(array, field.type) for array, field in zip(arrays, fields, strict=True)], fields)

@@ -2,7 +2,6 @@
 
 import json
 from array import array
-from collections.abc import Callable
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
@@ -56,7 +55,7 @@ class Tokenizer:
         self._spellings = pa.array(spellings, pa.binary())
 
         self._pretokenizer = Pretokenizer(added)
-        self._cache = _PieceCache(self.merge)
+        self._cache: dict[bytes, bytes] = {}
 
     @classmethod
     def from_file(cls, path: str) -> "Tokenizer":
@@ -99,7 +98,7 @@ class Tokenizer:
         """The ids of each UTF-8 text. An added token's string, wherever it stands, becomes that token."""
         pieces, bounds = self._pretokenizer.split([text.decode(errors="replace") for text in texts])
         coded = pieces.dictionary_encode()
-        packed = list(map(self._cache.__getitem__, coded.dictionary.to_numpy(zero_copy_only=False)))
+        packed = [self._cache.get(piece) or self._pack(piece) for piece in np.asarray(coded.dictionary)]
         ids = np.frombuffer(b"".join(packed), dtype=np.int32)
         by_piece = list_array(np.fromiter(map(len, packed), dtype=np.int64) // ids.itemsize, ids).take(coded.indices)
         return pa.ListArray.from_arrays(by_piece.offsets.take(bounds), by_piece.values)
@@ -112,20 +111,13 @@ class Tokenizer:
         joined = pc.binary_join(lists, pa.scalar(b"")).to_pylist()
         return pa.array([text.decode(errors="replace") for text in joined], pa.string())
 
-
-class _PieceCache(dict):
-    """The packed ids of the pieces met lately. It starts afresh when it is full."""
-
-    def __init__(self, merge: Callable[[bytes], list[int]]):
-        super().__init__()
-        self._merge = merge
-
-    def __missing__(self, piece: bytes) -> bytes:
-        packed = array("i", self._merge(piece)).tobytes()
+    def _pack(self, piece: bytes) -> bytes:
+        """The ids of a new piece, which the cache then keeps. It starts afresh when it is full."""
+        packed = array("i", self.merge(piece)).tobytes()
         if len(piece) <= _CACHED_LENGTH:
-            if len(self) >= _CACHED_PIECES:
-                self.clear()
-            self[piece] = packed
+            if len(self._cache) >= _CACHED_PIECES:
+                self._cache.clear()
+            self._cache[piece] = packed
         return packed
 
 
@@ -153,6 +145,16 @@ def decode(docs: DataFrame, tokenizer: Tokenizer, ids: str = "token_ids") -> Dat
     return docs.withColumn("decoded", spelled(column_named(ids)))
 
 
+def round_trip(docs: DataFrame, tokenizer: Tokenizer, text: str = "text") -> DataFrame:
+    """:func:`encode` and then :func:`decode`, with one Python worker per task instead of two."""
+
+    def both_ways(texts: list[bytes]) -> tuple:
+        ids = tokenizer.encode(texts)
+        return ids, tokenizer.decode(ids)
+
+    return annotate(docs, utf8(text), both_ways, "token_ids array<int>, decoded string")
+
+
 def _require_plain_byte_level(definition: dict) -> None:
     model, splitter = definition["model"], definition.get("pre_tokenizer") or {}
     model_options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")

@@ -65,8 +65,7 @@ def archived_pages(spark: SparkSession, data: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data: str) -> DataFrame:
     """Encode and decode every text, and give the number of tokens and the digests of both results."""
-    tokenizer = default_tokenizer()
-    coded = bpe.decode(bpe.encode(table(spark, data, "documents"), tokenizer), tokenizer)
+    coded = bpe.round_trip(table(spark, data, "documents"), default_tokenizer())
     return coded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),

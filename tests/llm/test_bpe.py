@@ -15,8 +15,9 @@ from ordercast.errors import UnsupportedFormatError
 from ordercast.llm import bpe, queries
 from ordercast.queries.catalog import table
 from tests.llm.corpora import assert_only_adds, by_id, documents, odd_documents
+from tests.support import plan_of
 
-FRAGMENTS = ["<|endoftext|>", "<|endof", " ", "  ", "\n", " ", "\x1c", "'s", "'LL", "aaaa", "the", "1", "é", "🙂"]
+FRAGMENTS = ["<|endoftext|>", "<|endof", " ", "  ", "\n", "\xa0", "\x1c", "'s", "'LL", "aaaa", "the", "1", "é", "🙂"]
 
 
 @pytest.fixture(scope="module")
@@ -67,6 +68,13 @@ def test_odd_rows_and_empty_tables(spark, tokenizer, library):
     assert bpe.decode(bpe.encode(documents(spark, []), tokenizer), tokenizer).collect() == []
 
 
+def test_a_round_trip_gives_the_same_rows_from_one_python_stage(spark, tokenizer):
+    docs = documents(spark, [None, "it's <|endoftext|> é"])
+    in_one = bpe.round_trip(docs, tokenizer)
+    assert plan_of(in_one).count("ArrowEvalPython") == 1
+    assert in_one.collect() == bpe.decode(bpe.encode(docs, tokenizer), tokenizer).collect()
+
+
 def test_the_query_gives_the_digests_of_the_library(spark, small_data, library):
     def digests(text):
         ids = library.encode(text, add_special_tokens=False).ids
