@@ -40,8 +40,7 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, and whether they decode to its text. A null text counts as an empty one."""
-    tokenizer = default_tokenizer()
-    coded = bpe.decode(bpe.encode(docs.select("doc_id", "text"), tokenizer), tokenizer)
+    coded = bpe.round_trip(docs.select("doc_id", "text"), default_tokenizer())
     return coded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
