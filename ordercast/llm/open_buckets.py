@@ -25,11 +25,13 @@ def remaining_links(members: DataFrame, sets: DataFrame, threshold: Fraction) ->
 
     ``members`` has ``bucket``, ``id`` and ``component_id``; ``sets`` has ``id`` and ``shingles``.
     """
-    mixed = stored(_in_several_components(members, "bucket"), "open-buckets")
-    if mixed.isEmpty():
-        return mixed.select("id", F.col("id").alias("other"))
-    hopeful = mixed.join(stored(_slack(mixed, sets, threshold), "slack"), "id")
-    bounded = with_group_totals(hopeful, "bucket", spread_by="id", most_slack=(F.max, "slack"))
+    mixed = _in_several_components(members, "bucket").groupBy("id", "component_id")
+    docs = stored(mixed.agg(F.collect_list("bucket").alias("buckets")), "open-documents")
+    if docs.isEmpty():
+        return docs.select("id", F.col("id").alias("other"))
+    hopeful = stored(docs.join(_slack(docs, sets, threshold), "id"), "slack")
+    by_bucket = hopeful.withColumn("bucket", F.explode("buckets")).drop("buckets")
+    bounded = with_group_totals(by_bucket, "bucket", spread_by="id", most_slack=(F.max, "slack"))
     candidates = stored(bounded.where(F.col("slack") + F.col("most_slack") >= 0), "candidates")
 
     tile = ["bucket", "probe_block", "block"]
@@ -44,16 +46,16 @@ def _in_several_components(rows: DataFrame, key: str) -> DataFrame:
     return mixed.drop(*extremes)
 
 
-def _slack(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+def _slack(docs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The documents that can still link, with their ``size`` and ``slack``.
 
     Across components, two documents can only have ``shared`` shingles in common: those that several components hold.
     A similarity of t therefore needs ``shared >= t * size`` of each. It also needs the two slacks to add up to 0
     or more, where a slack is ``(1 - t) * shared - 2 * t * (size - shared)``.
     """
-    docs = members.select("id", "component_id").distinct().join(sets, "id")
-    docs = docs.repartition(task_count(sets.sparkSession), "id").withColumn("size", F.size("shingles"))
-    held = docs.select("id", "component_id", "size", F.explode("shingles").alias("shingle"))
+    spread = docs.repartition(task_count(sets.sparkSession), "id")
+    sized = spread.join(sets, "id").withColumn("size", F.size("shingles"))
+    held = sized.select("id", "component_id", "size", F.explode("shingles").alias("shingle"))
     counted = _in_several_components(held, "shingle").groupBy("id", "size").agg(F.count("*").alias("shared"))
     shared, size = F.col("shared"), F.col("size").cast("long")
     numerator, denominator = threshold.as_integer_ratio()
