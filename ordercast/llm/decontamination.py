@@ -1,22 +1,30 @@
 """Finding benchmark passages in a corpus, by a prefix-filtered set join.
 
 One pass counts the benchmark's shingles in the whole corpus, which orders them by rarity. A second pass joins
-each document with the rarest shingles of every window and verifies the candidates. The benchmark travels to the
-documents in shards of bounded size; a benchmark of one shard moves no document at all.
+each document with the rarest shingles of every window and verifies the candidates.
+
+The benchmark is indexed in shards of bounded size. A single shard travels to the documents, and none of them moves.
+With more, the second pass cuts out the words around each prefix token, Spark joins these excerpts to the shards
+that index their tokens, and a third pass hands the hits back. More shards never mean more passes over the corpus.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordercast.errors import SettingsError
-from ordercast.llm.batches import annotate, count_hashes, keep_where, unused_name, utf8
-from ordercast.llm.tables import stored
+from ordercast.llm.batches import annotate, count_hashes, keep_where, map_batches, pieces, share, unused_name, utf8
+from ordercast.llm.shingle_screen import ShingleScreen
+from ordercast.llm.tables import look_up, stored
 from ordercast.llm.window_index import WindowIndex
+from ordercast.llm.words import ALPHANUMERIC, Words
 from ordercast.schema import column_named
 
 _FOUND = "n_words long, hit_spans array<struct<start: long, end: long>>, item_ids array<string>"
@@ -57,21 +65,16 @@ def find_contamination(
     words and is clean. An item without words matches nothing; one without id hits words but is not listed.
     """
     items = benchmark.select(F.col("item_id").cast("string"), utf8("text").alias("text")).where(F.length("text") > 0)
-    size = items.agg(F.sum(F.length("text") + F.coalesce(F.length("item_id"), F.lit(0)))).first()[0]
-    shards = ceil((size or 1) / settings.shard_bytes)
-
-    def search(rows: DataFrame, shard: int) -> DataFrame:
-        held = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard).distinct().toArrow()
-        index = WindowIndex(held["item_id"].combine_chunks(), held["text"].to_pylist(), settings.window_words)
-        counts = count_hashes(docs, utf8(text), index.known_shingles).toArrow()
-        shingles = counts["hash"].to_numpy().view("u8")
-        index.index_prefixes(shingles, counts["occurrences"].to_numpy(), settings.containment)
-        return annotate(rows, utf8(text), index.search, _FOUND)
-
-    found = search(docs, 0)
-    if shards > 1:
+    size = items.agg(F.sum(F.length("text") + F.coalesce(F.length("item_id"), F.lit(0)))).first()[0] or 0
+    if size <= settings.shard_bytes:
+        index = _index_of(items, settings)
+        _choose_prefixes(index, count_hashes(docs, utf8(text), index.known_shingles), settings)
+        found = annotate(docs, utf8(text), index.search, _FOUND)
+    else:
         row = F.concat_ws(" ", F.sha2(utf8(text), 256), column_named(doc_id).cast("string"))
-        found = _with_more_hits(found, row, [_hits(search(docs, shard), row) for shard in range(1, shards)])
+        hits = _hits_of_shards(docs.select(row.alias("row"), utf8(text).alias("text")), items, size, settings)
+        measured = annotate(docs, utf8(text), lambda texts: [Words(texts, ALPHANUMERIC).counts], "n_words long")
+        found = _with_hits(measured, row, hits)
 
     n_hit = F.aggregate("hit_spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     share = settings.min_hit_share
@@ -89,19 +92,86 @@ def drop_contaminated(
     return keep_where(docs, ["doc_id", "text"], lambda rows: find_contamination(rows, benchmark, settings), clean)
 
 
-def _hits(found: DataFrame, row: Column) -> DataFrame:
-    """Store the hits of one shard, so that executors hold only one shard's index at a time."""
-    hits = found.where(F.size("hit_spans") > 0).select(row.alias("row"), "hit_spans", "item_ids")
-    return stored(hits.dropDuplicates(["row"]), "benchmark-hits")
+def _index_of(items: DataFrame, settings: ContaminationSettings) -> WindowIndex:
+    """The index of one shard's items. They are sorted, so that building it again gives the same prefixes."""
+    held = items.select("item_id", "text").distinct().toArrow().sort_by("text")
+    return WindowIndex(held["item_id"].combine_chunks(), held["text"].to_pylist(), settings.window_words)
+
+
+def _choose_prefixes(index: WindowIndex, own_counts: DataFrame, settings: ContaminationSettings) -> None:
+    counts = own_counts.toArrow()
+    index.index_prefixes(counts["hash"].to_numpy().view("u8"), counts["occurrences"].to_numpy(), settings.containment)
+
+
+def _hits_of_shards(texts: DataFrame, items: DataFrame, size: int, settings: ContaminationSettings) -> DataFrame:
+    """Per ``row`` of ``texts`` with any hit, its ``hit_spans`` and ``item_ids``. One index is held at a time."""
+    spark, shards = texts.sparkSession, range(ceil(size / settings.shard_bytes))
+    dealt = items.withColumn("shard", F.pmod(F.xxhash64("item_id", "text"), F.lit(len(shards))))
+    items = stored(dealt.repartition("shard"), "benchmark", partition_by=["shard"])
+
+    all_shingles = ShingleScreen(size)
+    for shard in shards:
+        index = _index_of(items.where(F.col("shard") == shard), settings)
+        all_shingles.add(index.shingles.hashes, index.widths)
+    counts = stored(count_hashes(texts, F.col("text"), all_shingles.passing), "shingle-counts")
+
+    def ready_index(shard: int) -> WindowIndex:
+        index = _index_of(items.where(F.col("shard") == shard), settings)
+        own = F.broadcast(_hash_table(spark, index.shingles.hashes))
+        _choose_prefixes(index, counts.join(own, "hash", "left_semi"), settings)
+        return index
+
+    prefixes, routes = ShingleScreen(size), []
+    for shard, index in enumerate(map(ready_index, shards)):
+        prefixes.add(index.prefix_tokens(), index.widths)
+        routes.append(stored(_hash_table(spark, index.prefix_tokens()).withColumn("shard", F.lit(shard)), "prefixes"))
+    excerpts = _routed(_excerpts(texts, prefixes, settings.window_words), reduce(DataFrame.union, routes))
+
+    hits = reduce(DataFrame.union, (_hits(excerpts.where(F.col("shard") == n), ready_index(n)) for n in shards))
+    spans, item_ids = (F.flatten(F.collect_list(name)) for name in ("hit_spans", "item_ids"))
+    return stored(hits.groupBy("row").agg(_merged(spans).alias("hit_spans"), item_ids.alias("item_ids")), "hit-rows")
+
+
+def _hash_table(spark: SparkSession, hashes: np.ndarray) -> DataFrame:
+    return spark.createDataFrame(pa.table({"hash": hashes.view(np.int64)}))
+
+
+def _excerpts(texts: DataFrame, screen: ShingleScreen, window_words: int) -> DataFrame:
+    """The stretches of each ``row`` around its possible prefix ``tokens``."""
+    shared = share(texts.sparkSession, screen)
+
+    def cut(batches) -> Iterator[tuple]:
+        for batch in batches:
+            done = 0
+            for piece in pieces(batch["text"].to_pylist()):
+                owners, *stretches = shared.value.excerpts(piece, window_words)
+                yield batch["row"].take(owners + done), *stretches
+                done += len(piece)
+
+    return stored(map_batches(texts, cut, "row string, first_word long, text binary, tokens array<long>"), "excerpts")
+
+
+def _routed(excerpts: DataFrame, routes: DataFrame) -> DataFrame:
+    """Each excerpt once for each ``shard`` that indexes one of its tokens."""
+    place = ["row", "first_word", "length"]
+    excerpts = excerpts.withColumn("length", F.length("text")).dropDuplicates([*place, "tokens"])
+    probes = excerpts.select(*place, F.explode(F.array_distinct("tokens")).alias("hash"))
+    wanted = look_up(probes, routes, "hash", spread_by="row").select(*place, "shard").distinct()
+    return stored(excerpts.drop("tokens").join(wanted, place), "routed-excerpts", partition_by=["shard"])
+
+
+def _hits(excerpts: DataFrame, index: WindowIndex) -> DataFrame:
+    """Verify one shard's excerpts, and count the words of their spans from the start of the whole text."""
+    found, first = annotate(excerpts, F.col("text"), index.search, _FOUND), F.col("first_word")
+    spans = F.transform("hit_spans", lambda span: F.struct(*((span[at] + first).alias(at) for at in ("start", "end"))))
+    return stored(found.where(F.size("hit_spans") > 0).select("row", spans.alias("hit_spans"), "item_ids"), "hits")
 
 
-def _with_more_hits(found: DataFrame, row: Column, hits: list[DataFrame]) -> DataFrame:
-    more = unused_name(found, "more")
-    lists = [F.flatten(F.collect_list(name)).alias(name) for name in ("hit_spans", "item_ids")]
-    gathered = reduce(DataFrame.unionByName, hits).groupBy("row").agg(*lists).select(F.struct("*").alias(more))
-    joined = found.join(gathered, row == F.col(more)["row"], "left")
-    both = {name: F.coalesce(F.concat(name, F.col(more)[name]), name) for name in ("hit_spans", "item_ids")}
-    return joined.withColumns(both).withColumn("hit_spans", _merged(F.col("hit_spans"))).drop(more)
+def _with_hits(docs: DataFrame, row: Column, hits: DataFrame) -> DataFrame:
+    own = unused_name(docs, "hits")
+    joined = docs.join(hits.select(F.struct("*").alias(own)), row == F.col(own)["row"], "left")
+    lists = {name: F.coalesce(F.col(own)[name], F.array()) for name in ("hit_spans", "item_ids")}
+    return joined.withColumns(lists).drop(own)
 
 
 def _merged(spans: Column) -> Column:

@@ -1,6 +1,6 @@
 """Stored intermediate tables, and joins that stay balanced when one key holds most of the rows."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,11 +14,11 @@ MAX_BROADCAST_IDS = 1_000_000
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
-def stored(table: DataFrame, purpose: str) -> DataFrame:
+def stored(table: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``table`` to the shared folder and read it back, so that it outlives any executor."""
     path = scratch_path(table.sparkSession, purpose)
     with default_settings(table.sparkSession, _RELEASE_SHUFFLES):
-        table.write.parquet(path)
+        table.write.parquet(path, partitionBy=list(partition_by) or None)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 

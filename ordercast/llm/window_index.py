@@ -44,13 +44,13 @@ class _Windows:
         tokens = self.shingles[self.starts[windows[prefix]] + offsets[prefix]]
         by_token = prefix[np.argsort(tokens)]
         distinct, postings = tally(tokens)
-        self._tokens, self._posting_offsets = SortedHashes(distinct), offsets_of(postings)
+        self.tokens, self._posting_offsets = SortedHashes(distinct), offsets_of(postings)
         self._posted_windows, self._posted_offsets = windows[by_token], offsets[by_token]
 
     def occurrences(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Groups of occurrences, as their documents, first words and windows."""
         shingles = words.shingles(self.width)
-        places, tokens = self._tokens.find(shingles)
+        places, tokens = self.tokens.find(shingles)
         for hits, postings in _expand(self._posting_offsets, tokens):
             docs = np.searchsorted(words.offsets, places[hits], side="right") - 1
             windows, starts = self._posted_windows[postings], places[hits] - self._posted_offsets[postings]
@@ -81,23 +81,27 @@ class WindowIndex:
 
     def __init__(self, item_ids: pa.Array, texts: Sequence[bytes], window_words: int):
         items = Words(texts, ALPHANUMERIC)
-        widths = {min(count, window_words, _SHINGLE_WORDS) for count in items.counts.tolist()} - {0}
+        self.widths = {min(count, window_words, _SHINGLE_WORDS) for count in items.counts.tolist()} - {0}
         self._item_ids = item_ids
-        self._groups = [_Windows(items, window_words, width) for width in sorted(widths)]
-        self._known = SortedHashes(tally(_joined([group.shingles for group in self._groups]))[0])
+        self._groups = [_Windows(items, window_words, width) for width in sorted(self.widths)]
+        self.shingles = SortedHashes(tally(_joined([group.shingles for group in self._groups]))[0])
 
     def known_shingles(self, texts: Sequence[bytes]) -> np.ndarray:
         """Every occurrence in ``texts`` of a shingle of the items."""
         words = Words(texts, ALPHANUMERIC)
         shingles = _joined([words.shingles(group.width) for group in self._groups])
-        return shingles[self._known.find(shingles)[0]]
+        return shingles[self.shingles.find(shingles)[0]]
 
     def index_prefixes(self, shingles: np.ndarray, occurrences: np.ndarray, containment: float) -> None:
         """Choose the prefixes, given how often the items' shingles occur in the corpus."""
-        frequencies = np.zeros(len(self._known), dtype=np.int64)
-        frequencies[self._known.find(shingles)[1]] = occurrences
+        frequencies = np.zeros(len(self.shingles), dtype=np.int64)
+        frequencies[self.shingles.find(shingles)[1]] = occurrences
         for group in self._groups:
-            group.index_prefixes(lambda hashes: frequencies[self._known.find(hashes)[1]], containment)
+            group.index_prefixes(lambda hashes: frequencies[self.shingles.find(hashes)[1]], containment)
+
+    def prefix_tokens(self) -> np.ndarray:
+        """The indexed shingles. Every occurrence of a window holds one of them."""
+        return _joined([group.tokens.hashes for group in self._groups])
 
     def search(self, texts: Sequence[bytes]) -> tuple[np.ndarray, pa.ListArray, pa.ListArray]:
         """Per text: its number of words, the stretches of words that windows cover, and those windows' items."""

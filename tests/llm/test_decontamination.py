@@ -12,7 +12,9 @@ from hypothesis import strategies as st
 
 from ordercast.llm import queries, queries_sql
 from ordercast.llm.decontamination import ContaminationSettings, drop_contaminated, find_contamination
+from ordercast.llm.shingle_screen import ShingleScreen
 from ordercast.llm.window_index import WindowIndex
+from ordercast.llm.words import ALPHANUMERIC, Words
 from tests.llm.corpora import assert_only_adds, by_id, documents, odd_documents, unique_words
 from tests.support import assert_matches_sql, plan_of, table_of
 
@@ -65,6 +67,49 @@ def test_any_number_of_shards_gives_the_naive_result(spark, shard_bytes):
     assert found.count() == 30 and ("Join" in plan_of(found)) == (shard_bytes == 250)
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.integers(0, 120), st.integers(0, 120), st.sampled_from([3, 13, 50]), st.sampled_from([1, 1000]))
+def test_an_excerpt_holds_every_window_around_a_shingle_however_full_the_screen(before, after, window_words, size):
+    words, screen = [*unique_words("a", before), "x", "y", "z", *unique_words("b", after)], ShingleScreen(size)
+    wanted = Words([b"x y z"], ALPHANUMERIC).shingles(3)[:1]
+    screen.add(wanted, {3})
+    texts = [b"other text", b"", " ".join(words).encode()]
+    owners, firsts, stretches, tokens = screen.excerpts(texts, window_words)
+    [found] = [number for number, own in enumerate(tokens.to_pylist()) if wanted.view(np.int64)[0] in own]
+    first, excerpt = firsts[found], stretches[found].decode().split()
+    assert owners[found] == 2 and excerpt == words[first : first + len(excerpt)]
+    assert first <= max(before + 3 - window_words, 0) and first + len(excerpt) >= min(before + window_words, len(words))
+
+
+def test_many_shards_find_altered_passages_in_three_passes_over_the_corpus(spark):
+    rng, rows_read = random.Random(5), spark.sparkContext.accumulator(0)
+    items = [(number, " ".join(unique_words(f"q{number}", 40))) for number in range(6)]
+
+    def text():
+        quoted = [word if rng.random() > 0.05 else "altered" for word in rng.choice(items)[1].split()]
+        return " ".join([*unique_words("a", rng.randrange(90)), *quoted, *unique_words("b", rng.randrange(3))])
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    texts = [f"{text()} {text()}" for _ in range(8)]
+    docs, options = documents(spark, texts), ContaminationSettings(containment=0.7, shard_bytes=400)
+    found = find_contamination(docs.mapInArrow(counted, docs.schema), table_of(spark, items, ITEMS), options)
+    for doc, (n_words, spans, item_ids) in by_id(found, "n_words", "hit_spans", "item_ids").items():
+        assert item_ids and (n_words, covered(spans), item_ids) == naive(texts[doc], items, containment=0.7)
+    assert rows_read.value == 3 * len(texts)
+
+
+def test_odd_rows_and_empty_tables_fare_alike_with_one_shard_and_with_several(spark):
+    odd, options = odd_documents(spark), ContaminationSettings(shard_bytes=8)
+    benchmark = table_of(spark, [(1, None), (2, "..."), (None, "X"), (4, "no id"), (5, "on so on")], ITEMS)
+    whole, sharded = find_contamination(odd, benchmark), find_contamination(odd, benchmark, options)
+    assert sharded.dtypes == whole.dtypes and sorted(sharded.collect(), key=repr) == sorted(whole.collect(), key=repr)
+    assert find_contamination(documents(spark, []), benchmark, options).collect() == []
+
+
 def test_a_twentieth_of_the_words_contaminates(spark):
     item = unique_words("q", 13)
     lengths = [247, 248, 300_000]
