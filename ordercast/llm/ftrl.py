@@ -19,6 +19,12 @@ from ordercast.llm.batches import pieces
 from ordercast.llm.hashing import SortedHashes, tally
 from ordercast.llm.tables import stored
 
+# A feature's mean label is taken as if this many average texts held it too, so that a few texts prove little.
+_PRIOR_TEXTS = 4
+
+# The log-odds at which a feature learns at ``alpha``, and the share of it left to one that says nothing by itself.
+_FULL_CONTRAST, _LEAST_RATE = 2.2, 0.002
+
 
 class Bags(NamedTuple):
     """The hashed features of some texts: for each occurrence, the number of its text and its 64-bit hash.
@@ -47,6 +53,11 @@ class FtrlSettings:
 
     ``l1`` is the penalty per pass over the examples. A shard ignores features that only one of its texts has.
     ``max_weights`` bounds the model: should more weights survive, those with the least evidence go.
+
+    With ``rates_by_contrast``, a feature's ``alpha`` grows with the squared log-odds by which it alone moves the
+    label (Wang and Manning, "Baselines and Bigrams", 2012). The many ordinary words of a text then cannot
+    explain its label away before the few telling ones are learned. With ``non_negative``, a feature can only
+    speak for label 1. The two belong together: small weights of both signs stop cancelling once shards are added.
     """
 
     alpha: float = 1.0
@@ -56,6 +67,8 @@ class FtrlSettings:
     passes: int = 8
     shard_bytes: int = 4 << 20
     max_weights: int = 1 << 20
+    rates_by_contrast: bool = False
+    non_negative: bool = False
 
 
 @dataclass(frozen=True)
@@ -90,8 +103,8 @@ def fit_linear_model(examples: DataFrame, featurizer: Featurizer, settings: Ftrl
 
     # Chance evidence grows with the root of the number of shards, and so does the penalty.
     penalty = settings.l1 * settings.passes * shards**0.5
-    is_bias = F.col("feature").isNull()
-    strongest = total.where(is_bias | (F.abs("z") > penalty)).orderBy(~is_bias, -F.abs("z"), "feature")
+    is_bias, strength = F.col("feature").isNull(), -F.col("z") if settings.non_negative else F.abs("z")
+    strongest = total.where(is_bias | (strength > penalty)).orderBy(~is_bias, -strength, "feature")
     kept = strongest.limit(settings.max_weights + 1).toArrow()
     z, curvature = kept["z"].to_numpy(), kept["curvature"].to_numpy()
     hashes = kept["feature"][1:].to_numpy().view(np.uint64)
@@ -103,24 +116,30 @@ def fit_linear_model(examples: DataFrame, featurizer: Featurizer, settings: Ftrl
 def _learn_shard(shard: pa.Table, featurizer: Featurizer, settings: FtrlSettings) -> pa.Table:
     features, examples = _sparse_examples(shard["text"].to_pylist(), featurizer)
     z, squares = np.zeros(len(features) + 1), np.zeros(len(features) + 1)
+    labels, alphas = shard["label"].to_numpy(), np.full(len(z), float(settings.alpha))
+    if settings.rates_by_contrast:
+        contrasts = _contrasts([columns[:-1] for columns, _ in examples], labels)
+        alphas[:-1] *= (contrasts / _FULL_CONTRAST) ** 2 + _LEAST_RATE
 
-    def curvature(root_of_squares: np.ndarray) -> np.ndarray:
-        return (settings.beta + root_of_squares) / settings.alpha + settings.l2
+    def curvature(root_of_squares: np.ndarray, alpha: np.ndarray) -> np.ndarray:
+        return (settings.beta + root_of_squares) / alpha + settings.l2
 
     for passes in range(1, settings.passes + 1):
-        for (columns, values), label in zip(examples, shard["label"].to_pylist()):
-            own_z, own_squares = z[columns], squares[columns]
+        for (columns, values), label in zip(examples, labels):
+            own_z, own_squares, alpha = z[columns], squares[columns], alphas[columns]
             root = np.sqrt(own_squares)
-            weights = _minimiser(own_z, curvature(root), settings.l1 * passes)
-            weights[-1] = -own_z[-1] / curvature(root[-1])
+            weights = _minimiser(own_z, curvature(root, alpha), settings.l1 * passes)
+            if settings.non_negative:
+                np.maximum(weights, 0, out=weights)
+            weights[-1] = -own_z[-1] / curvature(root[-1], alpha[-1])
             gradient = (_sigmoid(weights @ values) - label) * values
             own_squares += gradient * gradient
-            z[columns] = own_z + gradient - (np.sqrt(own_squares) - root) / settings.alpha * weights
+            z[columns] = own_z + gradient - (np.sqrt(own_squares) - root) / alpha * weights
             squares[columns] = own_squares
 
     hashes = pa.concat_arrays([pa.array(features.hashes.view(np.int64)), pa.nulls(1, pa.int64())])
     # Sums of decimals do not depend on the order in which the shards arrive.
-    quadratic = [pa.array(terms).cast(pa.decimal128(28, 9)) for terms in (z, curvature(np.sqrt(squares)))]
+    quadratic = [pa.array(terms).cast(pa.decimal128(28, 9)) for terms in (z, curvature(np.sqrt(squares), alphas))]
     return pa.table([hashes, *quadratic], ["feature", "z", "curvature"])
 
 
@@ -141,6 +160,14 @@ def _sparse_examples(texts: list[bytes], featurizer: Featurizer) -> tuple[Sorted
     return features, examples
 
 
+def _contrasts(held: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+    """Per feature, the log-odds of label 1 among the texts that hold it, less those among all texts."""
+    columns, overall = np.concatenate(held), (labels.sum() + 0.5) / (len(labels) + 1)
+    positives = np.bincount(columns, np.repeat(labels, list(map(len, held))))
+    means = (positives + _PRIOR_TEXTS * overall) / (np.bincount(columns) + _PRIOR_TEXTS)
+    return np.log(means / (1 - means) * (1 - overall) / overall)
+
+
 def _minimiser(z: np.ndarray, curvature: np.ndarray, penalty: float) -> np.ndarray:
     return (np.clip(z, -penalty, penalty) - z) / curvature
 

@@ -9,6 +9,9 @@ from ordercast.llm.ftrl import Bags, FtrlSettings, LinearModel, fit_linear_model
 from ordercast.llm.hashing import GOLDEN, mix
 from ordercast.llm.words import ALPHANUMERIC, Words
 
+# No weight is negative, so no amount of harmless padding can hide an insult.
+LEARNING = FtrlSettings(l1=0.5, rates_by_contrast=True, non_negative=True)
+
 _MAX_SKIPPED_WORDS = 2
 
 # A word also counts as its first few bytes, so that the inflections of an insult share their evidence.
@@ -31,7 +34,7 @@ def word_grams(texts: list[bytes]) -> Bags:
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 100_000, settings: FtrlSettings = FtrlSettings(l1=0.5)
+    docs: DataFrame, labels: DataFrame, max_examples: int = 100_000, settings: FtrlSettings = LEARNING
 ) -> LinearModel:
     """Learn from the ``text`` of the documents whose ``doc_id`` has a ``toxic`` label of 0 or 1.
 

@@ -1,6 +1,7 @@
 """Toxicity scores and the learner behind them. The insults here are made up."""
 
 import random
+from dataclasses import replace
 from zlib import crc32
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ordercast.llm import queries
 from ordercast.llm.ftrl import FtrlSettings
-from ordercast.llm.toxicity import score_toxicity, train_toxicity
+from ordercast.llm.toxicity import LEARNING, score_toxicity, train_toxicity
 from ordercast.queries.catalog import table
 from tests.llm.corpora import assert_only_adds, by_id, documents, odd_documents, prose
 from tests.support import rows_of, table_of
@@ -56,6 +57,28 @@ def test_the_model_does_not_depend_on_partitioning_or_repeated_rows(spark, model
     assert again.bias == model.bias and np.array_equal(again.weights, model.weights)
 
 
+def test_rates_by_contrast_learn_rare_insults_among_many_ordinary_words(spark):
+    def long_example(number):
+        toxic = number % 8 == 0
+        return prose(number, 60 + number * 37 % 400) + toxic * f" {number % 7}blort", int(toxic)
+
+    texts, labels = zip(*map(long_example, range(1200)))
+    tables = documents(spark, texts[:600]), table_of(spark, list(enumerate(labels)), LABELS)
+
+    def errors(options):
+        learned = train_toxicity(*tables, settings=replace(options, shard_bytes=600_000))
+        return ((learned.probabilities([text.encode() for text in texts[600:]]) > 0.3) != labels[600:]).sum()
+
+    assert errors(LEARNING) <= 3 < errors(FtrlSettings(l1=0.5))
+
+
+def test_harmless_padding_never_lowers_a_score(spark):
+    learned, insult = train_toxicity(*training_tables(spark, 300)), example(1005)[0]
+    padded = [f"{insult} {example(number)[0]}".encode() for number in range(1000, 1150, 3)]
+    assert learned.weights.min() > 0
+    assert learned.probabilities(padded).min() >= learned.probabilities([insult.encode()])[0] > 0.5
+
+
 def test_the_number_of_weights_is_bounded(spark):
     assert len(train_toxicity(*training_tables(spark, 90), settings=FtrlSettings(l1=0, max_weights=7)).weights) == 7
 
