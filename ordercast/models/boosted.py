@@ -28,7 +28,7 @@ _VALUES = T.ArrayType(T.DoubleType())
 _SETTING_NAMES = [field.name for field in fields(TreeSettings)]
 
 # Series are fitted together in groups of about this many rows, which bounds a task's memory.
-_ROWS_PER_GROUP = 40_000
+_ROWS_PER_GROUP = 100_000
 
 
 def params(settings: TreeSettings = TreeSettings()) -> Column:

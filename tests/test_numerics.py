@@ -148,3 +148,22 @@ def test_a_missing_input_leaves_the_trees_of_other_series_as_they_are(missing):
         after = trees.fit_models(list(inputs), list(targets), settings)
         assert [after[n] for n in (0, 2, 3)] == [before[n] for n in (0, 2, 3)]
         assert np.var(targets[1] - trees.predict(after[1], inputs[1])) < 0.1 * np.var(targets[1])
+
+
+def test_features_that_add_no_cut_are_not_searched():
+    random, month = np.random.default_rng(0), np.arange(24) % 12
+    x, y = np.column_stack([month, month // 3, np.zeros(24), month % 2, random.normal(size=24)]), random.normal(size=24)
+    settings = np.array([[1, 1, 4, 1]])
+    assert trees._Booster([x], [y], settings).features.tolist() == [0, 3, 4]
+    expected = y.mean() + slow_tree(x, y - y.mean(), 4, 1)
+    assert trees.predict(trees.fit_models([x], [y], settings)[0], x) == pytest.approx(expected, abs=1e-7)
+
+
+def test_hundreds_of_series_beside_a_long_one_get_the_models_they_get_alone(problems):
+    inputs, targets, settings = problems
+    long = np.random.default_rng(0).normal(size=(300, 4))
+    group = [long[:, :3], *inputs * 200], [long[:, 3], *targets * 200], np.vstack([[1, 1, 2, 5], *[settings] * 200])
+    first, *others = trees.fit_models(*group)
+    assert others == trees.fit_models(*problems) * 200
+    expected = long[:, 3].mean() + slow_tree(long[:, :3], long[:, 3] - long[:, 3].mean(), 2, 5)
+    assert trees.predict(first, long[:, :3]) == pytest.approx(expected, abs=1e-7)
