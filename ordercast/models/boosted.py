@@ -5,7 +5,6 @@ A series that cannot be fitted gets a null model, and null predictions.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, fields
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +29,9 @@ _SETTING_NAMES = [field.name for field in fields(TreeSettings)]
 # Series are fitted together in groups of about this many rows, which bounds a task's memory.
 _ROWS_PER_GROUP = 100_000
 
+# A backtest keeps no trees, so the same memory holds larger groups.
+_ROWS_PER_BACKTEST_GROUP = 300_000
+
 
 def params(settings: TreeSettings = TreeSettings()) -> Column:
     """The same tree settings for every series. Any struct column with these fields gives each its own."""
@@ -141,13 +143,13 @@ def _matrices(inputs: pa.Array, n_rows: np.ndarray) -> list[np.ndarray]:
     return [values.reshape(count, -1) for values, count in zip(to_arrays(inputs), n_rows)]
 
 
-def _fitted_groups(inputs: pa.Array, targets: pa.Array, settings: pa.Array) -> Iterator[list[Attempt]]:
+def _groups(inputs: pa.Array, targets: pa.Array, settings: pa.Array, n_rows: int, *more: list) -> Iterator[tuple]:
+    """The inputs, targets, settings and ``more`` of consecutive series with about ``n_rows`` rows in all."""
     sizes = lengths(targets)
     x, y = _matrices(inputs, sizes), to_arrays(targets)
     table = np.column_stack([settings.field(name).to_numpy(zero_copy_only=False) for name in _SETTING_NAMES])
-    for group in np.array_split(np.arange(len(y)), min(len(y), sizes.sum() // _ROWS_PER_GROUP + 1)):
-        part = slice(group[0], group[-1] + 1)
-        yield _attempts(x[part], y[part], table[part])
+    for group in np.array_split(np.arange(len(y)), min(len(y), sizes.sum() // n_rows + 1)):
+        yield tuple(column[group[0] : group[-1] + 1] for column in (x, y, table, *more))
 
 
 def _attempts(inputs: list[np.ndarray], targets: list[np.ndarray], settings: np.ndarray) -> list[Attempt]:
@@ -166,11 +168,24 @@ def _attempts(inputs: list[np.ndarray], targets: list[np.ndarray], settings: np.
     return [Attempt(model, None if model else reason(target)) for model, target in zip(models, targets)]
 
 
+def _backtests(inputs: list, targets: list, settings: np.ndarray, tests: list) -> list[np.ndarray | None]:
+    """The predictions for ``tests``. As in :func:`_attempts`, an error fails only the series at fault."""
+    group = inputs, targets, settings, tests
+    try:
+        return trees.fit_and_predict(*group)
+    except Exception:
+        if len(targets) == 1:
+            return [None]
+        halves = slice(len(targets) // 2), slice(len(targets) // 2, None)
+        return [values for half in halves for values in _backtests(*(column[half] for column in group))]
+
+
 @F.arrow_udf(ATTEMPT)
 def _fit(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     # Models are far larger than their series, so each group is handed back before the next is fitted.
     for batch in batches:
-        yield from map(to_column, _fitted_groups(*batch))
+        for group in _groups(*batch, _ROWS_PER_GROUP):
+            yield to_column(_attempts(*group))
 
 
 @F.arrow_udf(_VALUES)
@@ -183,6 +198,5 @@ def _predict(models: pa.Array, inputs: pa.Array, n_rows: pa.Array) -> pa.Array:
 def _fit_and_predict(
     inputs: pa.Array, targets: pa.Array, settings: pa.Array, test_inputs: pa.Array, n_test: pa.Array
 ) -> pa.Array:
-    models = (model for model, _ in chain.from_iterable(_fitted_groups(inputs, targets, settings)))
-    rows = zip(models, _matrices(test_inputs, n_test.to_numpy()))
-    return to_lists([model and trees.predict(model, x) for model, x in rows])
+    groups = _groups(inputs, targets, settings, _ROWS_PER_BACKTEST_GROUP, _matrices(test_inputs, n_test.to_numpy()))
+    return to_lists([values for group in groups for values in _backtests(*group)])

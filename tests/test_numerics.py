@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from ordercast.models import curve, trees
+from ordercast.models import boosted, curve, trees
 from ordercast.models.boosted import trial_settings
 from ordercast.models.early_stopping import best_epoch, epochs_run, learning_rate
 from ordercast.models.networks import CALENDAR_SIZE, FAMILIES
@@ -167,3 +167,17 @@ def test_hundreds_of_series_beside_a_long_one_get_the_models_they_get_alone(prob
     assert others == trees.fit_models(*problems) * 200
     expected = long[:, 3].mean() + slow_tree(long[:, :3], long[:, 3] - long[:, 3].mean(), 2, 5)
     assert trees.predict(first, long[:, :3]) == pytest.approx(expected, abs=1e-7)
+
+
+def test_a_backtest_without_stored_trees_predicts_exactly_as_the_models_do(problems):
+    inputs, targets, settings = problems
+    targets = [np.full(2, np.nan), np.full(5, 0.1), *targets[2:]]
+    group, tests = (inputs, targets, settings * [30, 1, 1, 1]), [x[::2] + 0.1 for x in inputs]
+    unusable, *predictions = trees.fit_and_predict(*group, tests)
+    expected = [trees.predict(model, x).tolist() for model, x in zip(trees.fit_models(*group)[1:], tests[1:])]
+    assert unusable is None and [values.tolist() for values in predictions] == expected
+
+
+def test_an_error_in_a_backtest_fails_only_its_own_series(problems):
+    tests = [*problems[0][:3], None, problems[0][4]]
+    assert [values is None for values in boosted._backtests(*problems, tests)] == [False, False, False, True, False]
