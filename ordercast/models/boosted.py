@@ -122,6 +122,8 @@ def tune(
     keys = [*series.keys, "trial_no", "params"]
     # A fit costs far more than moving its rows, so trials are dealt out singly to keep the tasks even.
     work = by_series(packed.select(*series.keys, "rows", trials), series.within("trial_no"))
+    # Fits that run together are fastest if they have the same leaf size, number of trees and length.
+    work = work.sortWithinPartitions("params.min_child_weight", "trial_no", F.size("rows"))
     errors = backtest_errors(backtest(work, keys, folds), keys)
     place = F.row_number().over(series.whole.orderBy(F.asc_nulls_last("mae"), "trial_no"))
     return errors.withColumn("is_best", place == 1).drop("n_folds")

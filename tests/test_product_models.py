@@ -18,7 +18,7 @@ from ordercast.queries.catalog import table, table_path
 from ordercast.schema import DEMAND
 from ordercast.settings import BlendWeights, FeatureSettings, SearchSettings
 from ordercast.sources.model_store import ModelStore
-from tests.support import assert_rows, month_end, monthly, no_holidays, rows_of, run_sql, table_of
+from tests.support import assert_rows, month_end, monthly, no_holidays, plan_of, rows_of, run_sql, table_of
 
 PAST_ONLY = FeatureSettings(include_current=False)
 WAVE = [50 + 20 * np.sin(month * np.pi / 6) + month for month in range(30)]
@@ -371,3 +371,10 @@ def test_tuned_forecasts_from_the_store_beat_repeating_the_last_month(spark, dat
     assert rows_of(again) == rows_of(tuned.select(again.columns))
     with pytest.raises(SettingsError, match="were fitted on features"):
         forecasting.score_features(features.feature_matrix(spark, data), f"{folder}/models", settings=PAST_ONLY)
+
+
+def test_a_task_fits_trials_of_the_same_settings_together(spark):
+    rows = [("A", month_end(month), float(quantity)) for month, quantity in enumerate(WAVE)]
+    history = table_of(spark, rows, "product_id string, order_date date, quantity double")
+    packed = training_series(add_features(history, no_holidays(spark), PAST_ONLY), PAST_ONLY.columns)
+    assert "min_child_weight ASC" in plan_of(boosted.tune(packed))
