@@ -9,7 +9,11 @@ from pyspark.sql import functions as F
 from ordercast.functions.parsing import finite, non_negative
 from ordercast.functions.periods import end_of_period, period_end, period_number
 from ordercast.schema import DEMAND, Series
-from ordercast.session import task_count
+from ordercast.session import tasks_for_bytes
+from ordercast.sources.tables import input_bytes
+
+# Compressed order lines take over a hundred times their size once they are zero-filled by day and sorted.
+INPUT_BYTES_PER_TASK = 4 * 2**20
 
 
 def period_totals(lines: DataFrame, period: str, *extra: Column, series: Series = DEMAND) -> DataFrame:
@@ -43,13 +47,15 @@ def zero_fill(totals: DataFrame, period: str, series: Series = DEMAND, counters:
     return filled.withColumns({series.time: period_end(F.col("_period"), period), **values}).select(totals.columns)
 
 
-def by_series(rows: DataFrame, series: Series = DEMAND) -> DataFrame:
+def by_series(rows: DataFrame, series: Series = DEMAND, tasks: int | None = None) -> DataFrame:
     """Partition by series over all cores, ahead of work that is far larger than its input.
 
+    Unless it is given, the number of ``tasks`` grows with the input files, so that a task's share does not.
     Spark skips this for rows that are already partitioned so. Apply it before the first window, or that
     window's own shuffle takes its place and adaptive execution merges the small partitions again.
     """
-    return rows.repartition(task_count(rows.sparkSession), *series.keys)
+    tasks = tasks or tasks_for_bytes(rows.sparkSession, input_bytes(rows), INPUT_BYTES_PER_TASK)
+    return rows.repartition(tasks, *series.keys)
 
 
 def resample(lines: DataFrame, period: str, series: Series = DEMAND) -> DataFrame:

@@ -80,3 +80,14 @@ def task_count(spark: SparkSession) -> int:
     """
     configured = spark.conf.get("spark.sql.shuffle.partitions", None)
     return max(spark.sparkContext.defaultParallelism, int(configured or 0))
+
+
+def tasks_for_bytes(spark: SparkSession, size: int, per_task: int) -> int:
+    """:func:`task_count`, doubled until a task's share of ``size`` bytes is at most ``per_task``.
+
+    Doubling gives inputs of similar size the same count, so that they can share a partitioning.
+    """
+    tasks = task_count(spark)
+    while tasks * per_task < size:
+        tasks *= 2
+    return tasks

@@ -29,6 +29,9 @@ _CSV_ROWS_PER_FILE = 2_000_000
 # How the names begin of the data files and markers that Spark puts into an output folder.
 _WRITTEN_BY_SPARK = ("part-", "_SUCCESS", "_temporary", "__magic", "spark-staging")
 
+# Each file's size is a request to the file system, so this many evenly spaced files stand for a longer list.
+_SIZED_FILES = 64
+
 _JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -59,6 +62,14 @@ def files_fingerprint(spark: SparkSession, *paths: str) -> str:
     return fingerprint(files.select("path", "length", "modificationTime"))
 
 
+def input_bytes(table: DataFrame) -> int:
+    """The rough size of the files that ``table`` is computed from. No job runs, and no file is opened."""
+    files = [] if table.isStreaming else sorted(table.inputFiles())
+    some = files[:: len(files) // _SIZED_FILES + 1]
+    size = sum(filesystem.size_in_bytes(table.sparkSession, unquote(file)) for file in some)
+    return size * len(files) // max(len(some), 1)
+
+
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet file or folder."""
     return load(spark.read.format("parquet"), path)

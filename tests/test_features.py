@@ -2,6 +2,7 @@
 
 import logging
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -155,3 +156,16 @@ def test_merges_survive_a_stop_and_equal_a_full_rebuild(spark, folder, monkeypat
     for _ in range(2):
         assert_rows(tables.merge_lines(late), [("A",), ("short",)])
         assert_rows(tables.features.read(), rebuilt)
+
+
+def test_more_order_lines_are_zero_filled_by_more_tasks_without_a_further_shuffle(spark, folder, monkeypatch):
+    path, settings = f"{folder}/100% of the lines", FeatureSettings(period="day", lags=7, window=7)
+    lines_of(spark, *((f"p{n}", month, 5, n) for n in range(40) for month in (1, 2))).write.parquet(path)
+    totals = period_totals(clean_order_lines(spark.read.parquet(path)), "day")
+    usual = feature_table(with_span(totals, "day"), no_holidays(spark), settings)
+    size = sum(file.stat().st_size for file in Path(path).glob("*.parquet"))
+    monkeypatch.setattr("ordercast.operators.resample.INPUT_BYTES_PER_TASK", size // 20)
+    spread = feature_table(with_span(totals, "day"), no_holidays(spark), settings)
+    assert plan_of(spread).count("Exchange") == plan_of(usual).count("Exchange")
+    assert (usual.rdd.getNumPartitions(), spread.rdd.getNumPartitions()) == (8, 32)
+    assert_rows(spread, rows_of(usual))
