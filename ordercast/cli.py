@@ -41,7 +41,7 @@ from ordercast.sources.filesystem import require_apart
 from ordercast.sources.keyed_table import KeyedTable
 from ordercast.sources.order_files import UPLOAD_SCHEMA
 from ordercast.streaming import demand, forecasts, monitoring, orders
-from ordercast.streaming.runtime import read_stream
+from ordercast.streaming.runtime import backlog_bytes, read_stream
 
 log = logging.getLogger(__name__)
 
@@ -182,14 +182,15 @@ def _stream_export(spark, options):
 def _stream_demand(spark, options):
     """Keep daily demand current from arriving order lines."""
     lines = read_stream(spark, options.inbox, orders.ORDER_LINE_SCHEMA)
-    orders.keep_daily_demand(lines, options.folder, options.interval).finish()
+    orders.keep_daily_demand(lines, options.folder, options.interval, backlog_bytes(spark, options.inbox)).finish()
 
 
 def _stream_features(spark, options):
     """Keep a feature table current from arriving order lines."""
     lines = read_stream(spark, options.inbox, orders.ORDER_LINE_SCHEMA)
     holidays, settings = read_table(spark, options.holidays), _settings(FeatureSettings, options)
-    orders.keep_features(lines, holidays, options.folder, settings, options.interval).finish()
+    backlog = backlog_bytes(spark, options.inbox)
+    orders.keep_features(lines, holidays, options.folder, settings, options.interval, backlog).finish()
 
 
 def _stream_updates(spark, options):

@@ -10,7 +10,7 @@ from ordercast.session import scratch_path
 from ordercast.sources.feature_store import FeatureTable
 from ordercast.sources.order_files import UPLOAD_SCHEMA
 from ordercast.streaming import demand, forecasts, monitoring, orders
-from ordercast.streaming.runtime import read_stream
+from ordercast.streaming.runtime import backlog_bytes, read_stream
 
 _SCHEMAS = {
     "po_files": UPLOAD_SCHEMA,
@@ -36,13 +36,14 @@ def stream_scrub_orders(spark: SparkSession, data: str) -> DataFrame:
 
 def stream_daily_demand(spark: SparkSession, data: str) -> DataFrame:
     """Daily demand per product, kept current through late and repeated lines."""
-    return orders.keep_daily_demand(_stream(spark, data, "po_lines"), _folder(spark)).finish()
+    backlog = backlog_bytes(spark, table_path(data, "po_lines"))
+    return orders.keep_daily_demand(_stream(spark, data, "po_lines"), _folder(spark), backlog=backlog).finish()
 
 
 def stream_monthly_features(spark: SparkSession, data: str) -> DataFrame:
     """The monthly feature table, kept current from the stream of order lines."""
-    holidays = table(spark, data, "public_holidays")
-    return orders.keep_features(_stream(spark, data, "po_lines"), holidays, _folder(spark)).finish()
+    holidays, backlog = table(spark, data, "public_holidays"), backlog_bytes(spark, table_path(data, "po_lines"))
+    return orders.keep_features(_stream(spark, data, "po_lines"), holidays, _folder(spark), backlog=backlog).finish()
 
 
 def stream_upsert_records(spark: SparkSession, data: str) -> DataFrame:

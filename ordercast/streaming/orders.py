@@ -1,6 +1,6 @@
 """Streams of order data: uploaded files, text exports and order lines.
 
-Each job keeps its tables and its checkpoint in ``folder``. See :func:`runtime.start` for ``interval``.
+Each job keeps its tables and its checkpoint in ``folder``. See :func:`runtime.start` for ``interval`` and ``backlog``.
 """
 
 from pyspark.sql import DataFrame
@@ -69,13 +69,13 @@ def scrub_orders(export: DataFrame, folder: str, interval: str | None = None) ->
     return StreamJob(start(rows, route, folder, interval), lambda: records.read().unionByName(quarantine.read()))
 
 
-def keep_daily_demand(lines: DataFrame, folder: str, interval: str | None = None) -> StreamJob:
+def keep_daily_demand(lines: DataFrame, folder: str, interval: str | None = None, backlog: int = 0) -> StreamJob:
     """Keep ``totals`` current: the quantity and the number of distinct clean lines per product and day."""
     totals = period_totals(_new_lines(lines), "day", F.count("*").alias("n_lines"))
     table = KeyedTable.open_or_create(
         lines.sparkSession, f"{folder}/totals", totals.schema, ["product_id", "order_date"]
     )
-    query = start(totals, lambda changed, _: table.upsert(changed, unique=True), folder, interval, mode="update")
+    query = start(totals, lambda changed, _: table.upsert(changed, unique=True), folder, interval, "update", backlog)
     return StreamJob(query, table.read)
 
 
@@ -85,11 +85,12 @@ def keep_features(
     folder: str,
     settings: FeatureSettings = FeatureSettings(),
     interval: str | None = None,
+    backlog: int = 0,
 ) -> StreamJob:
     """Keep ``features`` current, rebuilding after each batch the products whose totals it changed."""
     tables = IncrementalFeatures.open_or_create(folder, holidays, settings)
     totals = period_totals(_new_lines(lines), settings.period)
-    query = start(totals, lambda changed, _: tables.merge_totals(changed), folder, interval, mode="update")
+    query = start(totals, lambda changed, _: tables.merge_totals(changed), folder, interval, "update", backlog)
     return StreamJob(query, tables.features.read)
 
 

@@ -10,13 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ordercast.session import default_settings, task_count
+from ordercast.session import default_settings, task_count, tasks_for_bytes
 from ordercast.sources import filesystem
 from ordercast.sources.tables import load, read_if_present, save_parquet
 
 # A backlog is worked off in batches of this size, so that each batch's shuffle and state update stay bounded.
 DEFAULT_BATCH_BYTES = 32 * 2**30
 
+# A task aggregates its share of a batch in memory, at some forty times the size of the compressed files.
+BACKLOG_BYTES_PER_TASK = 12 * 2**20
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # State is kept for ever, since no row is too late, so it belongs on disk and not on the heap.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -24,6 +29,8 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Every partition of the state holds a write buffer of its own, outside the heap.
+    "spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB": "16",
 }
 
 
@@ -67,6 +74,11 @@ def read_stream(spark: SparkSession, path: str, schema: str, files_per_batch: in
     return load(spark.readStream.format("parquet").schema(schema).options(**limit), path)
 
 
+def backlog_bytes(spark: SparkSession, path: str) -> int:
+    """The size of what has arrived so far at ``path``."""
+    return filesystem.size_in_bytes(spark, path) if filesystem.exists(spark, path) else 0
+
+
 def drop_repeats(stream: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
     """Pass on only the first row with each value of ``keys``, by default all columns, however late a copy comes.
 
@@ -90,15 +102,23 @@ def start(
     folder: str,
     interval: str | None,
     mode: str = "append",
+    backlog: int = 0,
 ) -> StreamingQuery:
     """Call ``handle`` on each batch, with progress kept in ``folder/_checkpoint``.
 
     With an ``interval`` such as ``"1 minute"`` the query keeps running. Without, it ends once it has
     worked off what has arrived. ``handle`` must give the same outcome when a batch is replayed.
+    Spark divides a query's state once, at its first start. A large ``backlog``, in bytes, gets more partitions.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
     spark = stream.sparkSession
+    usual, needed = task_count(spark), tasks_for_bytes(spark, backlog, BACKLOG_BYTES_PER_TASK)
     # A query copies the session's settings when it starts.
-    with default_settings(spark, _STATE_DEFAULTS | {"spark.sql.shuffle.partitions": str(task_count(spark))}):
-        return writer.option("checkpointLocation", f"{folder}/_checkpoint").start()
+    with default_settings(spark, _STATE_DEFAULTS | {_PARTITIONS: str(usual)}):
+        configured = spark.conf.get(_PARTITIONS)
+        spark.conf.set(_PARTITIONS, str(needed) if needed > usual else configured)
+        try:
+            return writer.option("checkpointLocation", f"{folder}/_checkpoint").start()
+        finally:
+            spark.conf.set(_PARTITIONS, configured)

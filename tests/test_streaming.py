@@ -1,6 +1,7 @@
 """Streaming jobs end in the same tables whatever the order and size of batches, and survive a stop."""
 
 import random
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -173,3 +174,14 @@ def test_a_running_job_picks_up_new_files_and_leaves_the_session_as_it_was(spark
         assert_matches_sql(job.read(), small_data, streams_sql.FEED_HEALTH)
     finally:
         job.query.stop()
+
+
+def test_a_large_backlog_divides_the_state_over_more_tasks(spark, folder):
+    lines = [(f"order {n}", 45292.0, f"p{n % 2}", "s", "3", date(2024, 1, 1), "box") for n in range(10)]
+    spark.createDataFrame(lines * 2, orders.ORDER_LINE_SCHEMA).write.parquet(f"{folder}/inbox")
+    assert runtime.backlog_bytes(spark, f"{folder}/inbox") > runtime.backlog_bytes(spark, f"{folder}/absent") == 0
+    stream = runtime.read_stream(spark, f"{folder}/inbox", orders.ORDER_LINE_SCHEMA)
+    totals = orders.keep_daily_demand(stream, f"{folder}/job", backlog=9 * runtime.BACKLOG_BYTES_PER_TASK).finish()
+    assert_rows(totals, [(product, date(2024, 1, 1), 15.0, 5) for product in ("p0", "p1")])
+    assert len(list(Path(folder, "job/_checkpoint/state/0").glob("[0-9]*"))) == 16
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
