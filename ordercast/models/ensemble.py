@@ -12,7 +12,12 @@ from ordercast.operators.evaluation import MODEL_TYPES, with_blend
 from ordercast.operators.features import add_calendar_features, series_tails, steps_ahead
 from ordercast.operators.resample import by_series
 from ordercast.schema import DEMAND, Series
+from ordercast.session import tasks_for_bytes
 from ordercast.settings import CALENDAR_FEATURES, EQUAL_WEIGHTS, BlendWeights, FeatureSettings, FoldSettings
+from ordercast.sources.tables import input_bytes
+
+# A task that applies stored models takes about this much of them and their series at most.
+MODEL_BYTES_PER_TASK = 64 * 2**20
 
 
 def fit(packed: DataFrame, trees: Column | None = None) -> DataFrame:
@@ -53,9 +58,10 @@ def with_models(packed: DataFrame, models: DataFrame, series: Series = DEMAND) -
     columns = [
         F.max(F.when(F.col("model_type") == kind, F.col("payload"))).alias(f"{kind}_model") for kind in MODEL_TYPES
     ]
-    paired = by_series(models, series).groupBy(*series.keys).agg(*columns)
+    tasks = _model_tasks(packed, models)
+    paired = by_series(models, series, tasks).groupBy(*series.keys).agg(*columns)
     # Models are large and grow with the number of series, so they are joined in place and never broadcast.
-    return packed.join(paired.hint("merge"), list(series.keys), "left")
+    return by_series(packed, series, tasks).join(paired.hint("merge"), list(series.keys), "left")
 
 
 def score(fitted: DataFrame, weights: BlendWeights = BlendWeights(), series: Series = DEMAND) -> DataFrame:
@@ -94,7 +100,8 @@ def forecast(
 
     A lone model gets full weight. A series with neither keeps its rows, with a null ``yhat``.
     """
-    tails = series_tails(by_series(history, series), max(features.lags, features.window), series)
+    history = by_series(history, series, _model_tasks(history, models))
+    tails = series_tails(history, max(features.lags, features.window), series)
     future = steps_ahead(tails, F.col("tail")[0]["day"], horizon, features.period)
     entry = F.struct("step", "ds", F.array(*CALENDAR_FEATURES).cast("array<double>").alias("inputs"))
     packed = (
@@ -109,3 +116,8 @@ def forecast(
     }
     forecasts = with_blend(unpack(with_models(packed, models, series), series.keys, "rows", **predictions), weights)
     return forecasts.select(*series.keys, "step", "ds", *MODEL_TYPES, "yhat")
+
+
+def _model_tasks(rows: DataFrame, models: DataFrame) -> int:
+    """One number of tasks for both sides of the join, so that the models are shuffled only once."""
+    return tasks_for_bytes(models.sparkSession, max(input_bytes(rows), input_bytes(models)), MODEL_BYTES_PER_TASK)

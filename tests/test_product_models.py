@@ -378,3 +378,16 @@ def test_a_task_fits_trials_of_the_same_settings_together(spark):
     history = table_of(spark, rows, "product_id string, order_date date, quantity double")
     packed = training_series(add_features(history, no_holidays(spark), PAST_ONLY), PAST_ONLY.columns)
     assert "min_child_weight ASC" in plan_of(boosted.tune(packed))
+
+
+def test_more_stored_models_are_spread_over_more_tasks(spark, folder, monkeypatch):
+    rows = [(f"p{n}", month_end(month), float(n + value)) for n in range(6) for month, value in enumerate(WAVE)]
+    history = table_of(spark, rows, "product_id string, order_date date, quantity double")
+    fitted = forecasting.fit_models(add_features(history, no_holidays(spark), PAST_ONLY), PAST_ONLY)
+    fitted.write.parquet(f"{folder}/models")
+    arguments = history, spark.read.parquet(f"{folder}/models"), no_holidays(spark), PAST_ONLY
+    usual = ensemble.forecast(*arguments)
+    monkeypatch.setattr(ensemble, "MODEL_BYTES_PER_TASK", ensemble.input_bytes(arguments[1]) // 10)
+    spread = ensemble.forecast(*arguments)
+    assert (usual.rdd.getNumPartitions(), spread.rdd.getNumPartitions()) == (8, 16)
+    assert_rows(spread, rows_of(usual))
